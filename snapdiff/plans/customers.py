@@ -22,7 +22,8 @@ from snapdiff.operators.audit import (
     schema_compare,
 )
 from snapdiff.operators.diff import SnapshotPair, tag_row_image
-from snapdiff.sources.tables import read_table
+from snapdiff.sources.csv import read_delimited, write_delimited
+from snapdiff.sources.tables import fresh_path, read_table
 
 KEY = ("customer_id",)
 
@@ -91,6 +92,18 @@ def customer_tracked_changelog(spark: SparkSession, tables_dir: str) -> DataFram
     return customer_pair(spark, tables_dir, tracked=TRACKED).changelog()
 
 
+def customer_changelog_csv(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Write the customer changelog as one CSV file with a header; return it as read back.
+
+    The output folder must not exist (by default a fresh folder under the
+    session's checkpoint folder is used); nothing is overwritten.
+    """
+    changelog = customer_changelog(spark, tables_dir)
+    path = output_path or fresh_path(spark, "customer-changelog-csv")
+    write_delimited(changelog, path, single_file=True)
+    return read_delimited(spark, path, changelog.schema)
+
+
 def customer_insert_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every new-snapshot row in the old snapshot's column order, tagged ``I``."""
     old, new = snapshots(spark, tables_dir)
@@ -310,6 +323,50 @@ SELECT n.customer_id, """ + _DIFFERS_SQL + """ AS changed
 FROM n JOIN o ON n.customer_id = o.customer_id"""
 )
 
+CUSTOMER_CHANGED_COLUMNS_SQL = (
+    "WITH" + _SIDES_SQL + r""",
+named AS (
+  SELECT n.customer_id,
+    concat_ws(',',
+      CASE WHEN regexp_replace(n.name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'name' END,
+      CASE WHEN regexp_replace(n.address, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.address, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'address' END,
+      CASE WHEN regexp_replace(n.city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.city, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'city' END,
+      CASE WHEN regexp_replace(n.postcode, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.postcode, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'postcode' END,
+      CASE WHEN regexp_replace(n.country_code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.country_code, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'country_code' END,
+      CASE WHEN regexp_replace(n.email, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.email, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'email' END,
+      CASE WHEN regexp_replace(n.phone, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.phone, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'phone' END,
+      CASE WHEN regexp_replace(n.segment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.segment, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'segment' END,
+      CASE WHEN n.credit_limit IS DISTINCT FROM o.credit_limit THEN 'credit_limit' END,
+      CASE WHEN n.balance IS DISTINCT FROM o.balance THEN 'balance' END,
+      CASE WHEN n.birth_date IS DISTINCT FROM o.birth_date THEN 'birth_date' END,
+      CASE WHEN n.signup_ts IS DISTINCT FROM o.signup_ts THEN 'signup_ts' END,
+      CASE WHEN n.is_active IS DISTINCT FROM o.is_active THEN 'is_active' END,
+      CASE WHEN regexp_replace(n.notes, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IS DISTINCT FROM regexp_replace(o.notes, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') THEN 'notes' END
+    ) AS changed_columns
+  FROM n JOIN o ON n.customer_id = o.customer_id)
+SELECT customer_id, changed_columns FROM named WHERE changed_columns <> ''"""
+)
+
+CUSTOMER_COLUMN_CHANGE_COUNTS_SQL = (
+    "WITH changed AS (" + CUSTOMER_CHANGED_COLUMNS_SQL + """),
+names(column_name) AS (VALUES ('name'), ('address'), ('city'), ('postcode'), ('country_code'),
+  ('email'), ('phone'), ('segment'), ('credit_limit'), ('balance'), ('birth_date'),
+  ('signup_ts'), ('is_active'), ('notes'))
+SELECT column_name,
+       (SELECT count(*) FROM changed
+         WHERE list_contains(string_split(changed_columns, ','), column_name)) AS changed_pairs
+FROM names"""
+)
+
 CUSTOMER_INSERT_IMAGES_SQL = "WITH" + _SIDES_SQL + "\nSELECT n.*, 'I' AS cdc FROM n"
 
 CUSTOMER_CHANGE_SUMMARY_SQL = (

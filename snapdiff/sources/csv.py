@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 # Reader and writer options under which values survive a round trip.
 LOSSLESS: Mapping[str, str] = {
     "nullValue": "\\N",
-    "emptyValue": '""',
     "quote": '"',
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",

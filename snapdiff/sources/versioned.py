@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from snapdiff.sources.tables import path_exists
+
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("version", T.LongType(), False),
@@ -44,19 +46,28 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
+        self._records = None
 
     def log(self) -> DataFrame:
         """Committed versions (an empty frame before the first commit)."""
-        from snapdiff.sources.tables import path_exists
-
         if not path_exists(self.spark, self.log_path):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
+    def records(self) -> list:
+        """The log's records, newest first (one small row per version).
+
+        Read once and then kept: this object is the table's only writer, and
+        it adds its own commits to the list.
+        """
+        if self._records is None:
+            self._records = self.log().orderBy(F.col("version").desc()).collect()
+        return self._records
+
     def latest(self):
         """The newest committed version's log record, or ``None``."""
-        rows = self.log().orderBy(F.col("version").desc()).limit(1).collect()
-        return rows[0] if rows else None
+        records = self.records()
+        return records[0] if records else None
 
     def applied_batches(self) -> DataFrame:
         """Feed batches applied by any committed version, one row each."""
@@ -69,7 +80,7 @@ class VersionedTable:
 
     def has_epoch(self, epoch: int) -> bool:
         """Whether a stream epoch was already committed (a replayed micro-batch)."""
-        return bool(self.log().where(F.col("epoch") == epoch).limit(1).count())
+        return any(r["epoch"] == epoch for r in self.records())
 
     def read(self) -> DataFrame:
         latest = self.latest()
@@ -102,17 +113,19 @@ class VersionedTable:
             state.write.mode("errorifexists").parquet(state_path)
         for name, frame in (extra or {}).items():
             frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
-        record = [
-            (
-                version,
-                f"{folder}/data",
-                state_path,
-                sorted(batches) if batches is not None else None,
-                epoch,
-                dt.datetime.now(dt.timezone.utc),
-            )
-        ]
-        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self.log_path
+        record = self.spark.createDataFrame(
+            [
+                (
+                    version,
+                    f"{folder}/data",
+                    state_path,
+                    sorted(batches) if batches is not None else None,
+                    epoch,
+                    dt.datetime.now(dt.timezone.utc),
+                )
+            ],
+            LOG_SCHEMA,
         )
+        record.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._records = [record.collect()[0]] + self.records()
         return version
