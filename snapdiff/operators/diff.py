@@ -19,7 +19,8 @@ The changelog is built as three branches over the same two key-partitioned
 inputs, which Spark shuffles once each and reuses (``ReusedExchange``):
 
 * rows with a NULL key can never match, so they bypass every join and never
-  enter a shuffle; a NULL-heavy key column cannot skew a partition;
+  enter a shuffle; a NULL-heavy key column cannot skew a partition (parquet
+  statistics let the scan for them skip row groups without NULL keys);
 * ``D`` and ``I`` are left-anti joins against the other side's distinct keys
   (a key-only shuffle with map-side de-duplication);
 * ``U`` is an inner join filtered by the change predicate.
@@ -57,8 +58,8 @@ class SnapshotPair:
     """An old and a new snapshot, aligned by column name and ready to compare.
 
     Construction only inspects the schemas; every method returns a lazy
-    DataFrame. Columns are renamed to positional internal names while the
-    sides are joined, so any column name (dots, spaces, ``cdc``) is safe.
+    DataFrame. Column names are always quoted, so any name (dots, spaces,
+    backticks) is safe.
     """
 
     def __init__(
@@ -81,49 +82,58 @@ class SnapshotPair:
         if unknown:
             raise SchemaMismatch(f"tracked column(s) {unknown} are not in the old snapshot")
         self.tracked = tuple(c for c in al.values if c in set(tracked))
-        self._o = old.select(
-            [self._cast(F.col(quote(c)), old, c, i).alias(f"_o{i}") for i, c in enumerate(al.columns)]
-        )
-        self._n = new.select(
-            [self._cast(F.col(quote(c)), new, c, i).alias(f"_n{i}") for i, c in enumerate(al.columns)]
-        )
+        self._o = old.select([self._cast(old, c, i) for i, c in enumerate(al.columns)])
+        self._n = new.select([self._cast(new, c, i) for i, c in enumerate(al.columns)])
 
-    def _cast(self, col: Column, df: DataFrame, name: str, i: int) -> Column:
+    def _cast(self, df: DataFrame, name: str, i: int) -> Column:
         target = self.alignment.types[i]
-        return col if df.schema[name].dataType == target else col.cast(target)
-
-    # internal column handles -------------------------------------------------
-    def _idx(self, name: str) -> int:
-        return self.alignment.columns.index(name)
-
+        col = F.col(quote(name))
+        return col if df.schema[name].dataType == target else col.cast(target).alias(name)
+
+    # column handles ------------------------------------------------------------
+    # Both sides keep their column names; inside a join they are told apart by
+    # the DataFrame aliases ``o`` and ``n``. Keeping the names (instead of
+    # renaming) leaves each side's plan below its shuffle identical in every
+    # branch, so Spark shuffles each snapshot once and reuses the exchange.
     def o(self, name: str) -> Column:
-        return F.col(f"_o{self._idx(name)}")
+        return F.col(f"o.{quote(name)}")
 
     def n(self, name: str) -> Column:
-        return F.col(f"_n{self._idx(name)}")
-
-    def _okeys(self) -> list[Column]:
-        return [self.o(k) for k in self.alignment.keys]
+        return F.col(f"n.{quote(name)}")
 
-    def _nkeys(self) -> list[Column]:
-        return [self.n(k) for k in self.alignment.keys]
+    def _keys_of(self, df: DataFrame) -> list[Column]:
+        return [df[quote(k)] for k in self.alignment.keys]
 
     def _keyed(self, side: str) -> DataFrame:
-        if side == "o":
-            return self._o.where(none_null(self._okeys()))
-        return self._n.where(none_null(self._nkeys()))
+        df = self._o if side == "o" else self._n
+        return df.where(none_null(self._keys_of(df)))
 
     def _null_keyed(self, side: str) -> DataFrame:
-        if side == "o":
-            return self._o.where(any_null(self._okeys()))
-        return self._n.where(any_null(self._nkeys()))
+        df = self._o if side == "o" else self._n
+        return df.where(any_null(self._keys_of(df)))
 
     def _distinct_keys(self, side: str) -> DataFrame:
-        cols = self._okeys() if side == "o" else self._nkeys()
-        return self._keyed(side).select(cols).dropDuplicates()
+        keyed = self._keyed(side)
+        return keyed.select(
+            [keyed[quote(k)].alias(f"_k{i}") for i, k in enumerate(self.alignment.keys)]
+        ).dropDuplicates()
+
+    def _unmatched(self, side: str) -> DataFrame:
+        """Rows of one side whose key is absent from the other, NULL keys included."""
+        other = self._distinct_keys("n" if side == "o" else "o")
+        keyed = self._keyed(side)
+        cond = keys_equal(self._keys_of(keyed), [other[f"_k{i}"] for i in range(len(self.alignment.keys))])
+        return keyed.join(other, cond, "left_anti").unionByName(self._null_keyed(side))
 
     def _image(self, side: str, op_col: str | None, tag: str | None) -> list[Column]:
-        cols = [F.col(f"_{side}{i}").alias(c) for i, c in enumerate(self.alignment.columns)]
+        ref = self.o if side == "o" else self.n
+        cols = [ref(c).alias(c) for c in self.alignment.columns]
+        if op_col is not None:
+            cols.append(F.lit(tag).alias(op_col))
+        return cols
+
+    def _tagged(self, df: DataFrame, op_col: str | None, tag: str | None) -> list[Column]:
+        cols = [df[quote(c)] for c in self.alignment.columns]
         if op_col is not None:
             cols.append(F.lit(tag).alias(op_col))
         return cols
@@ -145,25 +155,22 @@ class SnapshotPair:
 
     # branches ----------------------------------------------------------------
     def pairs(self) -> DataFrame:
-        """Matched pairs with internal column names: both images side by side."""
-        n, o = self._keyed("n"), self._keyed("o")
-        return n.join(o, keys_equal(self._nkeys(), self._okeys()), "inner")
+        """Matched pairs: the new image aliased ``n`` beside the old image aliased ``o``."""
+        n, o = self._keyed("n").alias("n"), self._keyed("o").alias("o")
+        keys = self.alignment.keys
+        return n.join(o, keys_equal([self.n(k) for k in keys], [self.o(k) for k in keys]), "inner")
 
     def deletes(self, op_col: str = "cdc") -> DataFrame:
         """Old rows whose key has no match in the new snapshot, tagged ``D``."""
         self._check_op_col(op_col)
-        nk = self._distinct_keys("n")
-        cond = keys_equal(self._okeys(), [nk[f"_n{self._idx(k)}"] for k in self.alignment.keys])
-        unmatched = self._keyed("o").join(nk, cond, "left_anti")
-        return unmatched.unionByName(self._null_keyed("o")).select(self._image("o", op_col, DELETE))
+        unmatched = self._unmatched("o")
+        return unmatched.select(self._tagged(unmatched, op_col, DELETE))
 
     def inserts(self, op_col: str = "cdc") -> DataFrame:
         """New rows whose key has no match in the old snapshot, tagged ``I``."""
         self._check_op_col(op_col)
-        ok = self._distinct_keys("o")
-        cond = keys_equal(self._nkeys(), [ok[f"_o{self._idx(k)}"] for k in self.alignment.keys])
-        unmatched = self._keyed("n").join(ok, cond, "left_anti")
-        return unmatched.unionByName(self._null_keyed("n")).select(self._image("n", op_col, INSERT))
+        unmatched = self._unmatched("n")
+        return unmatched.select(self._tagged(unmatched, op_col, INSERT))
 
     def updates(self, op_col: str = "cdc") -> DataFrame:
         """New images of matched pairs that differ, tagged ``U``."""
