@@ -36,6 +36,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from snapdiff.functions.compare import (
     any_null,
@@ -48,6 +49,14 @@ from snapdiff.functions.schema import Alignment, SchemaMismatch, align_schemas
 
 INSERT, UPDATE, DELETE = "I", "U", "D"
 
+# Column holding the number of exact copies a row stands for when copies are
+# collapsed before the joins.
+COPIES = "__snapdiff_copies"
+
+# Rows re-emitted per generated chunk when copy counts are expanded again, so
+# a row standing for millions of copies never builds one huge array.
+EXPAND_CHUNK = 4096
+
 
 def quote(name: str) -> str:
     """Quote a column name so dots, spaces and backticks are taken literally."""
@@ -70,10 +79,11 @@ class SnapshotPair:
         *,
         trim: bool = True,
         tracked: Sequence[str] | None = None,
+        collapse_copies: bool = False,
     ) -> None:
         if isinstance(keys, str):
             keys = [keys]
-        self.alignment: Alignment = align_schemas(old, new, keys)
+        self.alignment: Alignment = align_schemas(old, new, keys, reserved=(COPIES,))
         al = self.alignment
         self.trim = trim
         if tracked is None:
@@ -84,6 +94,46 @@ class SnapshotPair:
         self.tracked = tuple(c for c in al.values if c in set(tracked))
         self._o = old.select([self._cast(old, c, i) for i, c in enumerate(al.columns)])
         self._n = new.select([self._cast(new, c, i) for i, c in enumerate(al.columns)])
+        self.collapse_copies = collapse_copies
+        if collapse_copies:
+            self._o = self._collapse(self._o)
+            self._n = self._collapse(self._n)
+
+    def _collapse(self, side: DataFrame) -> DataFrame:
+        """Exact copies become one row with a count, combined inside each task first."""
+        maps = [f.name for f in side.schema.fields if isinstance(f.dataType, T.MapType)]
+        if maps:
+            raise SchemaMismatch(f"copies cannot be collapsed over map column(s) {maps}")
+        return side.groupBy([F.col(quote(c)) for c in self.alignment.columns]).agg(
+            F.count(F.lit(1)).alias(COPIES)
+        )
+
+    def _pair_weight(self) -> list[Column]:
+        if not self.collapse_copies:
+            return []
+        return [(F.col(f"n.{COPIES}") * F.col(f"o.{COPIES}")).alias(COPIES)]
+
+    def _pairs_per_row(self) -> Column:
+        """How many matched pairs one joined row stands for."""
+        if not self.collapse_copies:
+            return F.lit(1)
+        return F.col(f"n.{COPIES}") * F.col(f"o.{COPIES}")
+
+    def _expand(self, df: DataFrame) -> DataFrame:
+        """Turn each row standing for ``k`` copies back into ``k`` rows.
+
+        Expansion happens in chunks of ``EXPAND_CHUNK`` rows: first one row per
+        chunk, then the chunk's rows, so memory per row stays bounded however
+        many copies it stands for.
+        """
+        if not self.collapse_copies:
+            return df
+        w = F.col(COPIES)
+        chunks = F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / EXPAND_CHUNK).cast("long"))
+        df = df.select("*", F.explode(chunks).alias("__snapdiff_chunk"))
+        size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("__snapdiff_chunk") * EXPAND_CHUNK)
+        df = df.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__snapdiff_copy"))
+        return df.drop(COPIES, "__snapdiff_chunk", "__snapdiff_copy")
 
     def _cast(self, df: DataFrame, name: str, i: int) -> Column:
         target = self.alignment.types[i]
@@ -136,6 +186,8 @@ class SnapshotPair:
         cols = [df[quote(c)] for c in self.alignment.columns]
         if op_col is not None:
             cols.append(F.lit(tag).alias(op_col))
+        if self.collapse_copies:
+            cols.append(df[COPIES])
         return cols
 
     def _check_op_col(self, op_col: str) -> None:
@@ -164,22 +216,24 @@ class SnapshotPair:
         """Old rows whose key has no match in the new snapshot, tagged ``D``."""
         self._check_op_col(op_col)
         unmatched = self._unmatched("o")
-        return unmatched.select(self._tagged(unmatched, op_col, DELETE))
+        return self._expand(unmatched.select(self._tagged(unmatched, op_col, DELETE)))
 
     def inserts(self, op_col: str = "cdc") -> DataFrame:
         """New rows whose key has no match in the old snapshot, tagged ``I``."""
         self._check_op_col(op_col)
         unmatched = self._unmatched("n")
-        return unmatched.select(self._tagged(unmatched, op_col, INSERT))
+        return self._expand(unmatched.select(self._tagged(unmatched, op_col, INSERT)))
 
     def updates(self, op_col: str = "cdc") -> DataFrame:
         """New images of matched pairs that differ, tagged ``U``."""
         self._check_op_col(op_col)
-        return self.pairs().where(self.changed()).select(self._image("n", op_col, UPDATE))
+        changed = self.pairs().where(self.changed())
+        return self._expand(changed.select(*self._image("n", op_col, UPDATE), *self._pair_weight()))
 
     def unchanged(self) -> DataFrame:
         """New images of matched pairs that do not differ: the complement of ``updates``."""
-        return self.pairs().where(~self.changed()).select(self._image("n", None, None))
+        same = self.pairs().where(~self.changed())
+        return self._expand(same.select(*self._image("n", None, None), *self._pair_weight()))
 
     def changelog(self, op_col: str = "cdc") -> DataFrame:
         """``U``, ``D`` and ``I`` rows under the old schema plus ``op_col``."""
@@ -191,12 +245,12 @@ class SnapshotPair:
         cols = [self.n(k).alias(k) for k in al.keys]
         cols += [self.n(c).alias(new_prefix + c) for c in al.values]
         cols += [self.o(c).alias(old_prefix + c) for c in al.values]
-        return self.pairs().select(cols)
+        return self._expand(self.pairs().select(*cols, *self._pair_weight()))
 
     def row_changed(self, flag: str = "changed") -> DataFrame:
         """One row per matched pair: the key and whether the pair differs."""
         cols = [self.n(k).alias(k) for k in self.alignment.keys]
-        return self.pairs().select(*cols, self.changed().alias(flag))
+        return self._expand(self.pairs().select(*cols, self.changed().alias(flag), *self._pair_weight()))
 
     def changed_columns(self, name: str = "changed_columns", sep: str = ",") -> DataFrame:
         """One row per differing pair: the key and the names of the differing columns."""
@@ -204,7 +258,8 @@ class SnapshotPair:
             sep, *[F.when(self.column_differs(c), F.lit(c)) for c in self.tracked]
         )
         cols = [self.n(k).alias(k) for k in self.alignment.keys]
-        return self.pairs().where(self.changed()).select(*cols, names.alias(name))
+        changed = self.pairs().where(self.changed())
+        return self._expand(changed.select(*cols, names.alias(name), *self._pair_weight()))
 
     def column_change_counts(self) -> DataFrame:
         """For each tracked column, the number of matched pairs in which it differs.
@@ -213,8 +268,9 @@ class SnapshotPair:
         the end) followed by an unpivot, so the result has one row per column,
         zero counts included.
         """
+        weight = self._pairs_per_row()
         sums = [
-            F.coalesce(F.sum(self.column_differs(c).cast("long")), F.lit(0)).alias(f"_c{i}")
+            F.coalesce(F.sum(self.column_differs(c).cast("long") * weight), F.lit(0)).cast("long").alias(f"_c{i}")
             for i, c in enumerate(self.tracked)
         ]
         wide = self.pairs().agg(*sums)
@@ -234,14 +290,22 @@ def diff(
     tracked: Sequence[str] | None = None,
     trim: bool = True,
     op_col: str = "cdc",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """The changelog of ``U``, ``D`` and ``I`` rows between two snapshots.
 
     Columns are the old snapshot's, in its order, then ``op_col``. Only
     ``tracked`` columns (all non-key columns by default) can make a pair an
     update; whole rows are emitted either way.
+
+    ``collapse_copies`` first reduces exact repeated rows to one row with a
+    count (combined inside each task before any shuffle), joins those, and
+    expands the counts again. Use it when a key may carry huge groups of
+    identical rows: comparing them then costs one pair instead of ``m * n``,
+    at the price of one more shuffle of each snapshot.
     """
-    return SnapshotPair(old, new, keys, trim=trim, tracked=tracked).changelog(op_col)
+    pair = SnapshotPair(old, new, keys, trim=trim, tracked=tracked, collapse_copies=collapse_copies)
+    return pair.changelog(op_col)
 
 
 def tag_row_image(
