@@ -214,14 +214,6 @@ def replay_live_counts(
     )
 
 
-def image_of(target_like: DataFrame, feed: DataFrame, layout: FeedLayout = FeedLayout()) -> list[str]:
-    """The feed columns that make up a target row, checked against the target."""
-    missing = [c for c in target_like.columns if c not in feed.columns]
-    if missing:
-        raise ValueError(f"the feed lacks target column(s) {missing}")
-    return list(target_like.columns)
-
-
 def project_target(snapshot: DataFrame, like_columns: Sequence[str], types: dict) -> DataFrame:
     """Project a snapshot onto the target's columns and types, by name."""
     return snapshot.select(

@@ -10,7 +10,6 @@ applied (see ``snapdiff.operators.feed`` for the rules).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from snapdiff.operators.feed import (
     FeedLayout,
@@ -192,7 +191,3 @@ SELECT b.batch_id,
 FROM batches b"""
 )
 
-
-def feed_batches(changes: DataFrame, layout: FeedLayout = LAYOUT) -> DataFrame:
-    """Distinct batch ids of a feed, for bookkeeping."""
-    return changes.select(F.col(layout.batch)).distinct()

@@ -42,7 +42,7 @@ class JobSpec:
     old_path: str
     new_path: str
     output_path: str
-    keys: tuple[str, ...]
+    keys: tuple[str, ...] | str
     old_schema: T.StructType | None = None
     new_schema: T.StructType | None = None
     sep: str = ","
@@ -74,7 +74,8 @@ def run_cdc_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
     _refuse_existing(spark, spec.output_path)
     old = read_delimited(spark, spec.old_path, spec.old_schema, sep=spec.sep, header=spec.header, options=spec.options)
     new = read_delimited(spark, spec.new_path, spec.new_schema, sep=spec.sep, header=spec.header, options=spec.options)
-    changelog = SnapshotPair(old, new, spec.keys, trim=spec.trim, tracked=spec.tracked).changelog(spec.op_col)
+    pair = SnapshotPair(old, new, snapshot_keys(spec.keys), trim=spec.trim, tracked=spec.tracked)
+    changelog = pair.changelog(spec.op_col)
     write_delimited(
         changelog,
         spec.output_path,

@@ -101,6 +101,29 @@ def catalog_keyed_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SnapshotPair(old, new, keys).changelog()
 
 
+def catalog_tracked_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order-line changelog keyed and tracked as the catalog says.
+
+    Keys are the ``is_pk`` fields and only the ``is_cdc`` fields can make a
+    pair an update, both from the SALES/ORDER_LINE definition valid on the
+    run date; whole rows are emitted either way.
+    """
+    catalog = read_table(spark, tables_dir, "field_catalog")
+    spec = object_spec(catalog, "SALES", "ORDER_LINE", RUN_DATE)
+    old, new = snapshots(spark, tables_dir)
+    return SnapshotPair(old, new, spec.require_keys(), tracked=spec.tracked).changelog()
+
+
+def collapsed_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The order-line changelog computed with exact copies collapsed before the joins.
+
+    Same rows as ``order_line_changelog``; the plan for snapshots where one
+    key or one group of identical rows may hold a large share of the table.
+    """
+    old, new = snapshots(spark, tables_dir)
+    return SnapshotPair(old, new, KEY, collapse_copies=True).changelog()
+
+
 def bucketed_changelog(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
     """Store both snapshots bucketed and sorted by key, then diff the stored tables.
 
@@ -150,6 +173,29 @@ SELECT n.*, 'I' AS cdc FROM n
 WHERE NOT EXISTS (SELECT 1 FROM o WHERE """ + _KEYS_MATCH_SQL + ")"
 )
 
+# The predicate over the catalog's tracked fields only.
+_DIFFERS_TRACKED_SQL = r"""
+(   regexp_replace(n.sku, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+      IS DISTINCT FROM regexp_replace(o.sku, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+ OR n.quantity IS DISTINCT FROM o.quantity
+ OR n.unit_price IS DISTINCT FROM o.unit_price
+ OR n.discount IS DISTINCT FROM o.discount
+ OR regexp_replace(n.status, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+      IS DISTINCT FROM regexp_replace(o.status, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+ OR n.shipped_at IS DISTINCT FROM o.shipped_at)"""
+
+CATALOG_TRACKED_CHANGELOG_SQL = (
+    "WITH" + _SIDES_SQL + """
+SELECT n.*, 'U' AS cdc FROM n JOIN o ON """ + _KEYS_MATCH_SQL + """
+WHERE""" + _DIFFERS_TRACKED_SQL + """
+UNION ALL
+SELECT o.*, 'D' AS cdc FROM o
+WHERE NOT EXISTS (SELECT 1 FROM n WHERE """ + _KEYS_MATCH_SQL + """)
+UNION ALL
+SELECT n.*, 'I' AS cdc FROM n
+WHERE NOT EXISTS (SELECT 1 FROM o WHERE """ + _KEYS_MATCH_SQL + ")"
+)
+
 STORE_CHANGE_COUNTS_SQL = (
     "WITH changelog AS (" + ORDER_LINE_CHANGELOG_SQL + ")\n"
     "SELECT store_id, cdc, count(*) AS rows FROM changelog GROUP BY store_id, cdc"

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -51,7 +50,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jpath))
 
-
-def local_or_uri(path: str) -> str:
-    """An absolute local path stays as it is; URIs pass through."""
-    return path if "://" in path else os.path.abspath(path)

@@ -19,6 +19,8 @@ CASES = [
     (ol.order_line_key_audit, ol.ORDER_LINE_KEY_AUDIT_SQL, ORDER_TABLES),
     (ol.catalog_keyed_changelog, ol.ORDER_LINE_CHANGELOG_SQL, ORDER_TABLES + ("field_catalog",)),
     (ol.bucketed_changelog, ol.ORDER_LINE_CHANGELOG_SQL, ORDER_TABLES),
+    (ol.catalog_tracked_changelog, ol.CATALOG_TRACKED_CHANGELOG_SQL, ORDER_TABLES + ("field_catalog",)),
+    (ol.collapsed_changelog, ol.ORDER_LINE_CHANGELOG_SQL, ORDER_TABLES),
     (cr.customer_active_fields, cr.CUSTOMER_ACTIVE_FIELDS_SQL, CATALOG_TABLES),
     (cr.catalog_field_order, cr.CATALOG_FIELD_ORDER_SQL, CATALOG_TABLES),
     (cr.catalog_valid_on_run_date, cr.CATALOG_VALID_ON_RUN_DATE_SQL, CATALOG_TABLES),
