@@ -138,34 +138,60 @@ def newer_than_state(
     )
 
 
-def merge_changes(
-    target: DataFrame,
-    effective: DataFrame,
-    state: DataFrame | None,
-    layout: FeedLayout = FeedLayout(),
-) -> tuple[DataFrame, DataFrame]:
-    """Apply the effective winning changes to ``target``; return the new table and state.
-
-    Every target row of a changed key is removed; an ``I`` or ``U`` winner adds
-    one row with its image, a ``D`` winner adds none. Rows of unchanged keys,
-    including repeated and NULL-key rows, stay as they are. The change set is
-    usually small next to the table: adaptive execution then broadcasts it and
-    the table is filtered where it is read, without a shuffle.
+PENDING = "_pending"
+
+
+def advance_state(
+    state: DataFrame | None, effective: DataFrame, layout: FeedLayout = FeedLayout()
+) -> DataFrame:
+    """The per-key change state after applying ``effective`` winners.
+
+    The state holds one row per key the feed ever changed: its winning
+    ``(extracted_at, batch_id)`` and code, which keeps late rows from
+    overriding later changes, and - while ``_pending`` - the winner's image,
+    not yet folded into the table's base. Deletes stay as tombstones.
     """
-    columns = target.columns
+    columns = effective.columns
+    fresh = effective.select(*[F.col(quote(c)) for c in columns], F.lit(True).alias(PENDING))
+    if state is None:
+        return fresh
     changed = effective.select(F.col(layout.key).alias("_k")).distinct()
-    kept = target.join(changed, F.col(layout.key) == F.col("_k"), "left_anti")
-    added = effective.where(F.col(layout.code).isin(INSERT, UPDATE)).select(
-        [F.col(quote(c)).cast(target.schema[c].dataType).alias(c) for c in columns]
+    kept = state.join(changed, F.col(layout.key) == F.col("_k"), "left_anti")
+    return kept.select(*[F.col(quote(c)) for c in columns], PENDING).unionByName(fresh)
+
+
+def current_rows(base: DataFrame, state: DataFrame | None, layout: FeedLayout = FeedLayout()) -> DataFrame:
+    """The table as of a version: its base with the pending winners applied.
+
+    Every base row of a key with a pending winner is replaced by the winner's
+    image when it is an ``I`` or ``U``, and dropped for a ``D``; other rows,
+    repeated and NULL-key rows included, stay. Applying a winner twice changes
+    nothing, so folding the state into a new base is always safe. Pending
+    winners are usually few next to the base: adaptive execution broadcasts
+    them and the base is filtered as it is read, without a shuffle.
+    """
+    if state is None:
+        return base
+    pending = state.where(F.col(PENDING))
+    keys = pending.select(F.col(layout.key).alias("_k"))
+    kept = base.join(keys, F.col(layout.key) == F.col("_k"), "left_anti")
+    added = pending.where(F.col(layout.code).isin(INSERT, UPDATE)).select(
+        [F.col(quote(c)).cast(base.schema[c].dataType).alias(c) for c in base.columns]
+    )
+    return kept.unionByName(added)
+
+
+def settle_state(state: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+    """The state once its pending images are folded into a new base.
+
+    Only the ordering (key, time, batch, code) is kept; images are dropped.
+    """
+    keep = {layout.key, layout.extracted_at, layout.batch, layout.code}
+    return state.select(
+        *[F.col(quote(c)) if c in keep else F.lit(None).cast(state.schema[c].dataType).alias(c)
+          for c in state.columns if c != PENDING],
+        F.lit(False).alias(PENDING),
     )
-    new_target = kept.unionByName(added)
-    state_cols = [layout.key, layout.extracted_at, layout.batch, layout.code]
-    new_state = effective.select(*state_cols)
-    if state is not None:
-        new_state = state.join(changed, F.col(layout.key) == F.col("_k"), "left_anti").select(
-            *state_cols
-        ).unionByName(new_state)
-    return new_target, new_state
 
 
 def replay_live_counts(

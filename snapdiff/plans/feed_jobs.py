@@ -10,16 +10,20 @@ applied (see ``snapdiff.operators.feed`` for the rules).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapdiff.operators.feed import (
+    PENDING,
     FeedLayout,
+    advance_state,
+    current_rows,
     invalid_rows,
     latest_change_summary,
     latest_changes,
-    merge_changes,
     newer_than_state,
     project_target,
     replay_live_counts,
+    settle_state,
     valid_changes,
 )
 from snapdiff.sources.tables import fresh_path, read_table
@@ -27,6 +31,10 @@ from snapdiff.sources.versioned import VersionedTable
 
 LAYOUT = FeedLayout(key="customer_id", code="cdc", batch="batch_id", extracted_at="extracted_at")
 
+# A version folds its pending changes into a new base once they exceed this
+# share of the base's rows; below it, a version only writes the small state.
+COMPACT_RATIO = 0.1
+
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_change_feed")
@@ -55,32 +63,46 @@ def feed_replay_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replay_live_counts(read_table(spark, tables_dir, "customer_new"), feed(spark, tables_dir), LAYOUT)
 
 
+def read_current(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame:
+    """The current rows of a table kept by ``apply_feed``."""
+    return current_rows(table.read_base(), table.read_state(), layout)
+
+
 def apply_feed(
     table: VersionedTable,
     changes: DataFrame,
     layout: FeedLayout = LAYOUT,
     epoch: int | None = None,
+    compact_ratio: float = COMPACT_RATIO,
 ) -> int | None:
-    """Apply feed rows to the table's latest version as one new version.
-
-    Invalid rows are written beside the version as its ``quarantine``; the
-    version records the feed batches (and stream epoch) it applied. Returns
-    the new version number, or ``None`` when ``changes`` holds no batch.
+    """Apply feed rows to the table as one new version.
+
+    The valid winning change per key that beats the key's last applied change
+    goes into the version's state. A version normally writes only that state
+    (cost proportional to the keys changed, not to the table); when the
+    pending changes outgrow ``compact_ratio`` of the base, the version also
+    writes a new base with them folded in. Invalid rows are written beside the
+    version as its ``quarantine``; the version records the feed batches (and
+    stream epoch) it applied. Returns the new version number, or ``None`` when
+    ``changes`` holds no batch.
     """
     batches = [r[0] for r in changes.select(layout.batch).distinct().collect()]
     if not batches:
         return None
-    target, state = table.read(), table.read_state()
-    winners = latest_changes(valid_changes(changes, layout), layout)
+    base, state = table.read_base(), table.read_state()
+    winners = latest_changes(valid_changes(changes, layout), layout).drop("changes")
     effective = newer_than_state(winners, state, layout)
-    new_target, new_state = merge_changes(target, effective, state, layout)
-    return table.commit(
-        new_target,
-        new_state,
-        batches=[int(b) for b in batches if b is not None],
-        epoch=epoch,
-        extra={"quarantine": invalid_rows(changes, layout)},
-    )
+    folder = table.new_folder()
+    table.write(invalid_rows(changes, layout), folder, "quarantine")
+    state_path, state_rows = table.write(advance_state(state, effective, layout), folder, "state")
+    written = table.spark.read.parquet(state_path)
+    pending_rows = written.where(F.col(PENDING)).count()
+    batch_ids = [int(b) for b in batches if b is not None]
+    if pending_rows <= compact_ratio * max(table.latest()["base_rows"] or 0, 1):
+        return table.commit(None, state_path=state_path, state_rows=state_rows, batches=batch_ids, epoch=epoch)
+    data_path, base_rows = table.write(current_rows(base, written, layout), folder, "data")
+    settled_path, settled_rows = table.write(settle_state(written, layout), folder, "settled")
+    return table.commit(data_path, base_rows, settled_path, settled_rows, batch_ids, epoch)
 
 
 def run_merge_job(
@@ -89,20 +111,22 @@ def run_merge_job(
     initial: DataFrame,
     changes: DataFrame,
     layout: FeedLayout = LAYOUT,
+    compact_ratio: float = COMPACT_RATIO,
 ) -> DataFrame:
     """Bring the versioned table at ``table_root`` up to date with ``changes``.
 
     The first run stores ``initial`` as version 0. Feed batches already
     recorded in the log are skipped, so a rerun, or a restart after a stop,
     applies each batch once and ends with the same table. All pending batches
-    go into one new version, replacing the previous one atomically.
+    go into one new version, replacing the previous one atomically. Returns
+    the current table.
     """
     table = VersionedTable(spark, table_root)
     if table.latest() is None:
-        table.commit(initial, state=None, batches=[])
+        table.create(initial)
     pending = changes.join(table.applied_batches(), layout.batch, "left_anti")
-    apply_feed(table, pending, layout)
-    return table.read()
+    apply_feed(table, pending, layout, compact_ratio=compact_ratio)
+    return read_current(table, layout)
 
 
 def changelog_merge_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,16 +1,20 @@
 """A table kept as immutable versions plus an append-only commit log.
 
-Layout under the table's root folder::
+Each version names a *base* (a full copy of the rows) and, optionally, a
+*state* written with it. Layout under the table's root folder::
 
-    <root>/v000001-<id>/data/     parquet rows of version 1
-    <root>/v000001-<id>/state/    parquet bookkeeping written with it
+    <root>/v000001-<id>/data/     a base written by version 1
+    <root>/v000003-<id>/state/    the state written by version 3
     <root>/_log/                  one small parquet file per committed version
 
-A version becomes visible only when its log record is written, after its data
-and state are complete, so readers never see a half-written version and a
-writer that stops midway leaves only an unreferenced folder behind. The log
-records which feed batches and stream epochs each version applied, so a
-restarted job can tell what is already done. One writer per table is assumed.
+A version may reuse an earlier version's base and only write a new state,
+which keeps a commit's cost proportional to what changed rather than to the
+table. A version becomes visible only when its log record is written, after
+everything it names is complete, so readers never see a half-written version
+and a writer that stops midway leaves only an unreferenced folder behind. The
+log also records which feed batches and stream epochs each version applied,
+so a restarted job can tell what is already done. One writer per table is
+assumed.
 
 Everything is written through Spark's file committers, so the layout works on
 any file system Spark writes to, and lost executors only cause task retries.
@@ -32,6 +36,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("data_path", T.StringType(), False),
         T.StructField("state_path", T.StringType(), True),
+        T.StructField("base_rows", T.LongType(), True),
+        T.StructField("state_rows", T.LongType(), True),
         T.StructField("batches", T.ArrayType(T.LongType()), True),
         T.StructField("epoch", T.LongType(), True),
         T.StructField("committed_at", T.TimestampType(), False),
@@ -82,7 +88,7 @@ class VersionedTable:
         """Whether a stream epoch was already committed (a replayed micro-batch)."""
         return any(r["epoch"] == epoch for r in self.records())
 
-    def read(self) -> DataFrame:
+    def read_base(self) -> DataFrame:
         latest = self.latest()
         if latest is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
@@ -94,31 +100,45 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(latest["state_path"])
 
+    def new_folder(self) -> str:
+        """A fresh folder for the next version's files."""
+        latest = self.latest()
+        version = 0 if latest is None else latest["version"] + 1
+        return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
+
+    def write(self, df: DataFrame, folder: str, name: str) -> tuple[str, int]:
+        """Write ``df`` under ``folder``; return its path and row count.
+
+        The count comes from the written parquet files' footers.
+        """
+        path = f"{folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        return path, self.spark.read.parquet(path).count()
+
     def commit(
         self,
-        data: DataFrame,
-        state: DataFrame | None = None,
+        data_path: str | None,
+        base_rows: int | None = None,
+        state_path: str | None = None,
+        state_rows: int | None = None,
         batches: list[int] | None = None,
         epoch: int | None = None,
-        extra: dict[str, DataFrame] | None = None,
     ) -> int:
-        """Write a new version and then its log record; return its number."""
+        """Record a new version; ``data_path=None`` keeps the current base."""
         latest = self.latest()
         version = 0 if latest is None else latest["version"] + 1
-        folder = f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
-        data.write.mode("errorifexists").parquet(f"{folder}/data")
-        state_path = None
-        if state is not None:
-            state_path = f"{folder}/state"
-            state.write.mode("errorifexists").parquet(state_path)
-        for name, frame in (extra or {}).items():
-            frame.write.mode("errorifexists").parquet(f"{folder}/{name}")
+        if data_path is None:
+            if latest is None:
+                raise ValueError("the first version needs a base")
+            data_path, base_rows = latest["data_path"], latest["base_rows"]
         record = self.spark.createDataFrame(
             [
                 (
                     version,
-                    f"{folder}/data",
+                    data_path,
                     state_path,
+                    base_rows,
+                    state_rows,
                     sorted(batches) if batches is not None else None,
                     epoch,
                     dt.datetime.now(dt.timezone.utc),
@@ -129,3 +149,9 @@ class VersionedTable:
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         self._records = [record.collect()[0]] + self.records()
         return version
+
+    def create(self, rows: DataFrame) -> int:
+        """Store ``rows`` as the first version."""
+        folder = self.new_folder()
+        path, count = self.write(rows, folder, "data")
+        return self.commit(path, count, batches=[])

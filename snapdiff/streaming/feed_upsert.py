@@ -1,7 +1,8 @@
 """Keep a table current from a changelog feed read as a stream.
 
 Each micro-batch of feed rows is validated and merged into a versioned table
-(``snapdiff.sources.versioned``) exactly like the batch merge job: the winning
+(``snapdiff.sources.versioned``) exactly like the batch merge job, writing
+only the per-key change state until it is worth folding into a new base: the winning
 change per key is the one with the greatest ``(extracted_at, batch_id)``, and
 the table's state remembers each key's last applied change, so a late row
 never overrides a later change, whichever arrived first, and a redelivered
@@ -24,7 +25,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.operators.feed import FeedLayout
-from snapdiff.plans.feed_jobs import LAYOUT, apply_feed
+from snapdiff.plans.feed_jobs import COMPACT_RATIO, LAYOUT, apply_feed, read_current
 from snapdiff.sources.versioned import VersionedTable
 
 
@@ -46,24 +47,27 @@ def start_feed_upsert(
     initial: DataFrame | None = None,
     layout: FeedLayout = LAYOUT,
     available_now: bool = False,
+    compact_ratio: float = COMPACT_RATIO,
 ) -> StreamingQuery:
     """Start a stream that merges each micro-batch into the table at ``table_root``.
 
-    ``initial`` becomes version 0 when the table has no version yet.
+    ``initial`` becomes version 0 when the table has no version yet. Each
+    micro-batch writes only the per-key change state, unless the pending
+    changes outgrow ``compact_ratio`` of the base (see ``apply_feed``).
     """
     spark = feed_stream.sparkSession
     table = VersionedTable(spark, table_root)
     if table.latest() is None:
         if initial is None:
             raise ValueError(f"no table under {table_root} and no initial rows given")
-        table.commit(initial, state=None, batches=[])
+        table.create(initial)
 
     def merge_micro_batch(rows: DataFrame, epoch_id: int) -> None:
         if table.has_epoch(epoch_id):
             return
         rows.persist()
         try:
-            apply_feed(table, rows, layout, epoch=epoch_id)
+            apply_feed(table, rows, layout, epoch=epoch_id, compact_ratio=compact_ratio)
         finally:
             rows.unpersist()
 
@@ -84,4 +88,4 @@ def upsert_until_caught_up(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return VersionedTable(feed_stream.sparkSession, table_root).read()
+    return read_current(VersionedTable(feed_stream.sparkSession, table_root), layout)

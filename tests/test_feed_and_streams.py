@@ -4,6 +4,8 @@ import datetime as dt
 import os
 from collections import Counter
 
+import pytest
+
 from snapdiff.operators.feed import (
     FeedLayout,
     invalid_rows,
@@ -127,3 +129,24 @@ def test_snapshot_stream_emits_inserts_and_updates_once(spark, scratch):
     assert bag(first) == expected
     again = diff_until_caught_up(old, read_snapshot_stream(spark, source, schema), ["id"], out, checkpoint)
     assert bag(again) == expected
+
+
+@pytest.mark.parametrize("compact_ratio", [0.0, 1e9])
+def test_merge_with_and_without_folding_into_a_new_base(spark, scratch, compact_ratio):
+    feed = spark.createDataFrame(feed_rows(), FEED)
+    root = os.path.join(scratch, f"table-{compact_ratio}")
+    for b in (1, 2, 3):
+        out = run_merge_job(spark, root, initial(spark), feed.where(f"batch_id <= {b}"), LAYOUT, compact_ratio)
+    assert bag(out) == EXPECTED
+    table = VersionedTable(spark, root)
+    bases = {r.data_path for r in table.records()}
+    assert len(bases) == (4 if compact_ratio == 0.0 else 1)
+
+
+def test_late_row_after_folding_does_not_revive_a_delete(spark, scratch):
+    root = os.path.join(scratch, "late")
+    deleted = spark.createDataFrame([(2, "b0", "D", 2, t(2))], FEED)
+    run_merge_job(spark, root, initial(spark), deleted, LAYOUT, compact_ratio=0.0)
+    late = spark.createDataFrame([(2, "b-late", "U", 3, t(1, 5))], FEED)
+    out = run_merge_job(spark, root, initial(spark), late, LAYOUT, compact_ratio=0.0)
+    assert 2 not in {r.id for r in out.collect()}
