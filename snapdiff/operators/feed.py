@@ -34,23 +34,20 @@ NULL_KEY, BAD_CODE, CONFLICT = "null_key", "bad_code", "conflict"
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """Names of a feed's bookkeeping columns; every other column is the row image."""
+    """Names of a feed's key and bookkeeping columns; the others form the row image."""
 
-    key: str = "customer_id"
+    key: str
     code: str = "cdc"
     batch: str = "batch_id"
     extracted_at: str = "extracted_at"
 
-    def image_columns(self, feed: DataFrame) -> list[str]:
-        return [c for c in feed.columns if c not in (self.code, self.batch, self.extracted_at)]
-
 
 def normalised_code(col: Column) -> Column:
     """A change code with outer white space removed and upper-cased."""
     return F.upper(strip_outer(col))
 
 
-def classify(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """The feed with ``_reason`` (NULL when valid) and ``_op`` (the normalised code).
 
     Conflicts are found on the distinct rows: exact copies collapse map-side,
@@ -77,7 +74,7 @@ def classify(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
     return joined.select(*[F.col(quote(c)) for c in feed.columns], reason.alias("_reason"), op.alias("_op"))
 
 
-def invalid_rows(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def invalid_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """Every feed row that cannot be applied (repeats included), with its reason."""
     return (
         classify(feed, layout)
@@ -86,7 +83,7 @@ def invalid_rows(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFram
     )
 
 
-def valid_changes(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def valid_changes(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """Distinct valid rows, with the code replaced by its normalised form."""
     checked = classify(feed, layout)
     cols = [F.col("_op").alias(layout.code) if c == layout.code else F.col(quote(c)) for c in feed.columns]
@@ -97,7 +94,7 @@ def _order(layout: FeedLayout) -> Column:
     return F.struct(F.col(layout.extracted_at), F.col(layout.batch))
 
 
-def latest_changes(valid: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def latest_changes(valid: DataFrame, layout: FeedLayout) -> DataFrame:
     """Per key, the winning valid change (whole row) and the number of valid changes.
 
     ``max_by`` is a partial aggregate: each task keeps one candidate per key,
@@ -111,14 +108,14 @@ def latest_changes(valid: DataFrame, layout: FeedLayout = FeedLayout()) -> DataF
     )
 
 
-def latest_change_summary(feed: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def latest_change_summary(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     """One row per key with a valid change: winning code, batch and time, and change count."""
     latest = latest_changes(valid_changes(feed, layout), layout)
     return latest.select(layout.key, layout.code, layout.batch, layout.extracted_at, "changes")
 
 
 def newer_than_state(
-    winners: DataFrame, state: DataFrame | None, layout: FeedLayout = FeedLayout()
+    winners: DataFrame, state: DataFrame | None, layout: FeedLayout
 ) -> DataFrame:
     """Winners that beat the key's last applied change (or have none).
 
@@ -142,7 +139,7 @@ PENDING = "_pending"
 
 
 def advance_state(
-    state: DataFrame | None, effective: DataFrame, layout: FeedLayout = FeedLayout()
+    state: DataFrame | None, effective: DataFrame, layout: FeedLayout
 ) -> DataFrame:
     """The per-key change state after applying ``effective`` winners.
 
@@ -160,7 +157,7 @@ def advance_state(
     return kept.select(*[F.col(quote(c)) for c in columns], PENDING).unionByName(fresh)
 
 
-def current_rows(base: DataFrame, state: DataFrame | None, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def current_rows(base: DataFrame, state: DataFrame | None, layout: FeedLayout) -> DataFrame:
     """The table as of a version: its base with the pending winners applied.
 
     Every base row of a key with a pending winner is replaced by the winner's
@@ -181,7 +178,7 @@ def current_rows(base: DataFrame, state: DataFrame | None, layout: FeedLayout =
     return kept.unionByName(added)
 
 
-def settle_state(state: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFrame:
+def settle_state(state: DataFrame, layout: FeedLayout) -> DataFrame:
     """The state once its pending images are folded into a new base.
 
     Only the ordering (key, time, batch, code) is kept; images are dropped.
@@ -197,7 +194,7 @@ def settle_state(state: DataFrame, layout: FeedLayout = FeedLayout()) -> DataFra
 def replay_live_counts(
     start: DataFrame,
     feed: DataFrame,
-    layout: FeedLayout = FeedLayout(),
+    layout: FeedLayout,
 ) -> DataFrame:
     """Live keys after each feed batch, replaying batches in ascending order.
 
