@@ -20,10 +20,15 @@ def save_bucketed(
 ) -> DataFrame:
     """Save ``snapshot`` as table ``table`` at ``path``, bucketed and sorted by ``keys``.
 
-    Returns the stored table. The write fails if ``path`` already exists.
+    Rows are first hash-partitioned on ``keys`` into ``buckets`` partitions -
+    the same hash the buckets use - so each write task holds exactly one
+    bucket and writes one file, instead of every task writing a file for
+    every bucket. Returns the stored table. The write fails if ``path``
+    already exists.
     """
     (
-        snapshot.write.format("parquet")
+        snapshot.repartition(buckets, *[snapshot[f"`{k}`"] for k in keys])
+        .write.format("parquet")
         .bucketBy(buckets, *keys)
         .sortBy(*keys)
         .option("path", path)
