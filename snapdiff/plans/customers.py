@@ -185,7 +185,7 @@ def customer_sql_views(
 
 
 # ----------------------------------------------------------------------------
-# The same results in plain SQL (DuckDB dialect), as independent references:
+# The same results in plain SQL (DuckDB dialect), stated independently:
 # three branches (two NOT EXISTS, one inner join) instead of the library's plan.
 # ----------------------------------------------------------------------------
 

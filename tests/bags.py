@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of query results with reference SQL results."""
+"""Order-insensitive comparison of query results with results of SQL statements."""
 
 from __future__ import annotations
 
@@ -56,5 +56,5 @@ def assert_same_bag(left, right, limit: int = 5) -> None:
         only_b = list((b - a).items())[:limit]
         raise AssertionError(
             f"bags differ: {sum(a.values())} vs {sum(b.values())} rows\n"
-            f"only in query: {only_a}\nonly in reference: {only_b}"
+            f"only in query: {only_a}\nonly in the SQL result: {only_b}"
         )

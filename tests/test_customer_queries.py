@@ -1,4 +1,4 @@
-"""Customer snapshot queries against their reference SQL, on real and odd tables."""
+"""Customer snapshot queries against plain-SQL statements of their results, on real and odd tables."""
 
 import pytest
 
@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_matches_sql_statement(spark, data_root, folder, query, sql):
     tables_dir = f"{data_root}/{folder}"
     df = query(spark, tables_dir)
     names, expected = duckdb_rows(sql, tables_dir, CUSTOMER_TABLES)

@@ -1,4 +1,4 @@
-"""Order-line, catalog and feed queries against their reference SQL."""
+"""Order-line, catalog and feed queries against plain-SQL statements of their results."""
 
 import pytest
 
@@ -36,7 +36,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql,tables", CASES, ids=[q.__name__ for q, _, _ in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, folder, query, sql, tables):
+def test_matches_sql_statement(spark, data_root, folder, query, sql, tables):
     tables_dir = f"{data_root}/{folder}"
     df = query(spark, tables_dir)
     names, expected = duckdb_rows(sql, tables_dir, tables)
