@@ -68,3 +68,23 @@ def test_partitioning_and_column_order_do_not_matter(spark, a, b):
     expected = bag(diff(old, new, ["k"]))
     shuffled = new.select("x", "k", "s").repartition(3)
     assert bag(diff(old.repartition(2), shuffled, ["k"])) == expected
+
+
+rows_with_repeats = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(0, 4)), st.sampled_from(["a", "a ", "b", None])),
+    max_size=14,
+)
+
+
+@SETTINGS
+@given(rows_with_repeats, rows_with_repeats)
+def test_collapsing_copies_changes_no_row(spark, a, b):
+    old = spark.createDataFrame(a, "k int, v string")
+    new = spark.createDataFrame(b, "k int, v string")
+    assert bag(diff(old, new, ["k"], collapse_copies=True)) == bag(diff(old, new, ["k"]))
+
+
+def test_a_dataframe_diffed_with_itself(spark):
+    df = spark.createDataFrame([(1, "a"), (2, None), (None, "x"), (2, "b")], "k int, v string")
+    out = bag(diff(df, df, ["k"]))
+    assert out == Counter([(None, "x", "D"), (None, "x", "I"), (2, None, "U"), (2, "b", "U")])

@@ -44,3 +44,20 @@ def test_sql_views_are_registered_under_chosen_names(spark, sf0001):
     assert sides["old"].rows == spark.table("before_snapshot").count()
     assert sides["new"].rows == spark.table("after_snapshot").count()
     assert sides["old"].shared_keys == sides["new"].shared_keys
+
+
+def test_changelog_sink_writes_one_part_file_and_refuses_to_overwrite(spark, sf0001, scratch):
+    import glob
+    import os
+
+    import pytest
+
+    path = os.path.join(scratch, "changelog")
+    back = customers.customer_changelog_csv(spark, sf0001, path)
+    parts = glob.glob(os.path.join(path, "part-*"))
+    assert len(parts) == 1
+    assert open(parts[0]).readline().strip() == ",".join(back.columns)
+    assert back.count() == customers.customer_changelog(spark, sf0001).count()
+    with pytest.raises(Exception):
+        customers.customer_changelog_csv(spark, sf0001, path)
+    assert glob.glob(os.path.join(path, "part-*")) == parts
