@@ -7,8 +7,10 @@ snapshot and are left to the batch diff. The stream is stateless - every
 micro-batch joins its own rows with the old snapshot - so the file sink's
 checkpoint alone makes the output exactly-once across restarts.
 
-For a large old snapshot, store it bucketed by key
-(``snapdiff.sources.bucketed``) so each micro-batch shuffles only its own rows.
+Streaming queries plan without adaptive execution, so a plain old snapshot
+would be shuffled again in every micro-batch. Store it bucketed by key
+(``snapdiff.sources.bucketed``): each micro-batch then shuffles only its own
+rows and reads the stored snapshot bucket by bucket.
 """
 
 from __future__ import annotations
