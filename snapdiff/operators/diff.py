@@ -22,7 +22,8 @@ inputs, which Spark shuffles once each and reuses (``ReusedExchange``):
   enter a shuffle; a NULL-heavy key column cannot skew a partition (parquet
   statistics let the scan for them skip row groups without NULL keys);
 * ``D`` and ``I`` are left-anti joins against the other side's distinct keys
-  (a key-only shuffle with map-side de-duplication);
+  (a key-only shuffle with map-side de-duplication), planned as shuffled hash
+  joins so the reused full-row shuffle is not sorted a second time;
 * ``U`` is an inner join filtered by the change predicate.
 
 Inner and anti joins, unlike a full outer join, let adaptive execution split a
@@ -163,10 +164,19 @@ class SnapshotPair:
         return df.where(any_null(self._keys_of(df)))
 
     def _distinct_keys(self, side: str) -> DataFrame:
+        """One row per non-NULL key of a side, to probe the other side against.
+
+        Hinted as the build side of a shuffled hash join: each task hashes the
+        distinct keys of its partition (a small slice), and the full-row side
+        streams past it unsorted, so each snapshot is sorted only once - for
+        the update join - however many branches read its shuffle.
+        """
         keyed = self._keyed(side)
-        return keyed.select(
-            [keyed[quote(k)].alias(f"_k{i}") for i, k in enumerate(self.alignment.keys)]
-        ).dropDuplicates()
+        return (
+            keyed.select([keyed[quote(k)].alias(f"_k{i}") for i, k in enumerate(self.alignment.keys)])
+            .dropDuplicates()
+            .hint("shuffle_hash")
+        )
 
     def _unmatched(self, side: str) -> DataFrame:
         """Rows of one side whose key is absent from the other, NULL keys included."""

@@ -39,7 +39,8 @@ def test_changelog_shuffles_each_snapshot_once(spark, sf0001, static_plans):
         assert len(full_rows) == 2, plan
         assert len(key_only) == 2, plan
         assert plan.count("ReusedExchange") == 2, plan
-        assert "SortMergeJoin" in plan
+        assert plan.count("SortMergeJoin") == 1, plan
+        assert plan.count("ShuffledHashJoin") == 2, plan
 
 
 def test_no_python_or_rdd_in_the_diff(spark, sf0001):
