@@ -12,26 +12,49 @@ from snapdiff.functions.compare import any_null, keys_equal, none_null
 from snapdiff.operators.diff import DELETE, INSERT, UPDATE, quote
 
 
+# Repeated keys are broadcast to the semi join only up to this many keys
+# (counted first); beyond it the join shuffles both sides.
+BROADCAST_KEYS_LIMIT = 2_000_000
+
+
 def key_audit(snapshot: DataFrame, keys: Sequence[str], side: str | None = None) -> DataFrame:
     """Key values that are NULL or occur in more than one row.
 
     ``rows`` counts the key's rows and ``distinct_rows`` its different rows over
-    all of the snapshot's columns (NULL equal to NULL). Exact copies are first
-    collapsed with a count, which Spark pre-aggregates before the shuffle, so
-    a key or a row repeated millions of times costs one row per task.
+    all of the snapshot's columns (NULL equal to NULL; NULL keys form one
+    group per NULL pattern).
+
+    Repeated keys are found from the key columns alone (a narrow scan and a
+    key-only shuffle, combined inside each task first) and counted. Only the
+    rows of those keys and the NULL-key rows are then aggregated over all
+    columns, with exact copies collapsed before the shuffle. While the
+    repeated keys number at most ``BROADCAST_KEYS_LIMIT`` they are broadcast
+    to the semi join, so a snapshot with few repeated keys never shuffles its
+    full rows; beyond the limit the semi join shuffles both sides.
     """
     keys = list(keys)
-    copies = snapshot.groupBy(*[F.col(quote(c)) for c in snapshot.columns]).agg(
+    kcols = [F.col(quote(k)) for k in keys]
+    keyed = snapshot.where(none_null(kcols))
+    repeated = (
+        keyed.groupBy(*kcols)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select([F.col(quote(k)).alias(f"_k{i}") for i, k in enumerate(keys)])
+    )
+    if repeated.count() <= BROADCAST_KEYS_LIMIT:
+        repeated = F.broadcast(repeated)
+    cond = keys_equal([keyed[quote(k)] for k in keys], [repeated[f"_k{i}"] for i in range(len(keys))])
+    flagged_rows = keyed.join(repeated, cond, "left_semi").unionByName(snapshot.where(any_null(kcols)))
+    copies = flagged_rows.groupBy(*[F.col(quote(c)) for c in snapshot.columns]).agg(
         F.count(F.lit(1)).alias("_copies")
     )
-    per_key = copies.groupBy(*[F.col(quote(k)) for k in keys]).agg(
+    per_key = copies.groupBy(*kcols).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     )
-    flagged = per_key.where(any_null([F.col(quote(k)) for k in keys]) | (F.col("rows") > 1))
-    cols = [F.col(quote(k)) for k in keys] + [F.col("rows"), F.col("distinct_rows")]
+    cols = kcols + [F.col("rows"), F.col("distinct_rows")]
     if side is not None:
         cols.insert(0, F.lit(side).alias("side"))
-    return flagged.select(cols)
+    return per_key.select(cols)
 
 
 def key_audit_both(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:

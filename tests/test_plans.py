@@ -75,3 +75,9 @@ def test_bucketed_snapshots_diff_without_exchange(spark, sf0001, static_plans, t
 def test_hot_store_counts_combine_before_the_shuffle(spark, sf0001, static_plans):
     plan = physical(order_lines.store_change_counts(spark, sf0001))
     assert "partial_count" in plan
+
+
+def test_key_audit_does_not_shuffle_rows_of_unique_keys(spark, sf0001, static_plans):
+    plan = physical(order_lines.order_line_key_audit(spark, sf0001))
+    assert plan.count("BroadcastHashJoin") == 2, plan
+    assert "LeftSemi" in plan
