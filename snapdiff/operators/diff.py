@@ -58,6 +58,11 @@ COPIES = "__snapdiff_copies"
 # a row standing for millions of copies never builds one huge array.
 EXPAND_CHUNK = 4096
 
+# With collapse_copies="auto", copies are collapsed when some key has more
+# rows than this on either side (its pairs would otherwise be compared one
+# by one, m * n of them).
+HOT_KEY_ROWS = 1000
+
 
 def quote(name: str) -> str:
     """Quote a column name so dots, spaces and backticks are taken literally."""
@@ -67,9 +72,13 @@ def quote(name: str) -> str:
 class SnapshotPair:
     """An old and a new snapshot, aligned by column name and ready to compare.
 
-    Construction only inspects the schemas; every method returns a lazy
-    DataFrame. Column names are always quoted, so any name (dots, spaces,
-    backticks) is safe.
+    Construction inspects the schemas and, with ``collapse_copies="auto"``,
+    counts each batch side's rows per key (key columns only) to decide
+    whether exact copies are collapsed before the joins: they are when some
+    key has more than ``HOT_KEY_ROWS`` rows on a side, since its rows would
+    otherwise be compared pair by pair. ``True`` or ``False`` decides without
+    looking. Every method returns a lazy DataFrame. Column names are always
+    quoted, so any name (dots, spaces, backticks) is safe.
     """
 
     def __init__(
@@ -80,7 +89,7 @@ class SnapshotPair:
         *,
         trim: bool = True,
         tracked: Sequence[str] | None = None,
-        collapse_copies: bool = False,
+        collapse_copies: bool | str = "auto",
     ) -> None:
         if isinstance(keys, str):
             keys = [keys]
@@ -95,11 +104,25 @@ class SnapshotPair:
         self.tracked = tuple(c for c in al.values if c in set(tracked))
         self._o = old.select([self._cast(old, c, i) for i, c in enumerate(al.columns)])
         self._n = new.select([self._cast(new, c, i) for i, c in enumerate(al.columns)])
-        self.collapse_copies = collapse_copies
-        if collapse_copies:
+        if collapse_copies == "auto":
+            collapse_copies = self._has_hot_key(self._o) or self._has_hot_key(self._n)
+        self.collapse_copies = bool(collapse_copies)
+        if self.collapse_copies:
             self._o = self._collapse(self._o)
             self._n = self._collapse(self._n)
 
+    def _has_hot_key(self, side: DataFrame) -> bool:
+        """Whether a non-NULL key of a batch side has more than ``HOT_KEY_ROWS`` rows.
+
+        Runs one job over the key columns only (a narrow scan and a key-only
+        shuffle with map-side counting). A streaming side is not inspected.
+        """
+        if side.isStreaming:
+            return False
+        kcols = self._keys_of(side)
+        counts = side.where(none_null(kcols)).groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
+        return bool(counts.where(F.col("_n") > HOT_KEY_ROWS).limit(1).take(1))
+
     def _collapse(self, side: DataFrame) -> DataFrame:
         """Exact copies become one row with a count, combined inside each task first."""
         maps = [f.name for f in side.schema.fields if isinstance(f.dataType, T.MapType)]
@@ -300,7 +323,7 @@ def diff(
     tracked: Sequence[str] | None = None,
     trim: bool = True,
     op_col: str = "cdc",
-    collapse_copies: bool = False,
+    collapse_copies: bool | str = "auto",
 ) -> DataFrame:
     """The changelog of ``U``, ``D`` and ``I`` rows between two snapshots.
 
@@ -310,9 +333,10 @@ def diff(
 
     ``collapse_copies`` first reduces exact repeated rows to one row with a
     count (combined inside each task before any shuffle), joins those, and
-    expands the counts again. Use it when a key may carry huge groups of
-    identical rows: comparing them then costs one pair instead of ``m * n``,
-    at the price of one more shuffle of each snapshot.
+    expands the counts again: a key with huge groups of identical rows then
+    costs one comparison per distinct pair instead of ``m * n``, at the price
+    of one more shuffle of each snapshot. ``"auto"`` (the default) does so
+    only when some key has more than ``HOT_KEY_ROWS`` rows on a side.
     """
     pair = SnapshotPair(old, new, keys, trim=trim, tracked=tracked, collapse_copies=collapse_copies)
     return pair.changelog(op_col)

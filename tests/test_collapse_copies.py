@@ -20,7 +20,7 @@ def bag(df):
 def test_same_rows_on_odd_tables(spark, odd_dir, output):
     for snapshots, key in ((customers.snapshots, customers.KEY), (order_lines.snapshots, order_lines.KEY)):
         old, new = snapshots(spark, odd_dir)
-        plain = getattr(SnapshotPair(old, new, key), output)()
+        plain = getattr(SnapshotPair(old, new, key, collapse_copies=False), output)()
         collapsed = getattr(SnapshotPair(old, new, key, collapse_copies=True), output)()
         assert collapsed.columns == plain.columns
         assert bag(collapsed) == bag(plain)
@@ -34,3 +34,15 @@ def test_large_copy_groups_expand_exactly(spark):
     counts = Counter(r.cdc for r in pair.changelog().collect())
     assert counts == Counter({"U": copies * 3, "D": 1, "I": 1})
     assert bag(pair.column_change_counts()) == Counter([("v", copies * 3)])
+
+
+def test_auto_collapses_only_when_a_key_is_hot(spark):
+    from snapdiff.operators.diff import HOT_KEY_ROWS
+
+    few = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
+    assert not SnapshotPair(few, few, ["k"]).collapse_copies
+    hot = spark.range(HOT_KEY_ROWS + 1).selectExpr("CAST(1 AS INT) AS k", "'z' AS v")
+    pair = SnapshotPair(few, hot, ["k"])
+    assert pair.collapse_copies
+    counts = Counter(r.cdc for r in pair.changelog().collect())
+    assert counts == Counter({"U": 2 * (HOT_KEY_ROWS + 1), "D": 1})
