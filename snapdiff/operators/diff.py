@@ -104,8 +104,13 @@ class SnapshotPair:
         self.tracked = tuple(c for c in al.values if c in set(tracked))
         self._o = old.select([self._cast(old, c, i) for i, c in enumerate(al.columns)])
         self._n = new.select([self._cast(new, c, i) for i, c in enumerate(al.columns)])
+        streaming = old.isStreaming or new.isStreaming
         if collapse_copies == "auto":
-            collapse_copies = self._has_hot_key(self._o) or self._has_hot_key(self._n)
+            # A stream's rows are diffed as they arrive; collapsing them would
+            # need a stateful aggregation, so streams keep the pairwise plan.
+            collapse_copies = not streaming and (self._has_hot_key(self._o) or self._has_hot_key(self._n))
+        elif collapse_copies and streaming:
+            raise ValueError("copies cannot be collapsed when a snapshot is a stream")
         self.collapse_copies = bool(collapse_copies)
         if self.collapse_copies:
             self._o = self._collapse(self._o)
@@ -115,10 +120,8 @@ class SnapshotPair:
         """Whether a non-NULL key of a batch side has more than ``HOT_KEY_ROWS`` rows.
 
         Runs one job over the key columns only (a narrow scan and a key-only
-        shuffle with map-side counting). A streaming side is not inspected.
+        shuffle with map-side counting).
         """
-        if side.isStreaming:
-            return False
         kcols = self._keys_of(side)
         counts = side.where(none_null(kcols)).groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
         return bool(counts.where(F.col("_n") > HOT_KEY_ROWS).limit(1).take(1))

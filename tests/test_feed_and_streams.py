@@ -150,3 +150,15 @@ def test_late_row_after_folding_does_not_revive_a_delete(spark, scratch):
     late = spark.createDataFrame([(2, "b-late", "U", 3, t(1, 5))], FEED)
     out = run_merge_job(spark, root, initial(spark), late, LAYOUT, compact_ratio=0.0)
     assert 2 not in {r.id for r in out.collect()}
+
+
+def test_stream_diff_keeps_the_pairwise_plan_against_a_hot_old_key(spark, scratch):
+    from snapdiff.operators.diff import HOT_KEY_ROWS
+
+    old = spark.range(HOT_KEY_ROWS + 1).selectExpr("CAST(1 AS BIGINT) AS id", "'a' AS v")
+    source = os.path.join(scratch, "new")
+    spark.createDataFrame([(1, "b"), (2, "c")], TABLE).write.parquet(source)
+    schema = spark.createDataFrame([], TABLE).schema
+    out = diff_until_caught_up(old, read_snapshot_stream(spark, source, schema), ["id"],
+                               os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    assert bag(out) == Counter({(1, "b", "U"): HOT_KEY_ROWS + 1, (2, "c", "I"): 1})
