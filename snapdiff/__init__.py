@@ -14,6 +14,23 @@ The main entry points:
 * ``start_feed_upsert`` / ``start_snapshot_diff`` - streaming (``snapdiff.streaming``)
 """
 
+from snapdiff.operators.audit import apply_changelog, change_summary, key_audit
 from snapdiff.operators.diff import SnapshotPair, diff, tag_row_image
+from snapdiff.operators.feed import FeedLayout
+from snapdiff.plans.feed_jobs import run_merge_job
+from snapdiff.plans.job import CatalogJobSpec, JobSpec, run_catalog_cdc_job, run_cdc_job
 
-__all__ = ["SnapshotPair", "diff", "tag_row_image"]
+__all__ = [
+    "CatalogJobSpec",
+    "FeedLayout",
+    "JobSpec",
+    "SnapshotPair",
+    "apply_changelog",
+    "change_summary",
+    "diff",
+    "key_audit",
+    "run_catalog_cdc_job",
+    "run_cdc_job",
+    "run_merge_job",
+    "tag_row_image",
+]
