@@ -20,6 +20,7 @@ def frame(spark, data, schema=KV):
 
 
 def test_sample_customer_pair(spark):
+    # Made-up customers: three old rows and four new ones.
     old = frame(
         spark,
         [(10001, "Stefano", "Home"), (10002, "Luca", "Luca place"), (10104, "To be Deleted", "Old Home")],

@@ -101,6 +101,7 @@ def stage(spark, scratch, name, data, schema=SAMPLE, **kw):
 
 
 def test_file_to_file_job(spark, scratch):
+    # Made-up customers: three old rows and four new ones.
     old = stage(spark, scratch, "full", [(10001, "Stefano", "Home"), (10002, "Luca", "Luca place"),
                                          (10104, "To be Deleted", "Old Home")])
     new = stage(spark, scratch, "new", [(10001, "Stefano", "Home"), (10010, "Michele", "Home"),
