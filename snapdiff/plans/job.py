@@ -69,11 +69,40 @@ def read_changelog(
     return read_delimited(spark, path, schema, sep=sep, header=header, options=options)
 
 
+def adopt_inferred_types(old: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Give a side's text column the other side's type when it holds no value.
+
+    Type inference reads an empty file, or a column that is NULL throughout,
+    as text; such a column then takes the type inferred on the other side
+    instead of clashing with it. Only columns whose inferred types differ are
+    checked (one small job each).
+    """
+    def adopt(side: DataFrame, other: DataFrame) -> DataFrame:
+        other_types = {f.name: f.dataType for f in other.schema.fields}
+        cols = []
+        for f in side.schema.fields:
+            col = F.col(quote(f.name))
+            target = other_types.get(f.name)
+            if (
+                target is not None
+                and isinstance(f.dataType, T.StringType)
+                and not isinstance(target, T.StringType)
+                and not side.where(col.isNotNull()).limit(1).take(1)
+            ):
+                col = F.lit(None).cast(target).alias(f.name)
+            cols.append(col)
+        return side.select(cols)
+
+    return adopt(old, new), adopt(new, old)
+
+
 def run_cdc_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
     """Read both snapshots, diff them on ``spec.keys``, write and return the changelog."""
     _refuse_existing(spark, spec.output_path)
     old = read_delimited(spark, spec.old_path, spec.old_schema, sep=spec.sep, header=spec.header, options=spec.options)
     new = read_delimited(spark, spec.new_path, spec.new_schema, sep=spec.sep, header=spec.header, options=spec.options)
+    if spec.old_schema is None or spec.new_schema is None:
+        old, new = adopt_inferred_types(old, new)
     pair = SnapshotPair(old, new, snapshot_keys(spec.keys), trim=spec.trim, tracked=spec.tracked)
     changelog = pair.changelog(spec.op_col)
     write_delimited(

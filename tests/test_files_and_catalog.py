@@ -134,6 +134,13 @@ def test_job_infers_types_without_a_schema(spark, scratch):
     assert sorted((r.CustomerID, r.cdc) for r in out.collect()) == [(1, "U"), (2, "D")]
 
 
+def test_job_with_an_empty_inferred_side(spark, scratch):
+    old = stage(spark, scratch, "a", [(1, "x", "y"), (2, "p", "q")])
+    new = stage(spark, scratch, "b", [], SAMPLE)
+    out = run_cdc_job(spark, JobSpec(old, new, os.path.join(scratch, "c"), ("CustomerID",)))
+    assert sorted((r.CustomerID, r.cdc) for r in out.collect()) == [(1, "D"), (2, "D")]
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [
