@@ -91,16 +91,17 @@ def align_schemas(
     new: DataFrame,
     keys: Sequence[str],
     reserved: Sequence[str] = (),
+    require_keys: bool = True,
 ) -> Alignment:
     """Check two snapshots and fix the columns and types they are compared in.
 
     The old snapshot decides the columns and their order; columns only in the
     new snapshot are ignored; a column missing from the new snapshot, an
-    unknown or repeated key, or a column named like one of ``reserved`` (the
-    change-type column) is an error.
+    unknown or repeated key, or a column named like one of ``reserved`` (names
+    the output adds, such as the change-type column) is an error.
     """
     keys = tuple(keys)
-    if not keys:
+    if not keys and require_keys:
         raise SchemaMismatch("at least one key column is required")
     if len(set(keys)) != len(keys):
         raise SchemaMismatch(f"key columns repeat: {list(keys)}")
@@ -111,7 +112,8 @@ def align_schemas(
     for name in reserved:
         if name in old_fields:
             raise SchemaMismatch(
-                f"the snapshot already has a column named {name!r}; choose another change-type column"
+                f"the snapshot already has a column named {name!r}, which the output needs; "
+                "rename it or choose another output column name"
             )
     for k in keys:
         if k not in old_fields:

@@ -353,9 +353,7 @@ def tag_row_image(
     Columns are cast to the type both snapshots are compared in, so a row image
     fits the changelog's schema.
     """
-    al = align_schemas(like, rows, [like.columns[0]])
-    if op_col in al.columns:
-        raise SchemaMismatch(f"the snapshot already has a column named {op_col!r}")
+    al = align_schemas(like, rows, [], reserved=(op_col,), require_keys=False)
     cols = []
     for c, t in zip(al.columns, al.types):
         col = F.col(quote(c))
