@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.functions.compare import is_blank
 from snapdiff.operators.diff import quote
+from snapdiff.sources.tables import path_exists
 
 
 def mandatory_check(
@@ -33,3 +34,25 @@ def mandatory_check(
     accepted = checked.where(F.col(missing_col) == "").drop(missing_col)
     rejected = checked.where(F.col(missing_col) != "")
     return accepted, rejected
+
+
+def write_mandatory_split(
+    snapshot: DataFrame,
+    required: Sequence[str],
+    accepted_path: str,
+    rejected_path: str,
+    missing_col: str = "missing",
+) -> tuple[DataFrame, DataFrame]:
+    """Write accepted and rejected rows to separate new parquet outputs.
+
+    Both paths must not exist; if either does, nothing is written. Returns
+    the two outputs as written.
+    """
+    spark = snapshot.sparkSession
+    existing = [p for p in (accepted_path, rejected_path) if path_exists(spark, p)]
+    if existing:
+        raise FileExistsError(f"output path(s) already exist: {existing}")
+    accepted, rejected = mandatory_check(snapshot, required, missing_col)
+    accepted.write.mode("errorifexists").parquet(accepted_path)
+    rejected.write.mode("errorifexists").parquet(rejected_path)
+    return spark.read.parquet(accepted_path), spark.read.parquet(rejected_path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.diff import quote
-from snapdiff.operators.quality import mandatory_check
+from snapdiff.operators.quality import write_mandatory_split
 from snapdiff.sources.catalog import (
     active_fields,
     catalog_audit,
@@ -19,7 +19,7 @@ from snapdiff.sources.catalog import (
     object_spec,
     valid_on,
 )
-from snapdiff.sources.tables import read_table
+from snapdiff.sources.tables import fresh_path, read_table
 
 SYSTEM, OBJECT = "CRM", "CUSTOMER"
 RUN_DATE = "2026-04-30"
@@ -59,15 +59,20 @@ def customer_mandatory_rejects(spark: SparkSession, tables_dir: str) -> DataFram
     """New customer rows lacking a required field, with the missing field names.
 
     Rows keep the old snapshot's columns (new values, ``credit_limit`` as
-    DOUBLE). Use ``snapdiff.operators.quality.mandatory_check`` for both the
-    accepted and the rejected rows.
+    DOUBLE). Accepted and rejected rows are written to separate new outputs
+    under the session's checkpoint folder; the rejected rows are returned.
     """
     spec = object_spec(catalog(spark, tables_dir), SYSTEM, OBJECT, RUN_DATE)
     old = read_table(spark, tables_dir, "customer_full")
     new = read_table(spark, tables_dir, "customer_new")
     types = {f.name: f.dataType for f in new.schema.fields}
     image = new.select([F.col(quote(c)).cast(types[c]).alias(c) for c in old.columns])
-    _, rejected = mandatory_check(image, spec.mandatory)
+    _, rejected = write_mandatory_split(
+        image,
+        spec.mandatory,
+        fresh_path(spark, "customer-new-accepted"),
+        fresh_path(spark, "customer-new-rejected"),
+    )
     return rejected
 
 

@@ -255,6 +255,20 @@ def test_mandatory_check_names_missing_fields_in_order(spark):
     assert bag(rejected) == Counter([(None, " \t", "x", "k,n"), (2, None, "", "n,s"), (3, "b", None, "s")])
 
 
+def test_mandatory_split_writes_both_outputs(spark, scratch):
+    from snapdiff.operators.quality import write_mandatory_split
+
+    df = spark.createDataFrame([(1, "a"), (None, "b"), (2, " ")], "k bigint, n string")
+    accepted, rejected = write_mandatory_split(
+        df, ["k", "n"], os.path.join(scratch, "ok"), os.path.join(scratch, "bad")
+    )
+    assert bag(accepted) == Counter([(1, "a")])
+    assert bag(rejected) == Counter([(None, "b", "k"), (2, " ", "n")])
+    with pytest.raises(FileExistsError):
+        write_mandatory_split(df, ["k"], os.path.join(scratch, "other"), os.path.join(scratch, "bad"))
+    assert not os.path.exists(os.path.join(scratch, "other"))
+
+
 def test_catalog_driven_job_quarantines_and_removes_rejected_keys(spark, scratch):
     schema = "c_custkey bigint, c_name string, c_nationkey int, c_acctbal double, c_mktsegment string, extra string"
     old = stage(spark, scratch, "old", [
