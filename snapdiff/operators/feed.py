@@ -74,18 +74,23 @@ def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     return joined.select(*[F.col(quote(c)) for c in feed.columns], reason.alias("_reason"), op.alias("_op"))
 
 
-def invalid_rows(feed: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Every feed row that cannot be applied (repeats included), with its reason."""
-    return (
-        classify(feed, layout)
-        .where(F.col("_reason").isNotNull())
-        .select(layout.key, layout.code, layout.batch, layout.extracted_at, F.col("_reason").alias("reason"))
+def invalid_rows(feed: DataFrame, layout: FeedLayout, classified: DataFrame | None = None) -> DataFrame:
+    """Every feed row that cannot be applied (repeats included), with its reason.
+
+    ``classified`` may pass in ``classify(feed, layout)`` computed already.
+    """
+    checked = classify(feed, layout) if classified is None else classified
+    return checked.where(F.col("_reason").isNotNull()).select(
+        layout.key, layout.code, layout.batch, layout.extracted_at, F.col("_reason").alias("reason")
     )
 
 
-def valid_changes(feed: DataFrame, layout: FeedLayout) -> DataFrame:
-    """Distinct valid rows, with the code replaced by its normalised form."""
-    checked = classify(feed, layout)
+def valid_changes(feed: DataFrame, layout: FeedLayout, classified: DataFrame | None = None) -> DataFrame:
+    """Distinct valid rows, with the code replaced by its normalised form.
+
+    ``classified`` may pass in ``classify(feed, layout)`` computed already.
+    """
+    checked = classify(feed, layout) if classified is None else classified
     cols = [F.col("_op").alias(layout.code) if c == layout.code else F.col(quote(c)) for c in feed.columns]
     return checked.where(F.col("_reason").isNull()).dropDuplicates(feed.columns).select(cols)
 

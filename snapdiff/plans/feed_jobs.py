@@ -9,6 +9,7 @@ applied (see ``snapdiff.operators.feed`` for the rules).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ from snapdiff.operators.feed import (
     PENDING,
     FeedLayout,
     advance_state,
+    classify,
     current_rows,
     invalid_rows,
     latest_change_summary,
@@ -89,11 +91,21 @@ def apply_feed(
     batches = [r[0] for r in changes.select(layout.batch).distinct().collect()]
     if not batches:
         return None
+    # Classified once and kept for the merge: it feeds both the quarantine and
+    # the winners. The rows are one delivery's, not the table's.
+    classified = classify(changes, layout).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _commit_changes(table, changes, classified, batches, layout, epoch, compact_ratio)
+    finally:
+        classified.unpersist()
+
+
+def _commit_changes(table, changes, classified, batches, layout, epoch, compact_ratio) -> int:
     base, state = table.read_base(), table.read_state()
-    winners = latest_changes(valid_changes(changes, layout), layout).drop("changes")
+    winners = latest_changes(valid_changes(changes, layout, classified), layout).drop("changes")
     effective = newer_than_state(winners, state, layout)
     folder = table.new_folder()
-    table.write(invalid_rows(changes, layout), folder, "quarantine")
+    table.write(invalid_rows(changes, layout, classified), folder, "quarantine")
     state_path, state_rows = table.write(advance_state(state, effective, layout), folder, "state")
     written = table.spark.read.parquet(state_path)
     pending_rows = written.where(F.col(PENDING)).count()
