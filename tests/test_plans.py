@@ -4,6 +4,7 @@ import re
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from snapdiff.plans import customers, order_lines
 from snapdiff.sources.bucketed import save_bucketed
@@ -83,6 +84,43 @@ def test_key_audit_does_not_shuffle_rows_of_unique_keys(spark, sf0001, static_pl
     assert "LeftSemi" in plan
 
 
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
+}
+
+
+@pytest.fixture
+def skew_settings(spark):
+    saved = {k: spark.conf.get(k, None) for k in SKEW_SETTINGS}
+    for k, v in SKEW_SETTINGS.items():
+        spark.conf.set(k, v)
+    yield
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_a_hot_key_only_in_the_old_snapshot_is_split_too(spark, skew_settings):
+    from snapdiff import SnapshotPair
+
+    old = spark.range(0, 8000, 1, 4).selectExpr("IF(id < 3000, 0, id) AS k", "CAST(id AS STRING) AS v")
+    new = spark.range(3000, 8000, 1, 4).selectExpr("id AS k", "CAST(id AS STRING) AS v")
+    deletes = SnapshotPair(old, new, ["k"], collapse_copies=False).deletes()
+    total = deletes.agg(F.count(F.lit(1)), F.max(F.length("v")))
+    assert total.collect()[0][0] == 3000
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    assert "isSkewJoin=true" in plan or "skew=true" in plan, plan
+
+
 def test_a_hot_key_is_split_across_tasks(spark):
     from snapdiff import SnapshotPair
 
