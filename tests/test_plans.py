@@ -121,35 +121,15 @@ def test_a_hot_key_only_in_the_old_snapshot_is_split_too(spark, skew_settings):
     assert "isSkewJoin=true" in plan or "skew=true" in plan, plan
 
 
-def test_a_hot_key_is_split_across_tasks(spark):
+def test_a_hot_key_is_split_across_tasks(spark, skew_settings):
     from snapdiff import SnapshotPair
 
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
-    }
-    saved = {k: spark.conf.get(k, None) for k in settings}
-    for k, v in settings.items():
-        spark.conf.set(k, v)
-    try:
-        # One key holds most rows, all distinct, on both sides.
-        old = spark.range(8000).selectExpr("IF(id < 3000, 0, id) AS k", "CAST(id AS STRING) AS v")
-        new = spark.range(8000).selectExpr("IF(id < 3000, 0, id) AS k", "CAST(id % 7 AS STRING) AS v")
-        pair = SnapshotPair(old.repartition(4), new.repartition(4), ["k"], collapse_copies=False)
-        total = pair.updates().groupBy().count()
-        same = sum(1 for o in range(3000) for n in range(o, 3000, 7) if o < 7 and n % 7 == o)
-        assert total.collect()[0][0] == 3000 * 3000 - same + 5000
-        plan = total._jdf.queryExecution().executedPlan().toString()
-        assert "isSkewJoin=true" in plan or "skew=true" in plan, plan
-    finally:
-        for k, v in saved.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    # One key holds most rows, all distinct, on both sides.
+    old = spark.range(0, 8000, 1, 4).selectExpr("IF(id < 3000, 0, id) AS k", "CAST(id AS STRING) AS v")
+    new = spark.range(0, 8000, 1, 4).selectExpr("IF(id < 3000, 0, id) AS k", "CAST(id % 7 AS STRING) AS v")
+    pair = SnapshotPair(old, new, ["k"], collapse_copies=False)
+    total = pair.updates().groupBy().count()
+    same = sum(1 for o in range(7) for n in range(o, 3000, 7))
+    assert total.collect()[0][0] == 3000 * 3000 - same + 5000
+    plan = total._jdf.queryExecution().executedPlan().toString()
+    assert "isSkewJoin=true" in plan or "skew=true" in plan, plan
