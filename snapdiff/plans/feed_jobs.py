@@ -105,7 +105,7 @@ def _commit_changes(table, changes, classified, batches, layout, epoch, compact_
     winners = latest_changes(valid_changes(changes, layout, classified), layout).drop("changes")
     effective = newer_than_state(winners, state, layout)
     folder = table.new_folder()
-    table.write(invalid_rows(changes, layout, classified), folder, "quarantine")
+    table.write(invalid_rows(changes, layout, classified), folder, "quarantine", count=False)
     state_path, state_rows = table.write(advance_state(state, effective, layout), folder, "state")
     written = table.spark.read.parquet(state_path)
     pending_rows = written.where(F.col(PENDING)).count()

@@ -106,14 +106,14 @@ class VersionedTable:
         version = 0 if latest is None else latest["version"] + 1
         return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, folder: str, name: str) -> tuple[str, int]:
-        """Write ``df`` under ``folder``; return its path and row count.
+    def write(self, df: DataFrame, folder: str, name: str, count: bool = True) -> tuple[str, int | None]:
+        """Write ``df`` under ``folder``; return its path and, if asked, its row count.
 
         The count comes from the written parquet files' footers.
         """
         path = f"{folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return path, self.spark.read.parquet(path).count()
+        return path, (self.spark.read.parquet(path).count() if count else None)
 
     def commit(
         self,
