@@ -34,12 +34,19 @@ NULL_KEY, BAD_CODE, CONFLICT = "null_key", "bad_code", "conflict"
 
 @dataclass(frozen=True)
 class FeedLayout:
-    """Names of a feed's key and bookkeeping columns; the others form the row image."""
+    """Names of a feed's key and bookkeeping columns; the others form the row image.
+
+    ``conflicts_among`` says which rows can conflict with each other: ``"all"``
+    rows with a key (the default), or only rows whose code is valid
+    (``"valid_codes"``), so that a row with an unknown code sharing a key,
+    time and batch with a valid row does not void it.
+    """
 
     key: str
     code: str = "cdc"
     batch: str = "batch_id"
     extracted_at: str = "extracted_at"
+    conflicts_among: str = "all"
 
 
 def normalised_code(col: Column) -> Column:
@@ -55,8 +62,14 @@ def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     the few conflicting triples are joined back to the feed.
     """
     triple = [layout.key, layout.extracted_at, layout.batch]
+    op = normalised_code(F.col(layout.code))
+    candidates = feed.where(F.col(layout.key).isNotNull())
+    if layout.conflicts_among == "valid_codes":
+        candidates = candidates.where(op.isin(*VALID_CODES))
+    elif layout.conflicts_among != "all":
+        raise ValueError(f"conflicts_among must be 'all' or 'valid_codes', not {layout.conflicts_among!r}")
     variants = (
-        feed.where(F.col(layout.key).isNotNull())
+        candidates
         .dropDuplicates()
         .groupBy(*triple)
         .agg(F.count(F.lit(1)).alias("_variants"))
@@ -65,7 +78,6 @@ def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
     )
     cond = [F.col(c) == F.col(f"_c_{c}") for c in triple]
     joined = feed.join(variants, cond[0] & cond[1] & cond[2], "left")
-    op = normalised_code(F.col(layout.code))
     reason = (
         F.when(F.col(layout.key).isNull(), F.lit(NULL_KEY))
         .when(op.isNull() | ~op.isin(*VALID_CODES), F.lit(BAD_CODE))

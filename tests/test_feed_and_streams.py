@@ -162,3 +162,13 @@ def test_stream_diff_keeps_the_pairwise_plan_against_a_hot_old_key(spark, scratc
     out = diff_until_caught_up(old, read_snapshot_stream(spark, source, schema), ["id"],
                                os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
     assert bag(out) == Counter({(1, "b", "U"): HOT_KEY_ROWS + 1, (2, "c", "I"): 1})
+
+
+def test_conflict_scope_can_exclude_rows_with_bad_codes(spark):
+    from dataclasses import replace
+
+    # Made-up rows: a valid change and an unknown-code row sharing key, time and batch.
+    feed = spark.createDataFrame([(7, "v", "U", 1, t(1)), (7, "w", "?", 1, t(1))], FEED)
+    assert sorted(r.reason for r in invalid_rows(feed, LAYOUT).collect()) == ["bad_code", "conflict"]
+    narrow = replace(LAYOUT, conflicts_among="valid_codes")
+    assert [r.reason for r in invalid_rows(feed, narrow).collect()] == ["bad_code"]
