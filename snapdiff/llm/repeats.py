@@ -76,11 +76,13 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, edge: int = EDGE) ->
                     names=["row", "first", "windows", "edge", "path"])
 
     found = texts.mapInArrow(find, "row long, first int, windows int, edge long, path long")
-    paths = found.groupBy("edge", "path").agg(F.count("*").alias("copies"))
+    paths = found.groupBy("edge", "path").agg(F.count("*").alias("copies"), F.min("row").alias("sample"))
     edges = paths.groupBy("edge").agg(F.sum("copies").alias("all"), F.count("*").alias("paths")).where("all > 1")
     seen = stored(
         found.join(paths.join(edges, "edge"), ["edge", "path"])
-        .select("row", "first", "windows", (F.col("copies") > 1).alias("repeated"), (F.col("paths") > 1).alias("branches")),
+        .select("row", "first", "windows", (F.col("copies") > 1).alias("repeated"),
+                # one copy of a repeated stretch is enough for others to be compared with
+                ((F.col("paths") > 1) & ((F.col("copies") == 1) | (F.col("row") == F.col("sample")))).alias("branches")),
         "repeated-edges")
     whole = seen.where("repeated").select("row", "first", (F.col("first") + F.col("windows") - 1 + window).alias("last"))
 
