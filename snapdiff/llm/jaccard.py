@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
@@ -28,6 +28,8 @@ SIMILAR_PERCENT = 80
 FREQUENT = 500
 #: Texts with at most SHORT shingles also meet at single frequent shingles.
 SHORT = 20
+#: Bits of the summary that rules out most pairs before their sets are compared.
+BITS = 512
 
 
 def shingle_sets(column: pa.Array | pa.ChunkedArray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -55,48 +57,60 @@ def first_of_each(table: pa.Table) -> pa.Table:
     return table.take(pa.array(np.sort(first)))
 
 
-def meeting_points(hashes: np.ndarray, counts: np.ndarray, n: int, percent: int, frequent: int) -> np.ndarray:
-    """Where a text with ``n`` shingles can meet similar ones.
+def prefix_points(hashes: np.ndarray, counts: np.ndarray, n: int, missing: int, short: bool, frequent: int) -> np.ndarray:
+    """Where a text with ``n`` shingles meets texts that lack at most ``missing`` of them.
 
     ``hashes`` and ``counts`` are its shingles that other texts share, from rare
-    to frequent; all others come before them. A similar text lacks at most
-    ``missing`` of the shingles.
+    to frequent; all others come before them.
 
     Single shingles: of the first ``missing + 1``, one is shared. Frequent ones
     only count in pairs: they are dealt into groups, and the prefix reaches so
     far that, after ``missing`` losses, more are left than there are groups;
     two of them then share a group. The number of groups follows the size of
     the text, so a text also uses the next larger size, which a longer partner
-    may have.
+    may have. ``short`` texts also meet at single frequent shingles.
     """
-    missing = n - -(-percent * n // 100)
     alone = n - len(hashes)
     single = mix(hashes[: max(0, missing + 1 - alone)])
     rare = int(np.searchsorted(counts, frequent, "right"))
     if alone + rare > missing:
         return single
-    found = [single if n <= SHORT else single[:rare]]
-    if n > SHORT * percent // 100:
-        for scale in (n.bit_length(), n.bit_length() + 1):
-            groups = max(1, (1 << scale) >> 4)
-            part = np.sort(hashes[rare : rare + missing + 1 - alone - rare + groups])
-            group = mix(part + np.uint64(scale)) % np.uint64(groups)
-            order = np.argsort(group, kind="stable")
-            part, group = part[order], group[order]
-            for step in range(1, len(part)):
-                same = group[step:] == group[:-step]
-                if not same.any():
-                    break
-                found.append(mix(part[:-step][same] * np.uint64(3) + mix(part[step:][same] + np.uint64(scale))))
+    found = [single if short else single[:rare]]
+    for scale in (n.bit_length(), n.bit_length() + 1):
+        groups = max(1, (1 << scale) >> 4)
+        part = np.sort(hashes[rare : missing + 1 - alone + groups])
+        group = mix(part + np.uint64(scale)) % np.uint64(groups)
+        order = np.argsort(group, kind="stable")
+        part, group = part[order], group[order]
+        for step in range(1, len(part)):
+            same = group[step:] == group[:-step]
+            if not same.any():
+                break
+            found.append(mix(part[:-step][same] * np.uint64(3) + mix(part[step:][same] + np.uint64(scale))))
     return np.unique(np.concatenate(found))
 
 
+def meeting_points(hashes: np.ndarray, counts: np.ndarray, n: int, percent: int, frequent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The points where a text can meet similar ones, and which of them hold for longer partners too.
+
+    A partner that is at least as long shares more of this text's shingles, so
+    a shorter prefix is enough on this side. In every similar pair, the shorter
+    text has such a point.
+    """
+    short = n <= SHORT
+    all_points = prefix_points(hashes, counts, n, n - -(-percent * n // 100), short, frequent)
+    with_longer = prefix_points(hashes, counts, n, n - -(-2 * percent * n // (100 + percent)), short, frequent)
+    return all_points, np.isin(all_points, with_longer)
+
+
 def profiles(texts: DataFrame, parts: int, size: int, percent: int, frequent: int) -> DataFrame:
     """For each distinct text its number of shingles and, if others share enough of them, where to look.
 
     ``texts``: ``node``, ``text``. Returns ``node``, ``n``, ``shared`` (the
-    shingles that other texts hold too) and ``points``; both null for a text
-    that cannot have a partner.
+    shingles that other texts hold too), ``points`` and ``leads`` (for each
+    point, whether it holds for longer partners), ``bits`` (a summary of the
+    set) and ``typical`` (how many texts hold a shingle of it on average); null
+    for a text that cannot have a partner.
     """
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,23 +134,32 @@ def profiles(texts: DataFrame, parts: int, size: int, percent: int, frequent: in
         totals = in_key_order(answers)
         counts = totals[np.searchsorted(keys, hashes)] if len(hashes) else np.zeros(0, np.uint64)
         sizes = np.bincount(owner, minlength=len(table))
-        common = counts > 1
+        starts = np.searchsorted(owner, np.arange(len(table) + 1))
+        # odd or even number of shingles in each of BITS classes
+        parity = lambda i: np.packbits(np.bincount(hashes_all[starts[i] : starts[i + 1]] % np.uint64(BITS), minlength=BITS) & 1).view(np.int64)
+        hashes_all, common = hashes, counts > 1
         owner, hashes, counts = owner[common], hashes[common], counts[common]
         order = np.lexsort((hashes, counts, owner))
         owner, hashes, counts = owner[order], hashes[order], counts[order]
         cuts = np.searchsorted(owner, np.arange(len(table) + 1))
-        shared, points = [], []
+        shared, points, leads, bits, typical = [], [], [], [], []
         for i, n in enumerate(sizes.tolist()):
             part = slice(cuts[i], cuts[i + 1])
             enough = n and 100 * (cuts[i + 1] - cuts[i]) >= percent * n
             shared.append(squeeze(np.sort(hashes[part])) if enough else None)
-            points.append(meeting_points(hashes[part], counts[part], n, percent, frequent).view(np.int64) if enough else None)
+            at, with_longer = meeting_points(hashes[part], counts[part], n, percent, frequent) if enough else (None, None)
+            points.append(at.view(np.int64) if enough else None)
+            leads.append(with_longer)
+            bits.append(parity(i) if enough else None)
+            typical.append(float(counts[part].sum()) / n if enough else None)
         return pa.table({"node": table["node"], "n": pa.array(sizes, pa.int64()), "shared": pa.array(shared, pa.binary()),
-                         "points": pa.array(points, pa.list_(pa.int64()))})
+                         "points": pa.array(points, pa.list_(pa.int64())), "leads": pa.array(leads, pa.list_(pa.bool_())),
+                         "bits": pa.array(bits, pa.list_(pa.int64())), "typical": pa.array(typical, pa.float64())})
 
     answers = total_counts(blocks, parts, count)
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        look_up, "node long, n long, shared binary, points array<long>")
+        look_up, "node long, n long, shared binary, points array<long>, leads array<boolean>, "
+                 "bits array<long>, typical double")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -153,8 +176,7 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         return pd.Series([one(*row) for row in zip(left, n_left, right, n_right)], dtype=bool)
 
     side = lambda x: sets.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"))
-    near = (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b").where(near)
+    return (pairs.join(side("a"), "a").join(side("b"), "b")
             .where(enough("shared_a", "n_a", "shared_b", "n_b")).select("a", "b"))
 
 
@@ -165,9 +187,9 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     Words are lower-cased (A-Z) runs without white space; a text's set has its
     distinct shingles of ``size`` words. Two texts are linked when their sets'
     intersection has at least ``percent`` of their union. No link between
-    groups is missed: first every text is compared with the smallest one at
-    each of its meeting points, then, where texts of different groups still
-    meet, with all of those.
+    groups is missed: every text is first compared with the most typical ones
+    it meets, then, where texts of different groups still meet, with all of
+    those.
 
     ``key`` is a long column. Returns ``key``, ``n_shingles`` and
     ``component_id``, the smallest key of the group. Texts that are null or
@@ -180,22 +202,39 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     sets = stored(profiles(texts.where("text is not null").select("node", "text"), block_count(rows, text), size, percent, frequent),
                   "shingle-sets")
     linked = sets.where("shared is not null")
-    points = linked.select("node", F.explode("points").alias("point"))
-    centres = points.groupBy("point").agg(F.min("node").alias("a"), F.max("node").alias("last")).where("a < last")
-    met = stored(points.join(centres.select("point", "a"), "point"), "meeting-points")
-    stars = met.where("a <> node").select("a", F.col("node").alias("b")).distinct()
-    links = stored(similar(stars, linked, percent), "similar-texts")
+    points = linked.select("node", "n", "typical", F.explode(F.arrays_zip("points", "leads")).alias("at")).select(
+        F.col("at.points").alias("point"), "node", "n", "typical", F.col("at.leads").alias("leads"))
+    order = F.when(F.col("leads"), F.col("typical") + F.pmod("node", F.lit(1 << 20)) / (1 << 40))
+    centres = points.groupBy("point").agg(F.max_by("node", order).alias("centre"), F.max(order).alias("rank"), F.count("*").alias("texts"))
+    met = stored(points.drop("typical").join(centres.where("texts > 1 and centre is not null").drop("texts"), "point"), "meeting-points")
+
+    # first each text with the most typical one it meets: copies differ less from their original than from each other
+    least = met.where("centre <> node").groupBy("node").agg(F.max_by("centre", "rank").alias("centre"))
+    links = stored(similar(least.select(F.col("centre").alias("a"), F.col("node").alias("b")), linked, percent), "similar-texts")
     groups = components(links)
-
-    labelled = met.join(groups, "node", "left").select("point", "a", "node", F.coalesce("component", "node").alias("group"))
-    mixed = labelled.groupBy("point").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("point")
-    rest = labelled.where("a <> node").join(mixed, "point")
-    left = rest.select("point", F.col("node").alias("a"), F.col("group").alias("group_a"))
-    right = rest.select("point", F.col("node").alias("b"), F.col("group").alias("group_b"))
-    others = left.join(right, "point").where("a < b and group_a <> group_b").select("a", "b").distinct()
-    more = stored(similar(others, linked, percent), "similar-texts")
-    if not more.isEmpty():
-        groups = components(links.unionAll(more))
+    summaries = linked.select("node", "bits")
+
+    def possible() -> Column:
+        """Similar sets differ in few shingles, and in at least as many as their summaries do."""
+        apart = sum((F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(1, BITS // 64)),
+                    F.bit_count(F.col("bits_a")[0].bitwiseXOR(F.col("bits_b")[0])))
+        return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
+                & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
+
+    for every in (False, True):
+        labelled = met.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        mixed = labelled.groupBy("point").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("point")
+        rest = labelled.join(mixed, "point").join(summaries, "node")
+        side = lambda x: rest.select("point", *(F.col(name).alias(f"{name}_{x}") for name in ("node", "n", "group", "leads", "centre", "bits")))
+        left = side("a").where("leads_a") if every else side("a").where("node_a = centre_a")
+        apart = left.join(side("b"), "point").where((F.col("group_a") != F.col("group_b")) & possible())
+        if every:
+            apart = apart.where("n_a <= n_b")
+        pairs = apart.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
+        more = stored(similar(pairs, linked, percent), "similar-texts")
+        if not more.isEmpty():
+            links = links.unionAll(more)
+            groups = components(links)
 
     sizes = sets.select("node", "n")
     owned = texts.select("key", "node").join(sizes, "node", "left").join(groups, "node", "left").select(
