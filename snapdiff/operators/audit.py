@@ -84,21 +84,18 @@ def approx_distinct_by(
     by: str,
     of: Sequence[str],
     name: str = "approx_distinct",
-    rsd: float = 0.01,
+    bits: int = 14,
 ) -> DataFrame:
-    """Estimated number of distinct ``of`` tuples per ``by`` value (HyperLogLog++).
+    """Estimated number of distinct ``of`` tuples per ``by`` value (HyperLogLog sketches).
 
-    NULLs count as a value: each column is encoded with an explicit NULL flag,
-    because Spark's row hash skips NULL fields and would make ``(1, NULL)`` and
-    ``(NULL, 1)`` collide. With ``rsd=0.01`` the standard error is 1%, so an
-    estimate beyond 5% of the exact count is a five-sigma event; small counts
-    are exact in the sketch's sparse form.
+    With 14 bits the standard error is below 1%. Each tuple is counted as one
+    text in which every value carries its length, so that NULLs count as values
+    and no two tuples look alike.
     """
-    encoded = F.struct(
-        *[x for c in of for x in (F.col(quote(c)).isNull(), F.col(quote(c)))]
-    )
+    text = lambda c: F.col(quote(c)).cast("string")
+    encoded = F.concat(*[F.coalesce(F.concat(F.length(text(c)), F.lit(":"), text(c)), F.lit("-")) for c in of])
     return rows.groupBy(F.col(quote(by))).agg(
-        F.approx_count_distinct(encoded, rsd).cast("double").alias(name)
+        F.hll_sketch_estimate(F.hll_sketch_agg(encoded, bits)).cast("double").alias(name)
     )
 
 

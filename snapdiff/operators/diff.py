@@ -58,11 +58,6 @@ COPIES = "__snapdiff_copies"
 # a row standing for millions of copies never builds one huge array.
 EXPAND_CHUNK = 4096
 
-# With collapse_copies="auto", copies are collapsed when some key has more
-# rows than this on either side (its pairs would otherwise be compared one
-# by one, m * n of them).
-HOT_KEY_ROWS = 1000
-
 
 def quote(name: str) -> str:
     """Quote a column name so dots, spaces and backticks are taken literally."""
@@ -72,12 +67,10 @@ def quote(name: str) -> str:
 class SnapshotPair:
     """An old and a new snapshot, aligned by column name and ready to compare.
 
-    Construction inspects the schemas and, with ``collapse_copies="auto"``,
-    counts each batch side's rows per key (key columns only) to decide
-    whether exact copies are collapsed before the joins: they are when some
-    key has more than ``HOT_KEY_ROWS`` rows on a side, since its rows would
-    otherwise be compared pair by pair. ``True`` or ``False`` decides without
-    looking. Every method returns a lazy DataFrame. Column names are always
+    Construction inspects the schemas only; no job runs. With
+    ``collapse_copies`` exact copies are reduced to one row with a count before
+    the joins, so a key with many equal rows is compared once per distinct
+    pair. Every method returns a lazy DataFrame. Column names are always
     quoted, so any name (dots, spaces, backticks) is safe.
     """
 
@@ -89,7 +82,7 @@ class SnapshotPair:
         *,
         trim: bool = True,
         tracked: Sequence[str] | None = None,
-        collapse_copies: bool | str = "auto",
+        collapse_copies: bool = False,
     ) -> None:
         if isinstance(keys, str):
             keys = [keys]
@@ -104,28 +97,13 @@ class SnapshotPair:
         self.tracked = tuple(c for c in al.values if c in set(tracked))
         self._o = old.select([self._cast(old, c, i) for i, c in enumerate(al.columns)])
         self._n = new.select([self._cast(new, c, i) for i, c in enumerate(al.columns)])
-        streaming = old.isStreaming or new.isStreaming
-        if collapse_copies == "auto":
-            # A stream's rows are diffed as they arrive; collapsing them would
-            # need a stateful aggregation, so streams keep the pairwise plan.
-            collapse_copies = not streaming and (self._has_hot_key(self._o) or self._has_hot_key(self._n))
-        elif collapse_copies and streaming:
+        if collapse_copies and (old.isStreaming or new.isStreaming):
             raise ValueError("copies cannot be collapsed when a snapshot is a stream")
-        self.collapse_copies = bool(collapse_copies)
+        self.collapse_copies = collapse_copies
         if self.collapse_copies:
             self._o = self._collapse(self._o)
             self._n = self._collapse(self._n)
 
-    def _has_hot_key(self, side: DataFrame) -> bool:
-        """Whether a non-NULL key of a batch side has more than ``HOT_KEY_ROWS`` rows.
-
-        Runs one job over the key columns only (a narrow scan and a key-only
-        shuffle with map-side counting).
-        """
-        kcols = self._keys_of(side)
-        counts = side.where(none_null(kcols)).groupBy(*kcols).agg(F.count(F.lit(1)).alias("_n"))
-        return bool(counts.where(F.col("_n") > HOT_KEY_ROWS).limit(1).take(1))
-
     def _collapse(self, side: DataFrame) -> DataFrame:
         """Exact copies become one row with a count, combined inside each task first."""
         maps = [f.name for f in side.schema.fields if isinstance(f.dataType, T.MapType)]
@@ -150,14 +128,15 @@ class SnapshotPair:
         """Turn each row standing for ``k`` copies back into ``k`` rows.
 
         Expansion happens in chunks of ``EXPAND_CHUNK`` rows: first one row per
-        chunk, then the chunk's rows, so memory per row stays bounded however
-        many copies it stands for.
+        chunk, then, dealt over all tasks, the chunk's rows. Memory per row stays
+        bounded however many copies it stands for.
         """
         if not self.collapse_copies:
             return df
         w = F.col(COPIES)
         chunks = F.sequence(F.lit(0).cast("long"), F.floor((w - 1) / EXPAND_CHUNK).cast("long"))
         df = df.select("*", F.explode(chunks).alias("__snapdiff_chunk"))
+        df = df.repartition(*[F.col(quote(k)) for k in self.alignment.keys], "__snapdiff_chunk")
         size = F.least(F.lit(EXPAND_CHUNK).cast("long"), w - F.col("__snapdiff_chunk") * EXPAND_CHUNK)
         df = df.select("*", F.explode(F.sequence(F.lit(1).cast("long"), size)).alias("__snapdiff_copy"))
         return df.drop(COPIES, "__snapdiff_chunk", "__snapdiff_copy")
@@ -243,7 +222,15 @@ class SnapshotPair:
 
     # branches ----------------------------------------------------------------
     def pairs(self) -> DataFrame:
-        """Matched pairs: the new image aliased ``n`` beside the old image aliased ``o``."""
+        """Matched pairs: the new image aliased ``n`` beside the old image aliased ``o``.
+
+        Every pair is a row of its own, so collapsed copies are refused.
+        """
+        if self.collapse_copies:
+            raise ValueError("pairs() gives one row per pair; build the SnapshotPair without collapse_copies")
+        return self._joined()
+
+    def _joined(self) -> DataFrame:
         n, o = self._keyed("n").alias("n"), self._keyed("o").alias("o")
         keys = self.alignment.keys
         return n.join(o, keys_equal([self.n(k) for k in keys], [self.o(k) for k in keys]), "inner")
@@ -263,12 +250,12 @@ class SnapshotPair:
     def updates(self, op_col: str = "cdc") -> DataFrame:
         """New images of matched pairs that differ, tagged ``U``."""
         self._check_op_col(op_col)
-        changed = self.pairs().where(self.changed())
+        changed = self._joined().where(self.changed())
         return self._expand(changed.select(*self._image("n", op_col, UPDATE), *self._pair_weight()))
 
     def unchanged(self) -> DataFrame:
         """New images of matched pairs that do not differ: the complement of ``updates``."""
-        same = self.pairs().where(~self.changed())
+        same = self._joined().where(~self.changed())
         return self._expand(same.select(*self._image("n", None, None), *self._pair_weight()))
 
     def changelog(self, op_col: str = "cdc") -> DataFrame:
@@ -281,12 +268,12 @@ class SnapshotPair:
         cols = [self.n(k).alias(k) for k in al.keys]
         cols += [self.n(c).alias(new_prefix + c) for c in al.values]
         cols += [self.o(c).alias(old_prefix + c) for c in al.values]
-        return self._expand(self.pairs().select(*cols, *self._pair_weight()))
+        return self._expand(self._joined().select(*cols, *self._pair_weight()))
 
     def row_changed(self, flag: str = "changed") -> DataFrame:
         """One row per matched pair: the key and whether the pair differs."""
         cols = [self.n(k).alias(k) for k in self.alignment.keys]
-        return self._expand(self.pairs().select(*cols, self.changed().alias(flag), *self._pair_weight()))
+        return self._expand(self._joined().select(*cols, self.changed().alias(flag), *self._pair_weight()))
 
     def changed_columns(self, name: str = "changed_columns", sep: str = ",") -> DataFrame:
         """One row per differing pair: the key and the names of the differing columns."""
@@ -294,7 +281,7 @@ class SnapshotPair:
             sep, *[F.when(self.column_differs(c), F.lit(c)) for c in self.tracked]
         )
         cols = [self.n(k).alias(k) for k in self.alignment.keys]
-        changed = self.pairs().where(self.changed())
+        changed = self._joined().where(self.changed())
         return self._expand(changed.select(*cols, names.alias(name), *self._pair_weight()))
 
     def column_change_counts(self) -> DataFrame:
@@ -309,7 +296,7 @@ class SnapshotPair:
             F.coalesce(F.sum(self.column_differs(c).cast("long") * weight), F.lit(0)).cast("long").alias(f"_c{i}")
             for i, c in enumerate(self.tracked)
         ]
-        wide = self.pairs().agg(*sums)
+        wide = self._joined().agg(*sums)
         if not self.tracked:
             return wide.sparkSession.createDataFrame([], "column_name string, changed_pairs bigint")
         pairs = ", ".join(f"'{c.replace(chr(39), chr(39) * 2)}', _c{i}" for i, c in enumerate(self.tracked))
@@ -326,7 +313,7 @@ def diff(
     tracked: Sequence[str] | None = None,
     trim: bool = True,
     op_col: str = "cdc",
-    collapse_copies: bool | str = "auto",
+    collapse_copies: bool = False,
 ) -> DataFrame:
     """The changelog of ``U``, ``D`` and ``I`` rows between two snapshots.
 
@@ -338,8 +325,7 @@ def diff(
     count (combined inside each task before any shuffle), joins those, and
     expands the counts again: a key with huge groups of identical rows then
     costs one comparison per distinct pair instead of ``m * n``, at the price
-    of one more shuffle of each snapshot. ``"auto"`` (the default) does so
-    only when some key has more than ``HOT_KEY_ROWS`` rows on a side.
+    of one more shuffle of each snapshot.
     """
     pair = SnapshotPair(old, new, keys, trim=trim, tracked=tracked, collapse_copies=collapse_copies)
     return pair.changelog(op_col)

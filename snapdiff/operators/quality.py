@@ -26,6 +26,8 @@ def mandatory_check(
     absent = [c for c in required if c not in snapshot.columns]
     if absent:
         raise ValueError(f"required field(s) {absent} are not in the snapshot")
+    if missing_col in snapshot.columns:
+        raise ValueError(f"the snapshot already has a column named {missing_col!r}; choose another missing_col")
     names = F.concat_ws(
         ",",
         *[F.when(is_blank(F.col(quote(c)), snapshot.schema[c].dataType), F.lit(c)) for c in required],

@@ -47,7 +47,7 @@ def store_change_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def changed_keys_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct changed (order_no, line_no) per store, 1% standard error."""
+    """Estimated distinct changed (order_no, line_no) per store, standard error below 1%."""
     return approx_distinct_by(
         order_line_changelog(spark, tables_dir), "store_id", ["order_no", "line_no"], "approx_changed_keys"
     )

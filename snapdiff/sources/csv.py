@@ -5,8 +5,11 @@ string back as NULL and cut timestamps to milliseconds. ``LOSSLESS`` is a set
 of reader and writer options under which every value survives a round trip:
 a NULL marker distinct from ``''``, no trimming, quotes doubled inside quoted
 values, line breaks kept inside quoted values, and microsecond timestamps.
-``multiLine`` makes one file unsplittable, so large snapshots should be
-written and read as many part files.
+Records end with a line feed only, so carriage returns stay values; a value
+that does not fit its column's type stops the job; and a text that equals the
+NULL marker gets one more backslash in the file. ``multiLine`` makes one file
+unsplittable, so large snapshots should be written and read as many part
+files; callers whose values hold no line breaks can turn it off in ``options``.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Reader and writer options under which values survive a round trip.
@@ -24,6 +28,8 @@ LOSSLESS: Mapping[str, str] = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "multiLine": "true",
+    "lineSep": "\n",
+    "mode": "FAILFAST",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "dateFormat": "yyyy-MM-dd",
@@ -38,6 +44,22 @@ def _options(sep: str, header: bool, options: Mapping[str, str] | None) -> dict[
     return opts
 
 
+def _marked(df: DataFrame, options: Mapping[str, str] | None, writing: bool) -> DataFrame:
+    """Tell texts that look like the NULL marker from NULL, by one more backslash in the file."""
+    if (LOSSLESS if options is None else options).get("nullValue") != LOSSLESS["nullValue"]:
+        return df
+    cols = []
+    for field in df.schema.fields:
+        col = F.col("`" + field.name.replace("`", "``") + "`")
+        if isinstance(field.dataType, T.StringType):
+            if writing:
+                col = F.when(col.rlike(r"\A\\+N\z"), F.concat(F.lit("\\"), col)).otherwise(col).alias(field.name)
+            else:
+                col = F.when(col.rlike(r"\A\\\\+N\z"), F.substring(col, 2, 1 << 30)).otherwise(col).alias(field.name)
+        cols.append(col)
+    return df.select(cols)
+
+
 def header_columns(
     spark: SparkSession, path: str, sep: str = ",", options: Mapping[str, str] | None = None
 ) -> list[str]:
@@ -68,9 +90,9 @@ def read_delimited(
     opts = _options(sep, header, options)
     if schema is None:
         opts["inferSchema"] = "true"
-        return spark.read.options(**opts).csv(path)
+        return _marked(spark.read.options(**opts).csv(path), options, writing=False)
     if not header:
-        return spark.read.options(**opts).schema(schema).csv(path)
+        return _marked(spark.read.options(**opts).schema(schema).csv(path), options, writing=False)
     names = header_columns(spark, path, sep, options)
     declared = {f.name: f for f in schema.fields}
     missing = [c for c in declared if c not in names]
@@ -80,7 +102,7 @@ def read_delimited(
         [declared.get(n, T.StructField(n, T.StringType())) for n in names]
     )
     opts["enforceSchema"] = "false"
-    df = spark.read.options(**opts).schema(file_schema).csv(path)
+    df = _marked(spark.read.options(**opts).schema(file_schema).csv(path), options, writing=False)
     rest = [n for n in names if n not in declared]
     return df.select([f"`{c}`" for c in list(declared) + rest])
 
@@ -103,5 +125,6 @@ def write_delimited(
     ``coalesce``); leave it off for large outputs. An empty DataFrame still
     produces a part file with the header.
     """
+    df = _marked(df, options, writing=True)
     out = df.repartition(1) if single_file else df
     out.write.options(**_options(sep, header, options)).mode(mode).csv(path)

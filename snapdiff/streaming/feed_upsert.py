@@ -8,9 +8,10 @@ the table's state remembers each key's last applied change, so a late row
 never overrides a later change, whichever arrived first, and a redelivered
 batch changes nothing.
 
-Exactly-once: Spark's checkpoint records which input files each epoch read;
-the table's log records which epochs were committed. A restart replays at
-most the last epoch, which the log then recognises and skips.
+Restarts: Spark's checkpoint records which input files each epoch read, and a
+restart replays at most the last epoch. Applying the same rows again changes
+nothing, so a replay is harmless, and a new checkpoint on an existing table
+loses no delivery.
 
 Conflicting rows (same key, extraction time and batch, different values) are
 detected within a micro-batch, so each delivered batch should arrive whole,
@@ -63,8 +64,6 @@ def start_feed_upsert(
         table.create(initial)
 
     def merge_micro_batch(rows: DataFrame, epoch_id: int) -> None:
-        if table.has_epoch(epoch_id):
-            return
         rows.persist()
         try:
             apply_feed(table, rows, layout, epoch=epoch_id, compact_ratio=compact_ratio)

@@ -36,13 +36,11 @@ def test_large_copy_groups_expand_exactly(spark):
     assert bag(pair.column_change_counts()) == Counter([("v", copies * 3)])
 
 
-def test_auto_collapses_only_when_a_key_is_hot(spark):
-    from snapdiff.operators.diff import HOT_KEY_ROWS
-
-    few = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
-    assert not SnapshotPair(few, few, ["k"]).collapse_copies
-    hot = spark.range(HOT_KEY_ROWS + 1).selectExpr("CAST(1 AS INT) AS k", "'z' AS v")
-    pair = SnapshotPair(few, hot, ["k"])
-    assert pair.collapse_copies
-    counts = Counter(r.cdc for r in pair.changelog().collect())
-    assert counts == Counter({"U": 2 * (HOT_KEY_ROWS + 1), "D": 1})
+def test_every_pair_of_a_hot_key_is_a_row(spark):
+    old = spark.range(1500).selectExpr("1 AS k", "'a' AS v", "map('x', id) AS m")
+    new = spark.createDataFrame([(1, "b", {"x": 1})], "k int, v string, m map<string,bigint>")
+    pair = SnapshotPair(old, new, ["k"])
+    assert pair.pairs().count() == 1500
+    assert Counter(r.cdc for r in pair.changelog().collect()) == Counter({"U": 1500})
+    with pytest.raises(ValueError, match="one row per pair"):
+        SnapshotPair(old.drop("m"), new.drop("m"), ["k"], collapse_copies=True).pairs()

@@ -20,19 +20,19 @@ def frame(spark, data, schema=KV):
 
 
 def test_sample_customer_pair(spark):
-    # Made-up customers: three old rows and four new ones.
+    # Made-up customers: one unchanged, one gone, one changed, two new.
     old = frame(
         spark,
-        [(10001, "Stefano", "Home"), (10002, "Luca", "Luca place"), (10104, "To be Deleted", "Old Home")],
+        [(71, "Ida Holm", "3 Quay St"), (72, "Omar Reyes", "9 Mill Rd"), (75, "Noor Aziz", "1 Hill Ln")],
         "CustomerID int, Name string, Address string",
     )
     new = frame(
         spark,
         [
-            (10001, "Stefano", "Home"),
-            (10010, "Michele", "Home"),
-            (10004, "Other Person", "Other Home"),
-            (10104, "Dr. Who", "New Home"),
+            (71, "Ida Holm", "3 Quay St"),
+            (78, "Lena Voss", "3 Quay St"),
+            (79, "Tom Baker", "5 Elm Way"),
+            (75, "Noor Aziz-Lind", "22 Bay Ct"),
         ],
         "CustomerID int, Name string, Address string",
     )
@@ -40,10 +40,10 @@ def test_sample_customer_pair(spark):
     assert out.columns == ["CustomerID", "Name", "Address", "cdc"]
     assert rows(out) == Counter(
         [
-            (10002, "Luca", "Luca place", "D"),
-            (10004, "Other Person", "Other Home", "I"),
-            (10010, "Michele", "Home", "I"),
-            (10104, "Dr. Who", "New Home", "U"),
+            (72, "Omar Reyes", "9 Mill Rd", "D"),
+            (79, "Tom Baker", "5 Elm Way", "I"),
+            (78, "Lena Voss", "3 Quay St", "I"),
+            (75, "Noor Aziz-Lind", "22 Bay Ct", "U"),
         ]
     )
 

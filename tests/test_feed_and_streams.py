@@ -113,8 +113,11 @@ def test_stream_upsert_matches_the_batch_merge_and_resumes(spark, scratch):
     feed.where("batch_id = 3").coalesce(1).write.parquet(os.path.join(source, "d3"))
     stream = read_feed_stream(spark, source + "/*", feed.schema)
     assert bag(upsert_until_caught_up(stream, root, checkpoint, None, LAYOUT)) == EXPECTED
-    epochs = [r.epoch for r in VersionedTable(spark, root).records() if r.epoch is not None]
-    assert len(epochs) == len(set(epochs)) == 3
+    # A new checkpoint on the same table numbers its epochs from 0 again and loses nothing.
+    late = spark.createDataFrame([(8, "h", "I", 4, t(9))], FEED)
+    late.coalesce(1).write.parquet(os.path.join(scratch, "more", "d4"))
+    more = read_feed_stream(spark, os.path.join(scratch, "more") + "/*", feed.schema)
+    assert bag(upsert_until_caught_up(more, root, checkpoint + "-new", None, LAYOUT)) == EXPECTED + Counter([(8, "h")])
 
 
 def test_snapshot_stream_emits_inserts_and_updates_once(spark, scratch):
@@ -152,16 +155,14 @@ def test_late_row_after_folding_does_not_revive_a_delete(spark, scratch):
     assert 2 not in {r.id for r in out.collect()}
 
 
-def test_stream_diff_keeps_the_pairwise_plan_against_a_hot_old_key(spark, scratch):
-    from snapdiff.operators.diff import HOT_KEY_ROWS
-
-    old = spark.range(HOT_KEY_ROWS + 1).selectExpr("CAST(1 AS BIGINT) AS id", "'a' AS v")
+def test_stream_diff_gives_every_pair_of_a_hot_old_key(spark, scratch):
+    old = spark.range(1500).selectExpr("CAST(1 AS BIGINT) AS id", "'a' AS v")
     source = os.path.join(scratch, "new")
     spark.createDataFrame([(1, "b"), (2, "c")], TABLE).write.parquet(source)
     schema = spark.createDataFrame([], TABLE).schema
     out = diff_until_caught_up(old, read_snapshot_stream(spark, source, schema), ["id"],
                                os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
-    assert bag(out) == Counter({(1, "b", "U"): HOT_KEY_ROWS + 1, (2, "c", "I"): 1})
+    assert bag(out) == Counter({(1, "b", "U"): 1500, (2, "c", "I"): 1})
 
 
 def test_conflict_scope_can_exclude_rows_with_bad_codes(spark):

@@ -101,17 +101,17 @@ def stage(spark, scratch, name, data, schema=SAMPLE, **kw):
 
 
 def test_file_to_file_job(spark, scratch):
-    # Made-up customers: three old rows and four new ones.
-    old = stage(spark, scratch, "full", [(10001, "Stefano", "Home"), (10002, "Luca", "Luca place"),
-                                         (10104, "To be Deleted", "Old Home")])
-    new = stage(spark, scratch, "new", [(10001, "Stefano", "Home"), (10010, "Michele", "Home"),
-                                        (10004, "Other Person", "Other Home"), (10104, "Dr. Who", "New Home")])
+    # Made-up customers: one unchanged, one gone, one changed, two new.
+    old = stage(spark, scratch, "full", [(71, "Ida Holm", "3 Quay St"), (72, "Omar Reyes", "9 Mill Rd"),
+                                         (75, "Noor Aziz", "1 Hill Ln")])
+    new = stage(spark, scratch, "new", [(71, "Ida Holm", "3 Quay St"), (78, "Lena Voss", "3 Quay St"),
+                                        (79, "Tom Baker", "5 Elm Way"), (75, "Noor Aziz-Lind", "22 Bay Ct")])
     schema = T.StructType.fromDDL(SAMPLE)
     spec = JobSpec(old, new, os.path.join(scratch, "cdc"), ("CustomerID",), schema, schema, single_file=True)
     out = run_cdc_job(spark, spec)
     assert out.columns == ["CustomerID", "Name", "Address", "cdc"]
-    assert bag(out) == Counter([(10002, "Luca", "Luca place", "D"), (10004, "Other Person", "Other Home", "I"),
-                                (10010, "Michele", "Home", "I"), (10104, "Dr. Who", "New Home", "U")])
+    assert bag(out) == Counter([(72, "Omar Reyes", "9 Mill Rd", "D"), (79, "Tom Baker", "5 Elm Way", "I"),
+                                (78, "Lena Voss", "3 Quay St", "I"), (75, "Noor Aziz-Lind", "22 Bay Ct", "U")])
     with pytest.raises(FileExistsError):
         run_cdc_job(spark, spec)
 
@@ -290,3 +290,20 @@ def test_catalog_driven_job_quarantines_and_removes_rejected_keys(spark, scratch
     assert sorted((r.c_custkey, r.cdc) for r in out.collect()) == [(2, "U"), (4, "D"), (5, "I")]
     quarantined = read_delimited(spark, job.quarantine_path, None)
     assert [(r.c_custkey, r.missing, r.side) for r in quarantined.collect()] == [(3, "c_name", "new")]
+
+
+@pytest.mark.parametrize("header", [True, False])
+def test_line_breaks_and_null_markers_survive_a_round_trip(spark, scratch, header):
+    # Made-up values that a careless reader would change.
+    data = [(1, "a\rb"), (2, "c\r\nd"), (3, "\\N"), (4, "\\\\N"), (5, None), (6, ""), (7, "x\\N"), (8, "e\nf")]
+    path = os.path.join(scratch, "text")
+    frame = spark.createDataFrame(data, "k int, v string")
+    write_delimited(frame.coalesce(1), path, header=header)
+    assert bag(read_delimited(spark, path, frame.schema, header=header)) == Counter(data)
+
+
+def test_a_value_of_the_wrong_type_stops_the_job(spark, scratch):
+    path = os.path.join(scratch, "bad")
+    write_delimited(spark.createDataFrame([("1.5",), ("oops",)], "v string"), path)
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read_delimited(spark, path, T.StructType.fromDDL("v double")).collect()

@@ -3,6 +3,7 @@
 import pytest
 
 from snapdiff.plans import catalog_reports as cr
+from snapdiff.plans import feed_history as fh
 from snapdiff.plans import feed_jobs as fj
 from snapdiff.plans import order_lines as ol
 from tests.bags import assert_same_bag, duckdb_rows, spark_rows
@@ -31,6 +32,8 @@ CASES = [
     (fj.feed_latest_change, fj.FEED_LATEST_CHANGE_SQL, FEED_TABLES),
     (fj.feed_replay_counts, fj.FEED_REPLAY_COUNTS_SQL, FEED_TABLES),
     (fj.changelog_merge_job, fj.CHANGELOG_MERGE_JOB_SQL, FEED_TABLES),
+    (fh.customer_change_history, fh.CUSTOMER_CHANGE_HISTORY_SQL, FEED_TABLES),
+    (fh.changelog_compact, fh.CHANGELOG_COMPACT_SQL, FEED_TABLES),
 ]
 
 
@@ -42,3 +45,12 @@ def test_matches_sql_statement(spark, data_root, folder, query, sql, tables):
     names, expected = duckdb_rows(sql, tables_dir, tables)
     assert df.columns == names
     assert_same_bag(spark_rows(df), expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
+def test_estimated_changed_keys_are_within_five_percent(spark, data_root, folder):
+    changes = ol.order_line_changelog(spark, f"{data_root}/{folder}")
+    exact = {r[0]: r[1] for r in changes.select("store_id", "order_no", "line_no").distinct().groupBy("store_id").count().collect()}
+    found = {r[0]: r[1] for r in ol.changed_keys_approx(spark, f"{data_root}/{folder}").collect()}
+    assert exact.keys() == found.keys()
+    assert all(abs(found[store] - n) <= 0.05 * n for store, n in exact.items())
