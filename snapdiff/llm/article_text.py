@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from snapdiff.llm.staging import in_small_batches
 from snapdiff.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
@@ -168,7 +169,7 @@ def main_text(pages: DataFrame, url: str, html: str) -> DataFrame:
     """
     others = [name for name in pages.columns if name not in ("text", html)]
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
-    known = pages.select(host.alias("host"), F.struct(*others).alias("kept"), F.coalesce(F.col(html), F.lit("")).alias("html"))
+    known = in_small_batches(pages).select(host.alias("host"), F.struct(*others).alias("kept"), F.coalesce(F.col(html), F.lit("")).alias("html"))
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

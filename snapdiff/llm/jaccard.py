@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from snapdiff.llm.components import components
 from snapdiff.llm.shared_counts import block_count, in_key_order, squeeze, total_counts, unsqueeze
-from snapdiff.llm.staging import stored
+from snapdiff.llm.staging import in_small_batches, stored
 from snapdiff.llm.words import mix, range_hashes, read_words
 from snapdiff.sources.tables import read_table
 
@@ -197,7 +197,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     too, are linked; a null key is never the smallest unless all are null;
     repeated rows come back each; an empty table gives no rows.
     """
-    texts = rows.select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"),
+    texts = in_small_batches(rows).select(F.col(key).cast("long").alias("key"), F.col(text).cast("string").alias("text"),
                         F.xxhash64(text).alias("node"))
     sets = stored(profiles(texts.where("text is not null").select("node", "text"), block_count(rows, text), size, percent, frequent),
                   "shingle-sets")

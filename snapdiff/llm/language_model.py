@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.llm.shared_counts import block_count, in_key_order, total_counts
-from snapdiff.llm.staging import row_hash, stored
+from snapdiff.llm.staging import in_small_batches, row_hash, stored
 from snapdiff.llm.words import mix, read_words
 from snapdiff.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def score_texts(rows: DataFrame, text: str, train: Column, prior: float = PRIOR)
     made = ("n_tokens", "n_known", "train_tokens", "base_score", "score")
     others = [name for name in rows.columns if name not in (*made, text)]
     parts = block_count(rows, text)
-    blocks = rows.select(
+    blocks = in_small_batches(rows).select(
         F.pmod(row_hash(rows), F.lit(parts)).cast("int").alias("block"), F.coalesce(train, F.lit(False)).alias("train"),
         F.struct(*others).alias("kept"), F.col(text).cast("string").alias("text"))
     answers = stored(total_counts(blocks.select("block", "train", "text"), parts, training_counts), "ngram-counts")

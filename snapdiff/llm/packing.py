@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from snapdiff.llm.staging import stored
+from snapdiff.llm.staging import in_small_batches, stored
 from snapdiff.llm.tokens import VOCABULARY, tokenizer_dir, with_token_ids
 from snapdiff.sources.tables import read_table
 
@@ -126,7 +126,7 @@ def pack(rows: DataFrame, text: str, source: str, vocabulary_file: str, targets:
     """
     made = ("sequence_id", "offset", "start", "length", "doc_tokens", "ids")
     others = [name for name in rows.columns if name not in (*made, text)]
-    plain = rows.select(
+    plain = in_small_batches(rows).select(
         F.monotonically_increasing_id().alias("row"), F.col(source).cast("string").alias("queue"),
         F.struct(*others).alias("kept"), F.col(text).alias("text"))
     tokens = stored(with_token_ids(plain, "text", vocabulary_file, end_id), "tokens")

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm.staging import stored
+from snapdiff.llm.staging import in_small_batches, stored
 from snapdiff.llm.words import read_words
 from snapdiff.sources.tables import read_table
 
@@ -106,7 +106,7 @@ def quality_scores(rows: DataFrame, key: str, text: str, labels: DataFrame, seed
     same one; null labels teach nothing; without any label every score is 0.5;
     an input column ``score`` is replaced.
     """
-    rows = rows.drop("score")
+    rows = in_small_batches(rows).drop("score")
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

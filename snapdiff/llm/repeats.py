@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm.staging import row_hash, stored
+from snapdiff.llm.staging import in_small_batches, row_hash, stored
 from snapdiff.llm.words import _CHECK_BASE, Words, mix, range_hashes, read_words
 from snapdiff.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def without_repeats(rows: DataFrame, text: str, window: int = WINDOW) -> DataFra
     named ``n_words`` or ``n_removed`` are replaced.
     """
     others = [name for name in rows.columns if name not in (text, "n_words", "n_removed")]
-    keyed = rows.select(F.struct(*others).alias("kept"), F.col(text).cast("string").alias("text"),
+    keyed = in_small_batches(rows).select(F.struct(*others).alias("kept"), F.col(text).cast("string").alias("text"),
                         row_hash(rows).alias("row"))
     spans = repeated_spans(keyed.select("row", "text"), window).groupBy("row").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))

@@ -8,6 +8,23 @@ from pyspark.sql import functions as F
 from snapdiff.sources.tables import fresh_path
 
 
+#: Bytes of a table that pass between Spark and Python at a time.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Let the session hand long texts to Python in batches of a few megabytes.
+
+    Spark's default of 64 MB is held several times over in each worker. The
+    setting, ``spark.sql.execution.arrow.maxBytesPerBatch``, is only lowered and
+    stays lowered for the session, because plans read it when they run.
+    """
+    name, conf = "spark.sql.execution.arrow.maxBytesPerBatch", rows.sparkSession.conf
+    if not 0 < int(conf.get(name, "0").rstrip("b")) <= BATCH_BYTES:
+        conf.set(name, str(BATCH_BYTES))
+    return rows
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a table under ``spark.checkpoint.dir`` and read it back.
 

@@ -10,6 +10,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from snapdiff.llm.staging import in_small_batches
+
 VOCABULARY = "byte_bpe_50k.tiktoken"
 #: How the vocabulary's texts are split before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,4 +60,4 @@ def with_token_ids(rows: DataFrame, text: str, vocabulary_file: str, end_id: int
 
     kept = rows.select(*others)
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in kept.schema)
-    return rows.mapInArrow(encode, f"{schema}, ids binary, n_tokens long")
+    return in_small_batches(rows).mapInArrow(encode, f"{schema}, ids binary, n_tokens long")

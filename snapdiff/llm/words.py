@@ -1,7 +1,7 @@
 """Words of whole texts as arrays of 64-bit hashes.
 
 A word is a run of bytes other than space and ``\\t \\n \\v \\f \\r``. Texts are
-read straight from Arrow's buffers and handled in slices of about a megabyte,
+read straight from Arrow's buffers and handled in slices of a quarter megabyte,
 so memory depends on the longest single text, not on the batch.
 """
 
@@ -16,7 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 1 << 20
+from snapdiff.llm.staging import in_small_batches
+
+SLICE_BYTES = 1 << 18
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -124,4 +126,4 @@ def with_word_count(rows: DataFrame, text: str, name: str) -> DataFrame:
         parts = [part.counts for part in read_words(pa.array(values, pa.string(), from_pandas=True))]
         return pd.Series(np.concatenate(parts) if parts else np.zeros(0, np.int64))
 
-    return rows.withColumn(name, count(F.col(text).cast("string")))
+    return in_small_batches(rows).withColumn(name, count(F.col(text).cast("string")))
