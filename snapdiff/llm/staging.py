@@ -20,7 +20,7 @@ def in_small_batches(rows: DataFrame) -> DataFrame:
     stays lowered for the session, because plans read it when they run.
     """
     name, conf = "spark.sql.execution.arrow.maxBytesPerBatch", rows.sparkSession.conf
-    if not 0 < int(conf.get(name, "0").rstrip("b")) <= BATCH_BYTES:
+    if int(conf.get(name).rstrip("b")) > BATCH_BYTES:
         conf.set(name, str(BATCH_BYTES))
     return rows
 
