@@ -62,7 +62,8 @@ def stretches(words: Words, window: int, edge: int) -> tuple[np.ndarray, ...]:
 def repeated_spans(texts: DataFrame, window: int = WINDOW, edge: int = EDGE) -> DataFrame:
     """Word ranges of windows that also start elsewhere, for columns ``row`` and ``text``.
 
-    Returns ``row``, ``first`` and ``last`` (exclusive), in words.
+    Other columns pass by unused, so that a caller who joins the same table by
+    ``row`` again lets Spark reuse its shuffle. Returns ``row``, ``first`` and ``last`` (exclusive), in words.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +76,7 @@ def repeated_spans(texts: DataFrame, window: int = WINDOW, edge: int = EDGE) ->
                      pa.array(windows.astype(np.int32)), pa.array(edges.view(np.int64)), pa.array(text.view(np.int64))],
                     names=["row", "first", "windows", "edge", "path"])
 
-    found = texts.mapInArrow(find, "row long, first int, windows int, edge long, path long")
+    found = texts.select("row", "text").mapInArrow(find, "row long, first int, windows int, edge long, path long")
     paths = found.groupBy("edge", "path").agg(F.count("*").alias("copies"), F.min("row").alias("sample"))
     edges = paths.groupBy("edge").agg(F.sum("copies").alias("all"), F.count("*").alias("paths")).where("all > 1")
     seen = stored(
@@ -130,7 +131,7 @@ def without_repeats(rows: DataFrame, text: str, window: int = WINDOW) -> DataFra
     others = [name for name in rows.columns if name not in (text, "n_words", "n_removed")]
     keyed = in_small_batches(rows).select(F.struct(*others).alias("kept"), F.col(text).cast("string").alias("text"),
                         row_hash(rows).alias("row"))
-    spans = repeated_spans(keyed.select("row", "text"), window).groupBy("row").agg(
+    spans = repeated_spans(keyed, window).groupBy("row").agg(
         F.collect_set(F.struct("first", "last")).alias("spans"))
     kept_type = keyed.schema["kept"].dataType.simpleString()
 
