@@ -36,8 +36,8 @@ def common_type(name: str, old: T.DataType, new: T.DataType, is_key: bool) -> T.
     """Type both sides of a column are compared and returned in.
 
     Equal types stay. Integral types widen to the larger one; an integral or a
-    decimal against a decimal widens to a decimal holding both (capped at 38
-    digits). A floating type against any numeric widens to DOUBLE, except for a
+    decimal against a decimal widens to a decimal holding both, and is an error
+    where that takes more than 38 digits. A floating type against any numeric widens to DOUBLE, except for a
     key column, where it would lose precision and change which rows match.
     """
     if old == new:
@@ -57,7 +57,12 @@ def common_type(name: str, old: T.DataType, new: T.DataType, is_key: bool) -> T.
         a, b = _decimal_digits(old), _decimal_digits(new)
         if a and b:
             scale = max(a[1], b[1])
-            precision = min(38, max(a[0], b[0]) + scale)
+            precision = max(a[0], b[0]) + scale
+            if precision > 38:
+                raise SchemaMismatch(
+                    f"column {name!r} is {old.simpleString()} in the old snapshot and {new.simpleString()} "
+                    "in the new one; no decimal of 38 digits holds both"
+                )
             return T.DecimalType(precision, scale)
     if isinstance(old, (T.TimestampType, T.TimestampNTZType)) and isinstance(
         new, (T.TimestampType, T.TimestampNTZType)

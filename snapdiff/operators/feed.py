@@ -154,10 +154,6 @@ def newer_than_state(
 
 PENDING = "_pending"
 
-# Pending keys are broadcast to the read-time anti join up to this many keys
-# (counted first from the state's files); beyond it the base is shuffled.
-BROADCAST_KEYS_LIMIT = 2_000_000
-
 
 def advance_state(
     state: DataFrame | None, effective: DataFrame, layout: FeedLayout
@@ -184,16 +180,14 @@ def current_rows(base: DataFrame, state: DataFrame | None, layout: FeedLayout) -
     Every base row of a key with a pending winner is replaced by the winner's
     image when it is an ``I`` or ``U``, and dropped for a ``D``; other rows,
     repeated and NULL-key rows included, stay. Applying a winner twice changes
-    nothing, so folding the state into a new base is always safe. Pending
-    keys are counted first; up to ``BROADCAST_KEYS_LIMIT`` of them are
-    broadcast, so the base is filtered as it is read, without a shuffle.
+    nothing, so folding the state into a new base is always safe. Spark
+    broadcasts the pending keys when their measured size allows it; the base is
+    then filtered as it is read, without a shuffle.
     """
     if state is None:
         return base
     pending = state.where(F.col(PENDING))
     keys = pending.select(F.col(layout.key).alias("_k"))
-    if keys.count() <= BROADCAST_KEYS_LIMIT:
-        keys = F.broadcast(keys)
     kept = base.join(keys, F.col(layout.key) == F.col("_k"), "left_anti")
     added = pending.where(F.col(layout.code).isin(INSERT, UPDATE)).select(
         [F.col(quote(c)).cast(base.schema[c].dataType).alias(c) for c in base.columns]

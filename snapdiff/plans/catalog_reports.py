@@ -14,6 +14,7 @@ from snapdiff.operators.quality import write_mandatory_split
 from snapdiff.sources.catalog import (
     active_fields,
     catalog_audit,
+    conform_leniently,
     conform_to_spec,
     field_order,
     object_spec,
@@ -23,6 +24,8 @@ from snapdiff.sources.tables import fresh_path, read_table
 
 SYSTEM, OBJECT = "CRM", "CUSTOMER"
 RUN_DATE = "2026-04-30"
+# A day on which the catalog still declared credit_limit as a whole number.
+EARLIER_DATE = "2025-06-30"
 
 
 def catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,6 +58,12 @@ def customer_typed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return conform_to_spec(read_table(spark, tables_dir, "customer_full"), spec)
 
 
+def customer_lenient_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The new customers in an earlier definition's types; values that no longer fit are blanked and named."""
+    spec = object_spec(catalog(spark, tables_dir), SYSTEM, OBJECT, EARLIER_DATE)
+    return conform_leniently(read_table(spark, tables_dir, "customer_new"), spec)
+
+
 def customer_mandatory_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New customer rows lacking a required field, with the missing field names.
 
@@ -125,6 +134,16 @@ SELECT customer_id, name, address, city, postcode, country_code, email, phone, s
        is_active, notes
 FROM customer_full"""
 
+CUSTOMER_LENIENT_SNAPSHOT_SQL = """
+WITH n AS (
+  SELECT *, credit_limit IS NULL OR (isfinite(credit_limit) AND credit_limit = trunc(credit_limit)
+            AND credit_limit >= -9223372036854775808.0 AND credit_limit < 9223372036854775808.0) AS fits
+  FROM customer_new)
+SELECT customer_id, name, address, city, postcode, country_code, email, phone, segment,
+       CASE WHEN fits THEN TRY_CAST(credit_limit AS BIGINT) END AS credit_limit, balance, birth_date,
+       signup_ts, is_active, CASE WHEN NOT fits THEN 'credit_limit' END AS unconverted
+FROM n"""
+
 CUSTOMER_MANDATORY_REJECTS_SQL = r"""
 WITH checked AS (
   SELECT customer_id, name, address, city, postcode, country_code, email, phone, segment,

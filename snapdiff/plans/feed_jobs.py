@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapdiff.operators.feed import (
-    PENDING,
     FeedLayout,
     advance_state,
     classify,
@@ -33,10 +32,6 @@ from snapdiff.sources.versioned import VersionedTable
 
 LAYOUT = FeedLayout(key="customer_id", code="cdc", batch="batch_id", extracted_at="extracted_at")
 
-# A version folds its pending changes into a new base once they exceed this
-# share of the base's rows; below it, a version only writes the small state.
-COMPACT_RATIO = 0.1
-
 
 def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_change_feed")
@@ -70,74 +65,67 @@ def read_current(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFram
     return current_rows(table.read_base(), table.read_state(), layout)
 
 
-def apply_feed(
-    table: VersionedTable,
-    changes: DataFrame,
-    layout: FeedLayout = LAYOUT,
-    epoch: int | None = None,
-    compact_ratio: float = COMPACT_RATIO,
-) -> int | None:
+def pending_changes(table: VersionedTable, changes: DataFrame, layout: FeedLayout = LAYOUT) -> DataFrame:
+    """The feed rows whose batch no version of the table has applied."""
+    applied = table.applied_batches()
+    return changes.join(applied, changes[layout.batch].cast("string") == applied["applied_batch"], "left_anti")
+
+
+def apply_feed(table: VersionedTable, changes: DataFrame, layout: FeedLayout = LAYOUT, fold: bool = False) -> int | None:
     """Apply feed rows to the table as one new version.
 
     The valid winning change per key that beats the key's last applied change
-    goes into the version's state. A version normally writes only that state
-    (cost proportional to the keys changed, not to the table); when the
-    pending changes outgrow ``compact_ratio`` of the base, the version also
-    writes a new base with them folded in. Invalid rows are written beside the
-    version as its ``quarantine``; the version records the feed batches (and
-    stream epoch) it applied. Returns the new version number, or ``None`` when
-    ``changes`` holds no batch.
+    goes into the version's state, whose size follows the keys changed, not the
+    table. With ``fold`` the version also gets a new base with all pending
+    changes in it, which makes later reads cheaper. Invalid rows are written
+    beside the version as its ``quarantine``; the version records the feed
+    batches it applied. Returns the new version number, or ``None`` when
+    ``changes`` holds no row.
     """
-    batches = [r[0] for r in changes.select(layout.batch).distinct().collect()]
+    batches = [r[0] for r in changes.select(F.col(layout.batch).cast("string")).distinct().collect()]
     if not batches:
         return None
     # Classified once and kept for the merge: it feeds both the quarantine and
     # the winners. The rows are one delivery's, not the table's.
     classified = classify(changes, layout).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _commit_changes(table, changes, classified, batches, layout, epoch, compact_ratio)
+        state = table.read_state()
+        winners = latest_changes(valid_changes(changes, layout, classified), layout).drop("changes")
+        state = advance_state(state, newer_than_state(winners, state, layout), layout)
+        folder = table.new_folder()
+        table.write(invalid_rows(changes, layout, classified), folder, "quarantine")
+        state_path, data_path = table.write(state, folder, "state"), None
     finally:
         classified.unpersist()
-
-
-def _commit_changes(table, changes, classified, batches, layout, epoch, compact_ratio) -> int:
-    base, state = table.read_base(), table.read_state()
-    winners = latest_changes(valid_changes(changes, layout, classified), layout).drop("changes")
-    effective = newer_than_state(winners, state, layout)
-    folder = table.new_folder()
-    table.write(invalid_rows(changes, layout, classified), folder, "quarantine", count=False)
-    state_path, state_rows = table.write(advance_state(state, effective, layout), folder, "state")
-    written = table.spark.read.parquet(state_path)
-    pending_rows = written.where(F.col(PENDING)).count()
-    batch_ids = [int(b) for b in batches if b is not None]
-    if pending_rows <= compact_ratio * max(table.latest()["base_rows"] or 0, 1):
-        return table.commit(None, state_path=state_path, state_rows=state_rows, batches=batch_ids, epoch=epoch)
-    data_path, base_rows = table.write(current_rows(base, written, layout), folder, "data")
-    settled_path, settled_rows = table.write(settle_state(written, layout), folder, "settled")
-    return table.commit(data_path, base_rows, settled_path, settled_rows, batch_ids, epoch)
+    if fold:
+        written = table.spark.read.parquet(state_path)
+        data_path = table.write(current_rows(table.read_base(), written, layout), folder, "data")
+        state_path = table.write(settle_state(written, layout), folder, "settled")
+    return table.commit(data_path, state_path, [b for b in batches if b is not None])
 
 
 def run_merge_job(
     spark: SparkSession,
     table_root: str,
-    initial: DataFrame,
+    initial: DataFrame | None,
     changes: DataFrame,
     layout: FeedLayout = LAYOUT,
-    compact_ratio: float = COMPACT_RATIO,
+    fold: bool = False,
 ) -> DataFrame:
     """Bring the versioned table at ``table_root`` up to date with ``changes``.
 
     The first run stores ``initial`` as version 0. Feed batches already
     recorded in the log are skipped, so a rerun, or a restart after a stop,
     applies each batch once and ends with the same table. All pending batches
-    go into one new version, replacing the previous one atomically. Returns
-    the current table.
+    go into one new version, replacing the previous one atomically; ``fold``
+    also stores a new base (see ``apply_feed``). Returns the current table.
     """
     table = VersionedTable(spark, table_root)
     if table.latest() is None:
+        if initial is None:
+            raise ValueError(f"no table under {table_root} and no initial rows given")
         table.create(initial)
-    pending = changes.join(table.applied_batches(), layout.batch, "left_anti")
-    apply_feed(table, pending, layout, compact_ratio=compact_ratio)
+    apply_feed(table, pending_changes(table, changes, layout), layout, fold)
     return read_current(table, layout)
 
 

@@ -8,7 +8,9 @@ that lack a required field.
 
 Both refuse to run, before writing anything, when an output path exists, so a
 stopped run is retried into a fresh path rather than over partial output; the
-diff is deterministic, so the retry writes the same rows. Each returns the
+diff is deterministic, so the retry writes the same rows. Each input is parsed
+once into parquet under the shared checkpoint folder and diffed from there.
+Each job returns the
 changelog as written, read back from the files.
 """
 
@@ -27,7 +29,7 @@ from snapdiff.operators.diff import SnapshotPair, quote
 from snapdiff.operators.quality import mandatory_check
 from snapdiff.sources.catalog import ObjectSpec, conform_to_spec, object_spec
 from snapdiff.sources.csv import LOSSLESS, read_delimited, write_delimited
-from snapdiff.sources.tables import path_exists
+from snapdiff.sources.tables import parsed_once, path_exists
 
 
 @dataclass(frozen=True)
@@ -99,8 +101,11 @@ def adopt_inferred_types(old: DataFrame, new: DataFrame) -> tuple[DataFrame, Dat
 def run_cdc_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
     """Read both snapshots, diff them on ``spec.keys``, write and return the changelog."""
     _refuse_existing(spark, spec.output_path)
-    old = read_delimited(spark, spec.old_path, spec.old_schema, sep=spec.sep, header=spec.header, options=spec.options)
-    new = read_delimited(spark, spec.new_path, spec.new_schema, sep=spec.sep, header=spec.header, options=spec.options)
+    old, new = (
+        parsed_once(read_delimited(spark, path, schema, sep=spec.sep, header=spec.header, options=spec.options), purpose)
+        for path, schema, purpose in (
+            (spec.old_path, spec.old_schema, "old-snapshot"), (spec.new_path, spec.new_schema, "new-snapshot"))
+    )
     if spec.old_schema is None or spec.new_schema is None:
         old, new = adopt_inferred_types(old, new)
     pair = SnapshotPair(old, new, snapshot_keys(spec.keys), trim=spec.trim, tracked=spec.tracked)
@@ -121,7 +126,7 @@ def run_cdc_job(spark: SparkSession, spec: JobSpec) -> DataFrame:
 def read_object_snapshot(
     spark: SparkSession,
     spec: ObjectSpec,
-    path: str,
+    path: str | None = None,
     options: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a snapshot the way its catalog definition describes it.
@@ -130,7 +135,11 @@ def read_object_snapshot(
     header, columns bind by name (undeclared columns are read as text and
     then dropped); without one, the declared fields bind in order. Parquet is
     read as it is. The result is conformed to the declared fields and types.
+    Without ``path`` the files are those that the catalog names.
     """
+    path = path or spec.path
+    if not path:
+        raise ValueError(f"{spec.system}/{spec.name}: no path given and none in the catalog")
     fmt = spec.format
     if fmt == "parquet":
         return conform_to_spec(spark.read.parquet(path), spec)
@@ -168,8 +177,8 @@ def run_catalog_cdc_job(spark: SparkSession, catalog: DataFrame, job: CatalogJob
     _refuse_existing(spark, job.output_path, job.quarantine_path)
     spec = object_spec(catalog, job.system, job.object_name, job.run_date)
     keys = spec.require_keys()
-    old = read_object_snapshot(spark, spec, job.old_path, job.options)
-    new = read_object_snapshot(spark, spec, job.new_path, job.options)
+    old = parsed_once(read_object_snapshot(spark, spec, job.old_path, job.options), "old-snapshot")
+    new = parsed_once(read_object_snapshot(spark, spec, job.new_path, job.options), "new-snapshot")
     old_ok, old_bad = mandatory_check(old, spec.mandatory)
     new_ok, new_bad = mandatory_check(new, spec.mandatory)
     quarantine = old_bad.withColumn("side", F.lit("old")).unionByName(new_bad.withColumn("side", F.lit("new")))

@@ -307,6 +307,56 @@ def conform_to_spec(snapshot: DataFrame, spec: ObjectSpec) -> DataFrame:
     return snapshot.select(cols)
 
 
+def conform_leniently(snapshot: DataFrame, spec: ObjectSpec, unconverted_col: str = "unconverted") -> DataFrame:
+    """Like ``conform_to_spec``, but blank what a declared type cannot hold exactly.
+
+    Nothing is rounded or cut: 750.0 becomes the integer 750, and 1500.5 becomes
+    NULL. ``unconverted_col`` names the fields blanked in a row, joined by ',' in
+    declared order; it is NULL when there are none.
+    """
+    missing = [c for c in spec.columns if c not in snapshot.columns]
+    if missing:
+        raise CatalogError(f"snapshot lacks declared field(s) {missing}")
+    if unconverted_col in spec.columns:
+        raise CatalogError(f"{unconverted_col!r} is a declared field; choose another unconverted_col")
+    cols, blanked = [], []
+    for f in spec.fields:
+        col, source = F.col(f"`{f.name}`"), snapshot.schema[f.name].dataType
+        if source != f.dtype:
+            converted = exact_cast(col, source, f.dtype)
+            blanked.append(F.when(col.isNotNull() & converted.isNull(), F.lit(f.name)))
+            col = converted
+        cols.append(col.alias(f.name))
+    names = F.nullif(F.concat_ws(",", *blanked), F.lit("")) if blanked else F.lit(None).cast("string")
+    return snapshot.select(*cols, names.alias(unconverted_col))
+
+
+def exact_cast(col, source: T.DataType, dtype: T.DataType):
+    """``col`` as ``dtype`` where that loses nothing, else NULL.
+
+    A value fits when converting it back gives it again. Text has many
+    spellings of one number, so it is compared as the widest decimal instead.
+    """
+    converted = col.try_cast(dtype)
+    if isinstance(source, T.StringType):
+        if not isinstance(dtype, T.DecimalType):
+            return converted
+        wide = T.DecimalType(38, 38 - dtype.precision + dtype.scale)
+        return F.when(col.try_cast(wide) == converted.cast(wide), converted)
+    fits = converted.try_cast(source) == col
+    floating = (T.FloatType, T.DoubleType)
+    if isinstance(source, floating) and isinstance(dtype, (T.IntegerType, T.LongType)):
+        # 2^31 and 2^63 are cut to the largest integer, which then reads back as the same float
+        largest = 2**31 - 1 if isinstance(dtype, T.IntegerType) else 2**63 - 1
+        if isinstance(source, T.FloatType) or isinstance(dtype, T.LongType):
+            fits = fits & (converted != F.lit(largest))
+    elif isinstance(source, (T.IntegerType, T.LongType)) and isinstance(dtype, floating):
+        largest = 2**31 - 1 if isinstance(source, T.IntegerType) else 2**63 - 1
+        if isinstance(dtype, T.FloatType) or isinstance(source, T.LongType):
+            fits = fits & (col != F.lit(largest))
+    return F.when(fits, converted)
+
+
 def strict_cast(col, dtype: T.DataType, name: str):
     """Cast that fails the job on a value it cannot convert, whatever the ANSI setting."""
     converted = col.try_cast(dtype)

@@ -20,7 +20,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     On a cluster it must be set, because a folder local to one machine is not
     visible to the executors or to a restarted job. Only a ``local`` session,
     where everything runs in one process, falls back to a fresh temporary
-    folder, which is then recorded as the session's checkpoint folder.
+    folder, which then becomes the context's checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -33,7 +33,6 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a folder shared by the cluster"
         )
     root = tempfile.mkdtemp(prefix="snapdiff-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
@@ -43,6 +42,17 @@ def fresh_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def parsed_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as parquet in the shared folder and read it back.
+
+    For sources that are costly to read, such as delimited text: plans that
+    use the result several times read columns and never parse the source again.
+    """
+    path = fresh_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on whatever file system its URI names."""
     jvm = spark.sparkContext._jvm

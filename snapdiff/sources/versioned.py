@@ -6,14 +6,15 @@ Each version names a *base* (a full copy of the rows) and, optionally, a
     <root>/v000001-<id>/data/     a base written by version 1
     <root>/v000003-<id>/state/    the state written by version 3
     <root>/_log/                  one small parquet file per committed version
+    <root>/landed/                feed rows that a stream delivered
 
 A version may reuse an earlier version's base and only write a new state,
 which keeps a commit's cost proportional to what changed rather than to the
 table. A version becomes visible only when its log record is written, after
 everything it names is complete, so readers never see a half-written version
 and a writer that stops midway leaves only an unreferenced folder behind. The
-log also records which feed batches and stream epochs each version applied,
-so a restarted job can tell what is already done. One writer per table is
+log also records which feed batches each version applied, so a restarted job
+can tell what is already done. One writer per table is
 assumed.
 
 Everything is written through Spark's file committers, so the layout works on
@@ -36,10 +37,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("version", T.LongType(), False),
         T.StructField("data_path", T.StringType(), False),
         T.StructField("state_path", T.StringType(), True),
-        T.StructField("base_rows", T.LongType(), True),
-        T.StructField("state_rows", T.LongType(), True),
-        T.StructField("batches", T.ArrayType(T.LongType()), True),
-        T.StructField("epoch", T.LongType(), True),
+        T.StructField("batches", T.ArrayType(T.StringType()), True),
         T.StructField("committed_at", T.TimestampType(), False),
     ]
 )
@@ -52,7 +50,8 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-        self._records = None
+        self.landing_path = f"{self.root}/landed"
+        self._latest = None
 
     def log(self) -> DataFrame:
         """Committed versions (an empty frame before the first commit)."""
@@ -60,33 +59,18 @@ class VersionedTable:
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def records(self) -> list:
-        """The log's records, newest first (one small row per version).
+    def latest(self):
+        """The newest committed version's log record, or ``None``.
 
-        Read once and then kept: this object is the table's only writer, and
-        it adds its own commits to the list.
+        Read once and then kept: this object is the table's only writer.
         """
-        if self._records is None:
-            self._records = self.log().orderBy(F.col("version").desc()).collect()
-        return self._records
-
-    def latest(self):
-        """The newest committed version's log record, or ``None``."""
-        records = self.records()
-        return records[0] if records else None
+        if self._latest is None:
+            self._latest = self.log().orderBy(F.col("version").desc()).first()
+        return self._latest
 
     def applied_batches(self) -> DataFrame:
-        """Feed batches applied by any committed version, one row each."""
-        return (
-            self.log()
-            .select(F.explode_outer("batches").alias("batch_id"))
-            .where(F.col("batch_id").isNotNull())
-            .distinct()
-        )
-
-    def has_epoch(self, epoch: int) -> bool:
-        """Whether a stream epoch was already committed (a replayed micro-batch)."""
-        return any(r["epoch"] == epoch for r in self.records())
+        """Feed batches applied by any committed version, as text, one row each."""
+        return self.log().select(F.explode("batches").alias("applied_batch")).distinct()
 
     def read_base(self) -> DataFrame:
         latest = self.latest()
@@ -106,52 +90,26 @@ class VersionedTable:
         version = 0 if latest is None else latest["version"] + 1
         return f"{self.root}/v{version:06d}-{uuid.uuid4().hex}"
 
-    def write(self, df: DataFrame, folder: str, name: str, count: bool = True) -> tuple[str, int | None]:
-        """Write ``df`` under ``folder``; return its path and, if asked, its row count.
-
-        The count comes from the written parquet files' footers.
-        """
+    def write(self, df: DataFrame, folder: str, name: str) -> str:
+        """Write ``df`` under ``folder``; return its path."""
         path = f"{folder}/{name}"
         df.write.mode("errorifexists").parquet(path)
-        return path, (self.spark.read.parquet(path).count() if count else None)
-
-    def commit(
-        self,
-        data_path: str | None,
-        base_rows: int | None = None,
-        state_path: str | None = None,
-        state_rows: int | None = None,
-        batches: list[int] | None = None,
-        epoch: int | None = None,
-    ) -> int:
+        return path
+
+    def commit(self, data_path: str | None, state_path: str | None = None, batches: list[str] | None = None) -> int:
         """Record a new version; ``data_path=None`` keeps the current base."""
         latest = self.latest()
         version = 0 if latest is None else latest["version"] + 1
         if data_path is None:
             if latest is None:
                 raise ValueError("the first version needs a base")
-            data_path, base_rows = latest["data_path"], latest["base_rows"]
-        record = self.spark.createDataFrame(
-            [
-                (
-                    version,
-                    data_path,
-                    state_path,
-                    base_rows,
-                    state_rows,
-                    sorted(batches) if batches is not None else None,
-                    epoch,
-                    dt.datetime.now(dt.timezone.utc),
-                )
-            ],
-            LOG_SCHEMA,
-        )
+            data_path = latest["data_path"]
+        row = (version, data_path, state_path, sorted(batches or []), dt.datetime.now(dt.timezone.utc))
+        record = self.spark.createDataFrame([row], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
-        self._records = [record.collect()[0]] + self.records()
+        self._latest = record.first()
         return version
 
     def create(self, rows: DataFrame) -> int:
         """Store ``rows`` as the first version."""
-        folder = self.new_folder()
-        path, count = self.write(rows, folder, "data")
-        return self.commit(path, count, batches=[])
+        return self.commit(self.write(rows, self.new_folder(), "data"))

@@ -1,44 +1,88 @@
 """Keep a table current from a changelog feed read as a stream.
 
-Each micro-batch of feed rows is validated and merged into a versioned table
-(``snapdiff.sources.versioned``) exactly like the batch merge job, writing
-only the per-key change state until it is worth folding into a new base: the winning
-change per key is the one with the greatest ``(extracted_at, batch_id)``, and
-the table's state remembers each key's last applied change, so a late row
-never overrides a later change, whichever arrived first, and a redelivered
-batch changes nothing.
-
-Restarts: Spark's checkpoint records which input files each epoch read, and a
-restart replays at most the last epoch. Applying the same rows again changes
-nothing, so a replay is harmless, and a new checkpoint on an existing table
-loses no delivery.
-
-Conflicting rows (same key, extraction time and batch, different values) are
-detected within a micro-batch, so each delivered batch should arrive whole,
-as one file or folder read in one micro-batch (``maxFilesPerTrigger=1`` with
-one file per delivery).
+Each micro-batch is appended, as delivered, to the table's landing folder; that
+costs what was delivered and rewrites nothing. Reading the table upserts and
+deletes by the landed rows on top of the last stored version, so a micro-batch
+takes effect as soon as it has landed.
+
+Validity, conflicts and winners are decided over everything landed. The table
+is therefore the one that the batch merge gives for the same rows, however a
+delivery is split into files and micro-batches and in whatever order they come.
+Exact repeated rows count once, so a replayed micro-batch, a repeated delivery
+or a new checkpoint on an existing table changes nothing and loses nothing.
+
+``settle_deliveries`` merges batches that are complete into a stored version,
+which keeps reads from working through the whole history of the feed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.operators.feed import FeedLayout
-from snapdiff.plans.feed_jobs import COMPACT_RATIO, LAYOUT, apply_feed, read_current
+from snapdiff.operators.feed import (
+    FeedLayout,
+    advance_state,
+    current_rows,
+    invalid_rows,
+    latest_changes,
+    newer_than_state,
+    valid_changes,
+)
+from snapdiff.plans.feed_jobs import LAYOUT, pending_changes, read_current, run_merge_job
+from snapdiff.sources.tables import path_exists
 from snapdiff.sources.versioned import VersionedTable
 
 
 def read_feed_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int = 1
+    spark: SparkSession, path: str, schema: T.StructType, files_per_trigger: int | None = None
+) -> DataFrame:
+    """A parquet feed folder as a stream; by default each micro-batch takes all new files."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
+def landed_changes(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame | None:
+    """Landed feed rows that no stored version contains yet; ``None`` before the first delivery."""
+    if not path_exists(table.spark, table.landing_path):
+        return None
+    return pending_changes(table, table.spark.read.parquet(table.landing_path), layout)
+
+
+def read_streamed(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame:
+    """The current rows: the last stored version with all landed changes applied."""
+    changes = landed_changes(table, layout)
+    if changes is None:
+        return read_current(table, layout)
+    state = table.read_state()
+    winners = latest_changes(valid_changes(changes, layout), layout).drop("changes")
+    state = advance_state(state, newer_than_state(winners, state, layout), layout)
+    return current_rows(table.read_base(), state, layout)
+
+
+def quarantined_changes(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame | None:
+    """Landed rows that cannot be applied, with the reason; settled ones lie beside their version."""
+    changes = landed_changes(table, layout)
+    return None if changes is None else invalid_rows(changes, layout)
+
+
+def settle_deliveries(
+    spark: SparkSession, table_root: str, through: object, layout: FeedLayout = LAYOUT, fold: bool = False
 ) -> DataFrame:
-    """A parquet feed folder as a stream, a fixed number of files per micro-batch."""
-    return (
-        spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .parquet(path)
-    )
+    """Merge the landed batches up to ``through`` into a new stored version.
+
+    Call it for batches that have arrived completely: rows of a settled batch
+    that land later are not read again. Returns the current table.
+    """
+    table = VersionedTable(spark, table_root)
+    changes = landed_changes(table, layout)
+    if changes is not None:
+        run_merge_job(spark, table_root, None, changes.where(F.col(layout.batch) <= F.lit(through)), layout, fold)
+    return read_streamed(VersionedTable(spark, table_root), layout)
 
 
 def start_feed_upsert(
@@ -46,31 +90,22 @@ def start_feed_upsert(
     table_root: str,
     checkpoint: str,
     initial: DataFrame | None = None,
-    layout: FeedLayout = LAYOUT,
     available_now: bool = False,
-    compact_ratio: float = COMPACT_RATIO,
 ) -> StreamingQuery:
-    """Start a stream that merges each micro-batch into the table at ``table_root``.
+    """Start a stream that lands each micro-batch in the table at ``table_root``.
 
-    ``initial`` becomes version 0 when the table has no version yet. Each
-    micro-batch writes only the per-key change state, unless the pending
-    changes outgrow ``compact_ratio`` of the base (see ``apply_feed``).
+    ``initial`` becomes version 0 when the table has no version yet.
     """
-    spark = feed_stream.sparkSession
-    table = VersionedTable(spark, table_root)
+    table = VersionedTable(feed_stream.sparkSession, table_root)
     if table.latest() is None:
         if initial is None:
             raise ValueError(f"no table under {table_root} and no initial rows given")
         table.create(initial)
 
-    def merge_micro_batch(rows: DataFrame, epoch_id: int) -> None:
-        rows.persist()
-        try:
-            apply_feed(table, rows, layout, epoch=epoch_id, compact_ratio=compact_ratio)
-        finally:
-            rows.unpersist()
+    def land(rows: DataFrame, epoch_id: int) -> None:
+        rows.write.mode("append").parquet(table.landing_path)
 
-    writer = feed_stream.writeStream.foreachBatch(merge_micro_batch).option("checkpointLocation", checkpoint)
+    writer = feed_stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
@@ -83,8 +118,8 @@ def upsert_until_caught_up(
     layout: FeedLayout = LAYOUT,
 ) -> DataFrame:
     """Process everything the stream has now, then return the current table."""
-    query = start_feed_upsert(feed_stream, table_root, checkpoint, initial, layout, available_now=True)
+    query = start_feed_upsert(feed_stream, table_root, checkpoint, initial, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_current(VersionedTable(feed_stream.sparkSession, table_root), layout)
+    return read_streamed(VersionedTable(feed_stream.sparkSession, table_root), layout)

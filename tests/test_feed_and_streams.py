@@ -14,7 +14,7 @@ from snapdiff.operators.feed import (
 )
 from snapdiff.plans.feed_jobs import run_merge_job
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.feed_upsert import read_feed_stream, upsert_until_caught_up
+from snapdiff.streaming.feed_upsert import quarantined_changes, read_feed_stream, settle_deliveries, upsert_until_caught_up
 from snapdiff.streaming.snapshot_stream import diff_until_caught_up, read_snapshot_stream
 
 LAYOUT = FeedLayout(key="id", code="cdc", batch="batch_id", extracted_at="extracted_at")
@@ -78,8 +78,8 @@ def test_merge_job_applies_each_batch_once(spark, scratch):
     # A rerun over the same feed finds every batch applied and changes nothing.
     assert bag(run_merge_job(spark, root, initial(spark), feed, LAYOUT)) == EXPECTED
     table = VersionedTable(spark, root)
-    assert [r.version for r in table.records()] == [2, 1, 0]
-    assert sorted(r.batch_id for r in table.applied_batches().collect()) == [1, 2, 3]
+    assert sorted(r.version for r in table.log().collect()) == [0, 1, 2]
+    assert sorted(r.applied_batch for r in table.applied_batches().collect()) == ["1", "2", "3"]
 
 
 def test_merge_in_one_run_equals_batch_by_batch(spark, scratch):
@@ -120,6 +120,27 @@ def test_stream_upsert_matches_the_batch_merge_and_resumes(spark, scratch):
     assert bag(upsert_until_caught_up(more, root, checkpoint + "-new", None, LAYOUT)) == EXPECTED + Counter([(8, "h")])
 
 
+def test_stream_judges_a_delivery_as_a_whole_however_it_is_split(spark, scratch):
+    feed = spark.createDataFrame(feed_rows(), FEED)
+    source, root = os.path.join(scratch, "rows"), os.path.join(scratch, "split")
+    for row in feed_rows():  # every row in a file and a micro-batch of its own
+        spark.createDataFrame([row], FEED).coalesce(1).write.mode("append").parquet(source)
+    stream = read_feed_stream(spark, source, feed.schema, files_per_trigger=1)
+    assert bag(upsert_until_caught_up(stream, root, root + "-checkpoint", initial(spark), LAYOUT)) == EXPECTED
+    assert bag(quarantined_changes(VersionedTable(spark, root), LAYOUT)) == bag(invalid_rows(feed, LAYOUT))
+    # Storing complete deliveries, with or without a new base, leaves the table as it is.
+    assert bag(settle_deliveries(spark, root, 1, LAYOUT)) == EXPECTED
+    assert bag(settle_deliveries(spark, root, 3, LAYOUT, fold=True)) == EXPECTED
+
+
+def test_merge_takes_any_batch_column(spark, scratch):
+    layout = FeedLayout(key="id", batch="delivery")
+    feed = spark.createDataFrame(feed_rows(), FEED).selectExpr(
+        "id", "v", "cdc", "concat('day-', batch_id) AS delivery", "extracted_at")
+    for _ in range(2):
+        assert bag(run_merge_job(spark, os.path.join(scratch, "named"), initial(spark), feed, layout)) == EXPECTED
+
+
 def test_snapshot_stream_emits_inserts_and_updates_once(spark, scratch):
     old = spark.createDataFrame([(1, "a"), (2, "b"), (2, "c"), (3, "x")], TABLE)
     new_rows = [(1, "a "), (2, "z"), (4, "new"), (None, "null")]
@@ -134,24 +155,24 @@ def test_snapshot_stream_emits_inserts_and_updates_once(spark, scratch):
     assert bag(again) == expected
 
 
-@pytest.mark.parametrize("compact_ratio", [0.0, 1e9])
-def test_merge_with_and_without_folding_into_a_new_base(spark, scratch, compact_ratio):
+@pytest.mark.parametrize("fold", [True, False])
+def test_merge_with_and_without_folding_into_a_new_base(spark, scratch, fold):
     feed = spark.createDataFrame(feed_rows(), FEED)
-    root = os.path.join(scratch, f"table-{compact_ratio}")
+    root = os.path.join(scratch, f"table-{fold}")
     for b in (1, 2, 3):
-        out = run_merge_job(spark, root, initial(spark), feed.where(f"batch_id <= {b}"), LAYOUT, compact_ratio)
+        out = run_merge_job(spark, root, initial(spark), feed.where(f"batch_id <= {b}"), LAYOUT, fold)
     assert bag(out) == EXPECTED
     table = VersionedTable(spark, root)
-    bases = {r.data_path for r in table.records()}
-    assert len(bases) == (4 if compact_ratio == 0.0 else 1)
+    bases = {r.data_path for r in table.log().collect()}
+    assert len(bases) == (4 if fold else 1)
 
 
 def test_late_row_after_folding_does_not_revive_a_delete(spark, scratch):
     root = os.path.join(scratch, "late")
     deleted = spark.createDataFrame([(2, "b0", "D", 2, t(2))], FEED)
-    run_merge_job(spark, root, initial(spark), deleted, LAYOUT, compact_ratio=0.0)
+    run_merge_job(spark, root, initial(spark), deleted, LAYOUT, fold=True)
     late = spark.createDataFrame([(2, "b-late", "U", 3, t(1, 5))], FEED)
-    out = run_merge_job(spark, root, initial(spark), late, LAYOUT, compact_ratio=0.0)
+    out = run_merge_job(spark, root, initial(spark), late, LAYOUT, fold=True)
     assert 2 not in {r.id for r in out.collect()}
 
 

@@ -307,3 +307,40 @@ def test_a_value_of_the_wrong_type_stops_the_job(spark, scratch):
     write_delimited(spark.createDataFrame([("1.5",), ("oops",)], "v string"), path)
     with pytest.raises(Exception, match="(?i)malformed"):
         read_delimited(spark, path, T.StructType.fromDDL("v double")).collect()
+
+
+def test_parsed_text_is_read_from_parquet_afterwards(spark, scratch):
+    from snapdiff.sources.tables import parsed_once
+
+    path = os.path.join(scratch, "text")
+    write_delimited(spark.createDataFrame([(1, "a\r\nb"), (None, "")], "id int, v string"), path)
+    parsed = parsed_once(read_delimited(spark, path), "parsed")
+    assert all(name.endswith(".parquet") for name in parsed.inputFiles())
+    assert sorted(parsed.collect(), key=str) == sorted(read_delimited(spark, path).collect(), key=str)
+
+
+def test_exact_conversion_blanks_what_does_not_fit(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    from snapdiff.sources.catalog import exact_cast
+
+    def converted(values, source, target):
+        rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], T.StructType(
+            [T.StructField("i", T.IntegerType()), T.StructField("v", source)]))
+        return [r[0] for r in rows.orderBy("i").select(exact_cast(F.col("v"), source, target)).collect()]
+
+    doubles = [750.0, 1500.5, float("nan"), float("inf"), 2.0**63, -(2.0**63), None, -0.0]
+    assert converted(doubles, T.DoubleType(), T.LongType()) == [750, None, None, None, None, -(2**63), None, 0]
+    assert converted([2**53, 2**53 + 1, 2**63 - 1], T.LongType(), T.DoubleType()) == [2.0**53, None, None]
+    texts = ["1.50", "1.505", "x", None]
+    assert [None if v is None else str(v) for v in converted(texts, T.StringType(), T.DecimalType(18, 2))] == ["1.50", None, None, None]
+
+
+def test_decimals_that_no_type_can_hold_are_an_error(spark):
+    from pyspark.sql import types as T
+
+    from snapdiff.functions.schema import SchemaMismatch, common_type
+
+    with pytest.raises(SchemaMismatch):
+        common_type("v", T.DecimalType(38, 0), T.DecimalType(38, 10), False)

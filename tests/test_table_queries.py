@@ -27,6 +27,7 @@ CASES = [
     (cr.catalog_valid_on_run_date, cr.CATALOG_VALID_ON_RUN_DATE_SQL, CATALOG_TABLES),
     (cr.catalog_current_audit, cr.CATALOG_CURRENT_AUDIT_SQL, CATALOG_TABLES),
     (cr.customer_typed_snapshot, cr.CUSTOMER_TYPED_SNAPSHOT_SQL, CATALOG_TABLES),
+    (cr.customer_lenient_snapshot, cr.CUSTOMER_LENIENT_SNAPSHOT_SQL, CATALOG_TABLES),
     (cr.customer_mandatory_rejects, cr.CUSTOMER_MANDATORY_REJECTS_SQL, CATALOG_TABLES),
     (fj.feed_validation, fj.FEED_VALIDATION_SQL, FEED_TABLES),
     (fj.feed_latest_change, fj.FEED_LATEST_CHANGE_SQL, FEED_TABLES),
