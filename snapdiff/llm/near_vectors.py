@@ -50,12 +50,15 @@ def links_found(vectors: DataFrame, least: float, passes: int) -> DataFrame:
 
     def key(batches):
         for batch in batches:
-            x = matrix(batch.column("vector"))
-            x /= np.linalg.norm(x, axis=1, keepdims=True)
-            for turn in range(passes):
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("id"), batch.column("space"), pa.array(np.full(len(x), turn, np.int32)), pa.array(sort_keys(x, turn)),
-                     batch.column("vector")], names=["id", "space", "turn", "key", "vector"])
+            lengths = batch.column("vector").value_lengths().to_numpy()
+            for length in np.unique(lengths):
+                part = batch.filter(pa.array(lengths == length))
+                x = matrix(part.column("vector"))
+                x /= np.linalg.norm(x, axis=1, keepdims=True)
+                for turn in range(passes):
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id"), part.column("space"), pa.array(np.full(len(x), turn, np.int32)), pa.array(sort_keys(x, turn)),
+                         part.column("vector")], names=["id", "space", "turn", "key", "vector"])
 
     def compare(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
@@ -67,7 +70,7 @@ def links_found(vectors: DataFrame, least: float, passes: int) -> DataFrame:
         return pa.table({"a": ids[order][own], "b": ids[order][to[own]]})
 
     # vectors of different lengths have no cosine and stay apart
-    keyed = vectors.repartition("space").mapInArrow(key, "id long, space string, turn int, key long, vector array<float>")
+    keyed = vectors.select("id", "space", "vector").mapInArrow(key, "id long, space string, turn int, key long, vector array<float>")
     keyed = keyed.withColumn("bucket", F.shiftright("key", 4 * _HASHES - 8))
     sizes = keyed.groupBy("space", "turn", "bucket").agg(F.count("*").alias("n"))
     before = Window.partitionBy("space", "turn").orderBy("bucket")
@@ -82,28 +85,28 @@ def links_found(vectors: DataFrame, least: float, passes: int) -> DataFrame:
 
 
 def count_links(vectors: DataFrame, least: float) -> DataFrame:
-    """For ``id``, ``vector`` and ``component``: how many others of the component each vector links to.
+    """For ``id``, ``vector``, ``copies`` and ``component``: how many others of the component each vector links to.
 
-    Large components are dealt into tiles, and every two tiles meet in one task.
+    A vector stands for all its copies, which link with each other too. Large components are dealt into tiles, and every two tiles meet in one task.
     """
     sizes = vectors.groupBy("component").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles"))
     tiled = vectors.join(sizes, "component").withColumn("tile", F.pmod(F.xxhash64("id"), F.col("tiles")).cast("int"))
     other = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
     met = tiled.withColumn("other", other).select(
-        "component", "id", "vector", "tile", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
+        "component", "id", "vector", "copies", "tile", F.least("tile", "other").alias("x"), F.greatest("tile", "other").alias("y"))
 
     def count(table: pa.Table) -> pa.Table:
-        v, tile = matrix(table["vector"]), table["tile"].to_numpy()
+        v, tile, copies = matrix(table["vector"]), table["tile"].to_numpy(), table["copies"].to_numpy()
         v /= np.linalg.norm(v, axis=1, keepdims=True)
         x, y = table["x"][0].as_py(), table["y"][0].as_py()
         a, b = np.flatnonzero(tile == x), np.flatnonzero(tile == y)
         near = v[a] @ v[b].T >= least
         n = np.zeros(len(v), np.int64)
         if x == y:
-            np.fill_diagonal(near, False)
-            n[a] = near.sum(1)
+            np.fill_diagonal(near, True)
+            n[a] = near @ copies[a] - 1  # all but the vector itself
         else:
-            n[a], n[b] = near.sum(1), near.sum(0)
+            n[a], n[b] = near @ copies[b], copies[a] @ near
         return pa.table({"id": table["id"], "n": n})
 
     return met.groupBy("component", "x", "y").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
@@ -112,6 +115,8 @@ def count_links(vectors: DataFrame, least: float) -> DataFrame:
 def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE, passes: int = PASSES) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``.
 
+    Exact copies are told by a hash of 96 bits and compared as one vector.
+
     ``key`` is a unique long column. Returns ``key``, ``n_links`` (others linked
     directly), ``component_id`` (the smallest key that links lead to) and
     ``kept`` (whether that is the vector's own). No link below ``least`` is ever
@@ -121,12 +126,17 @@ def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float
     """
     plain = rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"),
                         F.concat_ws(":", F.size(vector), F.col(label).cast("string")).alias("space"), F.col(label).isNotNull().alias("named"))
-    vectors = usable(plain.where("named and id is not null").drop("named"), "vector")
-    links = stored(links_found(vectors, least, passes), "vector-links")
-    groups = components(links)
-    members = vectors.join(groups, vectors["id"] == groups["node"]).select("id", "vector", "component")
-    counts = count_links(members, least)
-    found = plain.select("id").join(groups.withColumnRenamed("node", "id"), "id", "left").join(counts, "id", "left")
+    same = ["code", "check"]
+    coded = stored(usable(plain.where("named and id is not null"), "vector").select(
+        "id", F.xxhash64("space", "vector").alias("code"), F.hash("space", "vector").alias("check")), "vector-codes")
+    copies = stored(coded.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
+    links = stored(links_found(plain.join(copies.select(F.col("first").alias("id")), "id"), least, passes), "vector-links")
+    groups = components(links).withColumnRenamed("node", "first")
+    members = copies.join(groups, "first").select(F.col("first").alias("id"), "copies", "component")
+    counts = count_links(plain.select("id", "vector").join(members, "id"), least).withColumnRenamed("id", "first")
+    known = copies.join(groups, "first", "left").join(counts, "first", "left").select(
+        *same, F.coalesce("n", F.col("copies") - 1).alias("n"), F.coalesce("component", "first").alias("component"))
+    found = plain.select("id").join(coded.join(known, same).drop(*same), "id", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
                         component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

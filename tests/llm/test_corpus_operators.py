@@ -203,6 +203,21 @@ def test_near_vectors(vectors):
     assert near_vectors.near_groups(frame.where("false"), "vec_id", "embedding", "label").count() == 0
 
 
+def test_copies_of_vectors_link_like_any_others(spark):
+    draw = np.random.default_rng(8)
+    x = np.repeat(draw.normal(size=(6, 12)), [400, 1, 1, 30, 2, 1], axis=0)
+    x[400] = x[0] + 0.01  # near the 400 copies
+    x = x.astype(np.float32).astype(float)
+    rows = [(i, [float(value) for value in vector], "a") for i, vector in enumerate(x)]
+    rows += [(1000, [1.0, 2.0], "a"), (1001, [1.0, 2.0], "a"), (1002, [1.0, 2.0], None)]  # of another length
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    linked = (unit @ unit.T >= 0.98) & ~np.eye(len(x), dtype=bool)
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label string")
+    found = near_vectors.near_groups(frame, "vec_id", "embedding", "label").toPandas().set_index("vec_id").sort_index()
+    assert found.n_links.tolist() == [*linked.sum(1), 1, 1, 0]
+    assert found.component_id.tolist() == [*near_vectors.stars(linked), 1000, 1000, 1002]
+
+
 def test_nearest_vectors(vectors):
     x, frame = vectors
     x = x.astype(np.float32).astype(float)
