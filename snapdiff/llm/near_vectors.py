@@ -109,7 +109,8 @@ def count_links(vectors: DataFrame, least: float) -> DataFrame:
             n[a], n[b] = near @ copies[b], copies[a] @ near
         return pa.table({"id": table["id"], "n": n})
 
-    return met.groupBy("component", "x", "y").applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    # one key for both tiles, or Spark would leave a component's rows in the task where the sizes were joined
+    return met.groupBy(F.struct("component", "x", "y").alias("meeting")).applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE, passes: int = PASSES) -> DataFrame:
