@@ -9,7 +9,7 @@ with ``active_flag`` take part in a current definition.
 
 Catalog-wide operators (filters, per-object aggregates) are plain DataFrame
 plans. Only the definition of the one object a job runs on is collected to
-the driver, and that is bounded by the object's field count, which is checked.
+the driver: one row per column that the job's plans will name anyway.
 """
 
 from __future__ import annotations
@@ -44,10 +44,6 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
-# An object with more field definitions than this is refused rather than
-# collected to the driver.
-MAX_OBJECT_FIELDS = 10_000
-
 
 class CatalogError(ValueError):
     """A catalog definition cannot drive a job."""
@@ -254,13 +250,10 @@ def object_spec(
     rows = (
         current_definition(catalog, system, object_name, date)
         .orderBy("object_fields_order", "object_fields")
-        .limit(MAX_OBJECT_FIELDS + 1)
         .collect()
     )
     if not rows:
         raise CatalogError(f"no current definition of {system}/{object_name} on {date}")
-    if len(rows) > MAX_OBJECT_FIELDS:
-        raise CatalogError(f"{system}/{object_name} has more than {MAX_OBJECT_FIELDS} fields")
     names = [r["object_fields"] for r in rows]
     repeated = sorted({n for n in names if names.count(n) > 1})
     if repeated:

@@ -6,6 +6,8 @@ from snapdiff.plans import catalog_reports as cr
 from snapdiff.plans import feed_history as fh
 from snapdiff.plans import feed_jobs as fj
 from snapdiff.plans import order_lines as ol
+from snapdiff.plans import store_totals as st
+from snapdiff.sources.versioned import VersionedTable
 from tests.bags import assert_same_bag, duckdb_rows, spark_rows
 
 ORDER_TABLES = ("order_line_full", "order_line_new")
@@ -22,6 +24,7 @@ CASES = [
     (ol.bucketed_changelog, ol.ORDER_LINE_CHANGELOG_SQL, ORDER_TABLES),
     (ol.catalog_tracked_changelog, ol.CATALOG_TRACKED_CHANGELOG_SQL, ORDER_TABLES + ("field_catalog",)),
     (ol.collapsed_changelog, ol.ORDER_LINE_CHANGELOG_SQL, ORDER_TABLES),
+    (st.store_day_totals_refresh, st.STORE_DAY_TOTALS_REFRESH_SQL, ORDER_TABLES),
     (cr.customer_active_fields, cr.CUSTOMER_ACTIVE_FIELDS_SQL, CATALOG_TABLES),
     (cr.catalog_field_order, cr.CATALOG_FIELD_ORDER_SQL, CATALOG_TABLES),
     (cr.catalog_valid_on_run_date, cr.CATALOG_VALID_ON_RUN_DATE_SQL, CATALOG_TABLES),
@@ -48,6 +51,17 @@ def test_matches_sql_statement(spark, data_root, folder, query, sql, tables):
     assert_same_bag(spark_rows(df), expected)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_refreshed_totals_equal_those_of_the_new_snapshot(spark, data_root, scratch, folder):
+    old, new = ol.snapshots(spark, f"{data_root}/{folder}")
+    stored = VersionedTable(spark, f"{scratch}/totals")
+    stored.create(st.store_day_totals(old))
+    refreshed = st.refreshed_store_days(ol.order_line_pair(spark, f"{data_root}/{folder}"), new)
+    for _ in range(2):  # a rerun leaves the same totals
+        st.replace_store_days(stored, refreshed)
+        assert_same_bag(spark_rows(stored.read_base()), spark_rows(st.store_day_totals(new)))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1", "odd"])
 def test_estimated_changed_keys_are_within_five_percent(spark, data_root, folder):
     changes = ol.order_line_changelog(spark, f"{data_root}/{folder}")
