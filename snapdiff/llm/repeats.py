@@ -122,9 +122,10 @@ def without_repeats(rows: DataFrame, text: str, window: int = WINDOW) -> DataFra
     on what is left. Words stand between white space and are compared as they
     are.
 
-    Returns the input's columns with ``text`` replaced by the kept words,
-    joined by single spaces, and ``n_words`` and ``n_removed``. A null, empty
-    or short text keeps its words (null: none, an empty text comes back); repeated rows are
+    Returns the input's columns, ``n_words`` and ``n_removed``. ``text`` is
+    unchanged but for the removed runs of words; the white space before and
+    after a run stays, so line and paragraph breaks do too. An empty or short
+    text comes back as it is, a null one as an empty text; repeated rows are
     copies of each other; an empty table stays empty; input columns
     named ``n_words`` or ``n_removed`` are replaced.
     """
@@ -150,10 +151,12 @@ def without_repeats(rows: DataFrame, text: str, window: int = WINDOW) -> DataFra
                     cover = np.zeros(b - a + 1, np.int64)
                     np.add.at(cover, firsts[s], 1)
                     np.add.at(cover, lasts[s], -1)
-                    stay = a + np.flatnonzero(np.cumsum(cover[:-1]) == 0)
-                    out.append(b" ".join([raw[x:y] for x, y in zip(words.starts[stay].tolist(), words.ends[stay].tolist())]))
+                    covered = np.cumsum(cover[:-1]) > 0
+                    edges = a + np.flatnonzero(np.diff(np.r_[False, covered, False]))  # where runs begin and end, in turn
+                    begins = [words.offsets[i], *words.ends[edges[1::2] - 1]]
+                    out.append(b"".join([raw[x:y] for x, y in zip(begins, [*words.starts[edges[::2]], words.offsets[i + 1]])]))
                     total.append(int(b - a))
-                    gone.append(int(b - a - len(stay)))
+                    gone.append(int(covered.sum()))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("kept"), pa.array(out, pa.binary()).cast(pa.string()), pa.array(total, pa.int64()), pa.array(gone, pa.int64())],
                 names=["kept", "text", "n_words", "n_removed"])
@@ -165,7 +168,8 @@ def without_repeats(rows: DataFrame, text: str, window: int = WINDOW) -> DataFra
 
 
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without its repeated passages, as word counts and a digest of what is left."""
+    """Every document without its repeated passages, as word counts and a digest of the words left, joined by single spaces."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    joined = F.trim(F.regexp_replace("text", r"[ \t\n\x0B\f\r]+", " "))
     return without_repeats(docs, "text").select(
-        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+        "doc_id", "n_words", "n_removed", F.sha2(joined, 256).alias("kept_sha256"))

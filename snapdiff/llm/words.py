@@ -65,6 +65,7 @@ class Words:
     starts: np.ndarray    # byte positions in data
     ends: np.ndarray
     data: np.ndarray      # the bytes of these texts
+    offsets: np.ndarray   # texts + 1: where each text begins in data
 
     @property
     def counts(self) -> np.ndarray:
@@ -114,7 +115,7 @@ def read_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         finishes[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
         values = (_LOWER[part] if lower else part).astype(np.uint64) + np.uint64(1)
-        yield Words(first, np.searchsorted(starts, at), range_hashes(values, starts, ends, _BYTE_BASE), starts, ends, part)
+        yield Words(first, np.searchsorted(starts, at), range_hashes(values, starts, ends, _BYTE_BASE), starts, ends, part, at)
         first = last
 
 

@@ -4,6 +4,7 @@ import math
 import os
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -112,13 +113,24 @@ def test_repeated_passages(docs, empty, texts):
     removed = 0
     for i, w in own.items():
         gone = {j for k in range(len(w) - size + 1) if seen[tuple(w[k : k + size])] > 1 for j in range(k, k + size)}
-        assert found[i].text == b" ".join(x for k, x in enumerate(w) if k not in gone).decode()
+        assert b" ".join(found[i].text.encode().split()) == b" ".join(x for k, x in enumerate(w) if k not in gone)
+        assert gone or found[i].text == (dict(texts)[i] or "")
         assert (found[i].n_words, found[i].n_removed) == (len(w), len(gone))
         removed += len(gone)
     assert removed > 1000
     assert repeats.without_repeats(empty, "text").count() == 0
 
 
+def test_line_breaks_stay_around_repeated_passages(spark, scratch):
+    passage = "\n".join(f"w{i}" for i in range(40))  # made up, like the texts around it
+    texts = ["\tdef f():\n\n\t\treturn 1\n", f"one\n\n{passage}\n\n  two é\n", f"{passage}\tthree", " \n"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    found = repeats.without_repeats(spark.read.parquet(f"{scratch}/documents.parquet"), "text").collect()
+    assert {r.doc_id: r.text for r in found} == {0: texts[0], 1: "one\n\n\n\n  two é\n", 2: "\tthree", 3: " \n"}
+    digests = {r.doc_id: r.kept_sha256 for r in repeats.deduplicated_documents(spark, scratch).collect()}
+    assert digests == {i: sha256(text.encode()).hexdigest() for i, text in enumerate(["def f(): return 1", "one two é", "three", ""])}
+
+
 @pytest.mark.parametrize("targets", [None, {"s0": 0.6, "s1": 0.3}])
 def test_packing_keeps_every_token_once(docs, empty, texts, targets):
     from tokenizers import Tokenizer
