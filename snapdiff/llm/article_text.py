@@ -16,13 +16,11 @@ from snapdiff.llm.staging import in_small_batches
 from snapdiff.sources.tables import read_table
 
 #: Elements whose content is never text of the page.
-_RAW = "script|style|noscript|template|svg|iframe|object|canvas|audio|video|textarea|select|title"
-#: Attributes; the lengths keep pages with stray quotes from being read over and over.
-_INSIDE = r"""(?:[^>"']++|"[^"]{0,2000}+"|'[^']{0,2000}+'){0,60}+"""
-_TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_RAW})(?=[\s/>]){_INSIDE}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    rf"|<(/?)([a-zA-Z][^\s/>]*)({_INSIDE}|[^>]*)>", re.S | re.I)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role|hidden|aria-hidden)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
+_RAW = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in
+        "script style noscript template svg iframe object canvas audio video textarea select title".split()}
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)", re.S)
+_QUOTE_OR_END = re.compile(r"""[>"']""")
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)\s*(?:=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var wbr picture".split())
@@ -55,6 +53,26 @@ class Page:
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
+def tag_end(html: str, at: int, unclosed: set[int]) -> int:
+    """Where the tag ends whose attributes begin at ``at``: after the first '>' outside quotes, or else after the first one.
+
+    ``unclosed`` gathers the quotes from which no such end was found, so that
+    no part of a page is searched again and again.
+    """
+    passed, place = [], at
+    while found := _QUOTE_OR_END.search(html, place):
+        if found[0] == ">":
+            return found.end()
+        if found.start() in unclosed:
+            break
+        passed.append(found.start())
+        place = html.find(found[0], found.end()) + 1
+        if not place:
+            break
+    unclosed.update(passed)
+    return html.find(">", at) + 1 or len(html)
+
+
 def read_page(html: str) -> Page:
     """Parse a page; tags that are missing, unclosed or out of order do no harm."""
     page, stack, text, linked, in_link = Page(), [0], [], 0, False
@@ -81,23 +99,28 @@ def read_page(html: str) -> Page:
             if page.tags[stack[depth]] in stop:
                 return
 
-    at = 0
-    for token in _TOKEN.finditer(html, 0, last):
+    at, unclosed = 0, set()
+    while token := _TOKEN.search(html, at, last):
         if token.start() > at:
             text.append(html[at : token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
-        if not token[3]:
+        if not token[2]:
+            continue
+        tag, closing, inside = token[2].lower(), token[1], at
+        at = tag_end(html, at, unclosed)
+        if tag in _RAW and not closing:
+            end = _RAW[tag].search(html, at)
+            at = end.end() if end else len(html)
             continue
-        tag = token[3].lower()
         if tag in _INLINE:
-            in_link = (not token[2]) if tag == "a" else in_link
+            in_link = (not closing) if tag == "a" else in_link
             continue
         if tag == "br":
             text.append(" ")
             continue
         flush()
-        if token[2]:
+        if closing:
             in_link = False
             close({tag}, frozenset())
             continue
@@ -107,7 +130,7 @@ def read_page(html: str) -> Page:
             close(_CLOSES[tag], frozenset(("ul", "ol", "dl", "table", "div", "section", "article")))
         if tag in _ENDS_P:
             close({"p"}, frozenset(("div", "section", "article", "td", "body")))
-        own = {name.lower(): a or b or c or "" for name, a, b, c in _ATTRIBUTE.findall(token[4] or "")}
+        own = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(html, inside, at - 1)}
         names = f"{own.get('class', '')} {own.get('id', '')}"
         parent = stack[-1]
         top = page.tags[parent] in ("", "html", "body") or tag == "header" and not open_tags["article"] + open_tags["main"]

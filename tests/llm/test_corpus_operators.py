@@ -192,6 +192,21 @@ def test_main_text_of_pages(spark):
     assert found == dict.fromkeys(range(3), "Tea & milk\n\nFirst part\n\nSecond part goes on") | {7: "", 8: "", 9: "plain < text", 10: ""}
 
 
+def own_text(html):
+    return article_text.text_in(article_text.read_page(html), None)
+
+
+@pytest.mark.parametrize("attributes", ['data-x="' + "a > b " * 2000 + '"', " ".join(f'data-{i}="<p>{i}</p>"' for i in range(200))])
+@pytest.mark.parametrize("tag", ["script", "iframe", "svg"])
+def test_long_attributes_do_not_reach_the_text(tag, attributes):
+    assert own_text(f"<article><p>Before<{tag} {attributes}>var a = 1</{tag}><p {attributes}>After</article>") == "Before\n\nAfter"
+
+
+def test_unclosed_quotes_end_at_the_next_bracket():
+    assert own_text("<article><p title=\"a>One<p>It's two</article>") == "One\n\nIt's two"
+    assert own_text("<p a='\"><b \"'>" * 50_000 + "<p>end").endswith("end")
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: tight groups, single ones and unusable ones."""
