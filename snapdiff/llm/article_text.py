@@ -33,10 +33,15 @@ _ENDS_P = frozenset("address article aside blockquote div dl fieldset footer for
                     "section table ul li td th tr".split())
 _AROUND = frozenset("nav footer aside form menu dialog button fieldset".split())
 _AROUND_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar form".split())
+#: Whole class names and ids of comment sections, of page headers, and of other parts around an article.
+_COMMENTS = re.compile(r"(?:comments?|commentlist|comments?[-_](?:list|area|section|thread|form|wrapper|container|respond|reply)|disqus(?:_thread)?|respond|replies)", re.I)
+_HEADERS = re.compile(r"(?:(?:site|page|main|top)[-_]?)?header|masthead|banner", re.I)
 _AROUND_NAMES = re.compile(
-    r"(?:^|[-_\s])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|menu|nav|navbar|navigation|breadcrumbs?|sidebar|side-?bar|footer|masthead|"
-    r"site-?header|page-?header|header|cookies?|consent|gdpr|notices?|alert|popup|modal|overlay|newsletter|subscri\w+|signup|login|"
-    r"share|sharing|social|related|recommend\w*|comments?|commentlist|disqus|respond|replies|pagination|pager|widget|toolbar)(?:$|[-_\s\d])", re.I)
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|(?:(?:site|page|main|top|posts?)[-_]?)?(?:menu|nav|navbar|navigation|footer)|nav-links|breadcrumbs?|"
+    r"(?:(?:left|right|primary|secondary|main)[-_])?side-?bar|notices?|alert|popup|modal|overlay|signup|login|toolbar|widget|widget-area|footer-widgets|"
+    r"(?:cookies?|consent|gdpr|privacy)(?:[-_](?:notice|banner|bar|consent|popup|modal|overlay|message))?|"
+    r"(?:ad|newsletter|subscri\w+|share|sharing|social|related|recommend\w*)(?:[-_](?:box|banner|bar|block|buttons?|container|form|icons|"
+    r"links|list|media|section|signup|slot|unit|wrapper|articles|content|posts|stories))?|pagination|pager)(?:[-_]?\d+)?", re.I)
 _NUMBER = re.compile(r"\d+")
 #: Deeper elements have no path and so no vote.
 _DEEPEST = 60
@@ -50,9 +55,67 @@ class Page:
     tags: list[str] = field(default_factory=lambda: [""])
     paths: list[str] = field(default_factory=lambda: [""])
     around: list[bool] = field(default_factory=lambda: [False])
+    names: list[str] = field(default_factory=lambda: [""])  # the class or id that speaks for a part around the article
     blocks: list[tuple[int, str, int]] = field(default_factory=list)  # element, text, characters in links
 
 
+def telling_name(names: list[str], in_article: bool) -> str:
+    """The first name that parts around an article have; headers inside an article are its own."""
+    for name in names:
+        if _COMMENTS.fullmatch(name) or _AROUND_NAMES.fullmatch(name) or not in_article and _HEADERS.fullmatch(name):
+            return name
+    return ""
+
+
+def running_text(page: Page) -> list[int]:
+    """For each element the characters of text inside it that are neither links nor around the article."""
+    score = [0] * len(page.tags)
+    for element, text, linked in page.blocks:
+        if not page.around[element]:
+            score[element] += max(0, len(text) - 2 * linked)
+    for element in range(len(page.tags) - 1, 0, -1):  # children come after their parents
+        score[page.parents[element]] += score[element]
+    return score
+
+
+def leave_out_named(page: Page) -> None:
+    """Mark the elements whose names say that they surround the article.
+
+    Names can mislead: an element that contains the article or most of the
+    running text stays, and so do all elements of a name that together hold most
+    of it. A comment section may be longer than the article, so it only stays
+    if there is hardly any other text.
+    """
+    for comments, most in ((True, 0.9), (False, 0.5)):
+        names = [name if bool(_COMMENTS.fullmatch(name)) == comments else "" for name in page.names]
+        if not any(names):
+            continue
+        score, below = running_text(page), [False] * len(names)
+        for element in range(1, len(names)):
+            below[element] = below[page.parents[element]] or bool(names[element])
+        # comments can be article elements too
+        article = max((i for i, tag in enumerate(page.tags) if tag in ("article", "main") and score[i] and not (comments and below[i])),
+                      key=lambda i: (page.tags[i] == "article", score[i]), default=0)
+        holds = {0}
+        while article:
+            article = page.parents[article]
+            holds.add(article)
+        misleading: set[str] = set()
+        while True:
+            out, held = [False] * len(names), Counter()
+            for element in range(1, len(names)):
+                out[element] = out[page.parents[element]]
+                name = names[element]
+                if name and not out[element] and name not in misleading and element not in holds and score[element] <= most * score[0]:
+                    out[element] = True
+                    held[name] += score[element]
+            wrong = {name for name, n in held.items() if n > most * score[0]}
+            if not wrong:
+                break
+            misleading |= wrong
+        page.around = [a or b for a, b in zip(page.around, out)]
+
+
 def tag_end(html: str, at: int, unclosed: set[int]) -> int:
     """Where the tag ends whose attributes begin at ``at``: after the first '>' outside quotes, or else after the first one.
 
@@ -131,33 +194,30 @@ def read_page(html: str) -> Page:
         if tag in _ENDS_P:
             close({"p"}, frozenset(("div", "section", "article", "td", "body")))
         own = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(html, inside, at - 1)}
-        names = f"{own.get('class', '')} {own.get('id', '')}"
         parent = stack[-1]
-        top = page.tags[parent] in ("", "html", "body") or tag == "header" and not open_tags["article"] + open_tags["main"]
+        in_article = open_tags["article"] + open_tags["main"] > 0
+        top = page.tags[parent] in ("", "html", "body") or tag == "header" and not in_article
         around = (page.around[parent] or tag in _AROUND or tag == "header" and top or own.get("role", "").lower() in _AROUND_ROLES
-                  or "hidden" in own or own.get("aria-hidden") == "true"
-                  or tag not in ("html", "body", "article", "main") and bool(names.strip()) and bool(_AROUND_NAMES.search(names)))
+                  or "hidden" in own or own.get("aria-hidden") == "true")
+        names = [] if tag in ("html", "body", "article", "main") else f"{own.get('class', '')} {own.get('id', '')}".split()
         label = ".".join([tag, *sorted(_NUMBER.sub("#", own.get("class", "")).split())])
         page.parents.append(parent)
         page.tags.append(tag)
         page.paths.append(f"{page.paths[parent]}>{label}" if len(stack) <= _DEEPEST else "")
         page.around.append(around)
+        page.names.append(telling_name(names, in_article))
         stack.append(len(page.tags) - 1)
         open_tags[tag] += 1
     if at < len(html):
         text.append(re.sub(r"<[a-zA-Z/!].*", "", html[at:], flags=re.S))  # a tag cut off by the end
     flush()
+    leave_out_named(page)
     return page
 
 
 def best_container(page: Page) -> int:
     """The innermost container that holds most of a page's running text; 0 (all) if there is none."""
-    score: Counter[int] = Counter()
-    for element, text, linked in page.blocks:
-        if not page.around[element]:
-            score[element] += max(0, len(text) - 2 * linked)
-    for element in range(len(page.tags) - 1, 0, -1):  # children come after their parents
-        score[page.parents[element]] += score[element]
+    score = running_text(page)
     best, under = 0, [0] * len(page.tags)
     for element in range(1, len(page.tags)):
         under[element] = under[page.parents[element]]

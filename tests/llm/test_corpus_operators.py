@@ -207,6 +207,23 @@ def test_unclosed_quotes_end_at_the_next_bracket():
     assert own_text("<p a='\"><b \"'>" * 50_000 + "<p>end").endswith("end")
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="has-sidebar"><article>{}</article><div class="sidebar"><p>Menu</div></div>',
+    '<div class="sidebar"><article>{}</article></div><div class="related"><p>Other</div>',
+    '<div class="content"><div class="elementor-widget">{}</div></div>',
+    '<div class="page"><div class="widget">{}</div><div class="widget"><p>Other</div></div>',
+    '<article><header class="entry-header header">{}</header></article><div id="comments"><article><p>' + "Nice! " * 30 + "</article></div>",
+])
+def test_names_do_not_exclude_the_article(page):
+    parts = ["Tea and milk", "How to pour one into the other, and when it is better not to."]  # made up
+    assert own_text("<body>" + page.format(f"<h1>{parts[0]}</h1><p>{parts[1]}</p>")) == "\n\n".join(parts)
+
+
+def test_a_name_that_most_text_has_excludes_nothing():
+    parts = [f"Part {i} of a page whose blocks all have one name." for i in range(4)]
+    assert own_text("<article>" + "".join(f'<div class="widget"><p>{part}</div>' for part in parts) + "</article>") == "\n\n".join(parts)
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: tight groups, single ones and unusable ones."""
