@@ -216,20 +216,38 @@ def read_page(html: str) -> Page:
 
 
 def best_container(page: Page) -> int:
-    """The innermost container that holds most of a page's running text; 0 (all) if there is none."""
+    """The innermost container that holds a page's whole article; 0 (all) if there is none.
+
+    The article is what lies in main elements, or else in article elements, if
+    they hold most of the running text, and the page's title if that stands
+    before them. Otherwise it is all running text and every title, so a short
+    lead beside the body counts too.
+    """
     score = running_text(page)
-    best, under = 0, [0] * len(page.tags)
-    for element in range(1, len(page.tags)):
-        under[element] = under[page.parents[element]]
-        if (under[element] == best and page.tags[element] in _CONTAINERS and not page.around[element]
-                and score[element] > 0.6 * score[best]):
-            best = under[element] = element
-    return best
+    titles = [element for element, _, _ in page.blocks if page.tags[element] == "h1" and not page.around[element]]
+    for tag in ("main", "article"):
+        inside, parts = [False] * len(page.tags), []
+        for element in range(1, len(page.tags)):
+            inside[element] = inside[page.parents[element]]
+            if page.tags[element] == tag and not inside[element] and not page.around[element]:
+                inside[element] = True
+                parts += [element] * (score[element] > 0)
+        if sum(score[element] for element in parts) > 0.6 * score[0]:
+            parts += [] if any(inside[element] for element in titles) else titles
+            break
+    else:
+        parts = titles + [element for element, text, linked in page.blocks if not page.around[element] and len(text) > 2 * linked]
+    held = [0] * len(page.tags)
+    for element in parts:
+        held[element] += 1
+    for element in range(len(page.tags) - 1, 0, -1):
+        held[page.parents[element]] += held[element]
+    return max((i for i, tag in enumerate(page.tags) if parts and tag in _CONTAINERS and held[i] == len(parts)), default=0)
 
 
 def text_in(page: Page, path: str | None) -> str:
-    """The text of all containers with this path, or of the page's own best one if it has none."""
-    chosen = {i for i, x in enumerate(page.paths) if x and x == path and not page.around[i]} or {best_container(page)}
+    """The text of all containers with this path and of the page's own best one, in page order."""
+    chosen = {i for i, x in enumerate(page.paths) if x and x == path and not page.around[i]} | {best_container(page)}
     within = [False] * len(page.tags)
     for element in range(len(page.tags)):
         within[element] = element in chosen or element > 0 and within[page.parents[element]]
@@ -239,10 +257,10 @@ def text_in(page: Page, path: str | None) -> str:
 def main_text(pages: DataFrame, url: str, html: str) -> DataFrame:
     """Add ``text``, the main text of every page, to the input's columns.
 
-    Each page names the container that holds most of its running text, as a
-    path of tags and classes with numbers generalised. The path that most pages
-    of a host name is the host's; its pages are then read again there. A page
-    without that path uses its own container. Menus, headers, footers,
+    Each page names the container that holds its whole article, as a path of
+    tags and classes with numbers generalised. The path that most pages of a
+    host name is the host's; its pages are then read again there and in their
+    own container, so the vote can add text but never cuts an article. Menus, headers, footers,
     sidebars, notices, adverts, forms and comments are left out, character
     references decoded, and blocks joined by an empty line.
 

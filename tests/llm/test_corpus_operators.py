@@ -224,6 +224,17 @@ def test_a_name_that_most_text_has_excludes_nothing():
     assert own_text("<article>" + "".join(f'<div class="widget"><p>{part}</div>' for part in parts) + "</article>") == "\n\n".join(parts)
 
 
+@pytest.mark.parametrize("outer", ["article", "main", 'div class="content"'])
+def test_titles_and_leads_beside_the_body_are_kept(outer):
+    body = "A long body, much longer than what stands before it. " * 5  # made up
+    html = f"<body><nav><a href=/>Home</a></nav><{outer}><h1><a href=/x>Title</a></h1><p>Lead</p><div class=body><p>{body}</div><p>End</{outer.split()[0]}>"
+    page = article_text.read_page(html)
+    for path in (None, page.paths[page.tags.index("div", page.tags.index("h1"))]):
+        assert article_text.text_in(page, path) == "\n\n".join(["Title", "Lead", body.strip(), "End"])
+    assert own_text(f"<body><nav>Menu</nav><main><h1>Title</h1><article><p>{body}</article></main>") == "Title\n\n" + body.strip()
+    assert own_text(f"<body><nav>Menu</nav><h1>Title</h1><article><p>{body}</article>") == "Title\n\n" + body.strip()
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: tight groups, single ones and unusable ones."""
