@@ -116,11 +116,18 @@ def build_graph(points: np.ndarray, seed: int = 3) -> tuple[np.ndarray, int]:
     return graph, start
 
 
+def distinct_vectors(x: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct rows of ``x``, how many copies each has, and the copies' ids, ascending, one row's after another's."""
+    x = np.ascontiguousarray(x + 0.0)  # no negative zeros
+    _, first, copy, counts = np.unique(x.view(f"V{x.itemsize * x.shape[1]}")[:, 0], return_index=True, return_inverse=True, return_counts=True)
+    return x[first], counts, ids[np.lexsort((ids, copy))]
+
+
 def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
     """For every row where ``query`` holds, the ``k`` other rows with the largest inner product.
 
-    Rows are dealt into shards of about SHARD vectors; each shard builds its
-    graph once, and blocks of queries search every shard. An extra component
+    Rows are dealt into shards of about SHARD vectors; each shard builds a graph
+    of its distinct vectors once, because copies would crowd each other out, and blocks of queries search every shard. An extra component
     makes all vectors equally long, so that the nearest by distance is the
     largest by inner product. What the shards return is scored again on the
     original vectors in double precision.
@@ -138,16 +145,16 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
     reach = about[1] or 0.0
 
     def index(table: pa.Table) -> pa.Table:
-        x = matrix(table["vector"])
+        x, copies, ids = distinct_vectors(matrix(table["vector"]), table["id"].to_numpy())
         points = np.column_stack([x, np.sqrt(np.maximum(0.0, reach - (x**2).sum(1)))]).astype(np.float32)
         graph, start = build_graph(points)
-        return pa.table({"shard": table["shard"][:1], "ids": pa.array([table["id"].to_numpy().tobytes()], pa.binary()),
+        return pa.table({"shard": table["shard"][:1], "ids": pa.array([ids.tobytes()], pa.binary()), "copies": pa.array([copies.astype(np.int64).tobytes()], pa.binary()),
                          "points": pa.array([x.tobytes()], pa.binary()), "graph": pa.array([graph.astype(np.int32).tobytes()], pa.binary()),
                          "start": pa.array([start], pa.int32())})
 
     graphs = stored(
         vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).select("shard", "id", "vector")
-        .groupBy("shard").applyInArrow(index, "shard int, ids binary, points binary, graph binary, start int"), "vector-graphs")
+        .groupBy("shard").applyInArrow(index, "shard int, ids binary, copies binary, points binary, graph binary, start int"), "vector-graphs")
     asked = (vectors.where("query").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
 
@@ -155,9 +162,11 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
         if not len(table) or not len(shard):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
         ids = np.frombuffer(shard["ids"][0].as_py(), np.int64)
-        x = np.frombuffer(shard["points"][0].as_py()).reshape(len(ids), -1)
+        copies = np.frombuffer(shard["copies"][0].as_py(), np.int64)
+        firsts = np.cumsum(copies) - copies
+        x = np.frombuffer(shard["points"][0].as_py()).reshape(len(copies), -1)
         points = np.column_stack([x, np.sqrt(np.maximum(0.0, reach - (x**2).sum(1)))]).astype(np.float32)
-        graph = np.frombuffer(shard["graph"][0].as_py(), np.int32).reshape(len(ids), -1)
+        graph = np.frombuffer(shard["graph"][0].as_py(), np.int32).reshape(len(copies), -1)
         q, own, out = matrix(table["vector"]), table["id"].to_numpy(), []
         for first in range(0, len(q), QUERIES):
             part = q[first : first + QUERIES]
@@ -166,12 +175,15 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
             row, at = np.nonzero(nodes >= 0)
             node = nodes[row, at]
             score = np.einsum("ij,ij->i", part[row], x[node])
-            real = ids[node] != own[first + row]
-            row, node, score = row[real], node[real], score[real]
-            order = np.lexsort((ids[node], -score, row))
-            row, node, score = row[order], node[order], score[order]
+            some = np.minimum(copies[node], k + 1)  # one may be the query itself
+            turn = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+            row, score, near = np.repeat(row, some), np.repeat(score, some), ids[np.repeat(firsts[node], some) + turn]
+            real = near != own[first + row]
+            row, near, score = row[real], near[real], score[real]
+            order = np.lexsort((near, -score, row))
+            row, near, score = row[order], near[order], score[order]
             place = np.arange(len(row)) - np.searchsorted(row, row)
-            out.append((own[first + row[place < k]], ids[node[place < k]], score[place < k]))
+            out.append((own[first + row[place < k]], near[place < k], score[place < k]))
         query_id, found, score = map(np.concatenate, zip(*out))
         return pa.table({"query_id": query_id, "id": found, "score": score})
 

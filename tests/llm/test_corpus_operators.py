@@ -287,6 +287,20 @@ def test_nearest_vectors(vectors):
     assert vector_search.nearest(frame.where("false"), "vec_id", "embedding", F.lit(True), 5).count() == 0
 
 
+def test_nearest_vectors_among_copies(spark):
+    draw = np.random.default_rng(5)
+    x = np.repeat(draw.normal(size=(203, 12)), [400, 300, 30, *[1] * 200], axis=0)[draw.permutation(930)]
+    x = (x / np.linalg.norm(x, axis=1, keepdims=True)).astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(frame, "vec_id", "embedding", F.col("vec_id") % 10 == 0, 20).toPandas()
+    hits = 0
+    for q, part in found.sort_values("rank").groupby("query_id"):
+        score = np.round(x @ x[q], 12)
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score, kind="stable")[:20]) & set(part.vec_id))  # ties go to the smaller key
+    assert found.query_id.nunique() == 93 and hits >= 0.98 * 93 * 20
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (-3, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
