@@ -18,23 +18,26 @@ DEGREE = 32
 RELAXED = 1.2
 BUILD_BEAM, SEARCH_BEAM = 48, 128
 QUERIES = 512
+#: Vectors so many times longer than a shard's median are compared with every query instead of joining its graph.
+LONG = 8
 
 
 def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam: int, start: int) -> tuple[np.ndarray, np.ndarray]:
     """Walk from ``start`` towards every query, all queries in step.
 
+    All points are equally long, so the nearest has the largest inner product.
     Each step opens the nearest node of a query's beam that is still closed and
-    adds its neighbours. Returns the beams, nearest first, and squared
-    distances. Missing entries are -1 and infinite.
+    adds its neighbours. Returns the beams, nearest first, and negative inner
+    products. Missing entries are -1 and infinite.
     """
-    n, norms = len(queries), (points**2).sum(1)
+    n = len(queries)
     rows = np.arange(n)
     nodes = np.full((n, beam), -1)
     far = np.full((n, beam), np.inf)
     opened = np.ones((n, beam), bool)
     seen = np.zeros((n, len(points) + 1), bool)  # the last column stands for no node
     nodes[:, 0], opened[:, 0], seen[:, start], seen[:, -1] = start, False, True, True
-    far[:, 0] = norms[start] - 2 * queries @ points[start]
+    far[:, 0] = -queries @ points[start]
     while len(rows):
         at = np.argmin(np.where(opened[rows], np.inf, far[rows]), axis=1)
         more = ~opened[rows, at]
@@ -45,7 +48,7 @@ def beam_search(points: np.ndarray, graph: np.ndarray, queries: np.ndarray, beam
         near = graph[nodes[rows, at]]
         new = ~seen[rows[:, None], near]
         seen[rows[:, None], near] = True
-        d = norms[near] - 2 * np.matmul(points[near], queries[rows][:, :, None])[:, :, 0]
+        d = -np.matmul(points[near], queries[rows][:, :, None])[:, :, 0]
         d = np.where(new, d, np.inf)
         all_far = np.concatenate([far[rows], d], 1)
         best = np.argpartition(all_far, beam - 1, axis=1)[:, :beam]
@@ -123,14 +126,22 @@ def distinct_vectors(x: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return x[first], counts, ids[np.lexsort((ids, copy))]
 
 
+def equally_long(x: np.ndarray) -> np.ndarray:
+    """Add a component that makes all vectors as long as the longest, and scale them to length 1."""
+    squares = (x**2).sum(1)
+    longest = squares.max()
+    return np.column_stack([x, np.sqrt(longest - squares)]) / np.sqrt(longest)
+
+
 def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
     """For every row where ``query`` holds, the ``k`` other rows with the largest inner product.
 
     Rows are dealt into shards of about SHARD vectors; each shard builds a graph
     of its distinct vectors once, because copies would crowd each other out, and blocks of queries search every shard. An extra component
-    makes all vectors equally long, so that the nearest by distance is the
-    largest by inner product. What the shards return is scored again on the
-    original vectors in double precision.
+    makes a shard's vectors equally long, so that the nearest by distance is the
+    largest by inner product. The few that are far longer than the rest would
+    make all others look alike; every query is compared with them directly.
+    Scores come from the original vectors in double precision.
 
     ``key`` is a unique long column and all vectors have one length. Returns
     ``query_id``, ``rank`` from 1, ``key`` and ``score``; ties go to the smaller
@@ -139,15 +150,13 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
     """
     vectors = stored(usable(rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"),
                                         F.coalesce(query, F.lit(False)).alias("query")).where("id is not null"), "vector"), "vectors")
-    longest = F.aggregate("vector", F.lit(0.0).cast("double"), lambda s, x: s + x.cast("double") * x.cast("double"))
-    about = vectors.agg(F.count("*"), F.max(longest), F.sum(F.col("query").cast("long"))).first()
-    shards, blocks = 1 + (about[0] - 1) // SHARD if about[0] else 1, 1 + (about[2] or 0) // QUERIES
-    reach = about[1] or 0.0
+    about = vectors.agg(F.count("*"), F.sum(F.col("query").cast("long"))).first()
+    shards, blocks = 1 + (about[0] - 1) // SHARD if about[0] else 1, 1 + (about[1] or 0) // QUERIES
 
     def index(table: pa.Table) -> pa.Table:
         x, copies, ids = distinct_vectors(matrix(table["vector"]), table["id"].to_numpy())
-        points = np.column_stack([x, np.sqrt(np.maximum(0.0, reach - (x**2).sum(1)))]).astype(np.float32)
-        graph, start = build_graph(points)
+        lengths = np.linalg.norm(x, axis=1)
+        graph, start = build_graph(equally_long(x[lengths <= LONG * np.median(lengths)]))
         return pa.table({"shard": table["shard"][:1], "ids": pa.array([ids.tobytes()], pa.binary()), "copies": pa.array([copies.astype(np.int64).tobytes()], pa.binary()),
                          "points": pa.array([x.tobytes()], pa.binary()), "graph": pa.array([graph.astype(np.int32).tobytes()], pa.binary()),
                          "start": pa.array([start], pa.int32())})
@@ -165,15 +174,23 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
         copies = np.frombuffer(shard["copies"][0].as_py(), np.int64)
         firsts = np.cumsum(copies) - copies
         x = np.frombuffer(shard["points"][0].as_py()).reshape(len(copies), -1)
-        points = np.column_stack([x, np.sqrt(np.maximum(0.0, reach - (x**2).sum(1)))]).astype(np.float32)
-        graph = np.frombuffer(shard["graph"][0].as_py(), np.int32).reshape(len(copies), -1)
+        lengths = np.linalg.norm(x, axis=1)
+        long = lengths > LONG * np.median(lengths)
+        short, long = np.flatnonzero(~long), np.flatnonzero(long)
+        points = equally_long(x[short])
+        graph = np.frombuffer(shard["graph"][0].as_py(), np.int32).reshape(len(short), -1)
         q, own, out = matrix(table["vector"]), table["id"].to_numpy(), []
         for first in range(0, len(q), QUERIES):
             part = q[first : first + QUERIES]
-            padded = np.column_stack([part, np.zeros(len(part))]).astype(np.float32)
+            padded = np.column_stack([part, np.zeros(len(part))])
             nodes, _ = beam_search(points, graph, padded, max(beam, 2 * k), shard["start"][0].as_py())
             row, at = np.nonzero(nodes >= 0)
-            node = nodes[row, at]
+            node = short[nodes[row, at]]
+            if len(long):
+                direct = part @ x[long].T
+                least = -np.partition(-direct, k, axis=1)[:, k:k + 1] if len(long) > k else -np.inf
+                more, at = np.nonzero(direct >= least)
+                row, node = np.concatenate([row, more]), np.concatenate([node, long[at]])
             score = np.einsum("ij,ij->i", part[row], x[node])
             some = np.minimum(copies[node], k + 1)  # one may be the query itself
             turn = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)

@@ -301,6 +301,21 @@ def test_nearest_vectors_among_copies(spark):
     assert found.query_id.nunique() == 93 and hits >= 0.98 * 93 * 20
 
 
+@pytest.mark.parametrize("longest", [1e4, 1e30])
+def test_long_vectors_do_not_blur_the_others(spark, longest):
+    x = np.random.default_rng(6).normal(size=(1500, 12))
+    x[:30] *= longest
+    x = x.astype(np.float32).astype(float)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(frame, "vec_id", "embedding", F.col("vec_id") % 10 == 0, 40).toPandas()
+    hits = 0
+    for q, part in found.groupby("query_id"):
+        score = x @ x[q]
+        score[q] = -np.inf
+        hits += len(set(np.argsort(-score)[:40]) & set(part.vec_id))
+    assert found.query_id.nunique() == 150 and hits >= 0.98 * 150 * 40
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (-3, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
