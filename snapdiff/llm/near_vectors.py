@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,7 +15,8 @@ from snapdiff.llm.vectors import matrix, usable
 from snapdiff.sources.tables import read_table
 
 LEAST_COSINE = 0.98
-PASSES = 12
+#: Share of the pairs at LEAST_COSINE that should meet in some pass.
+RECALL = 0.999
 #: Sorted vectors are compared in runs of RUN, and with OVERLAP of the next run.
 RUN, OVERLAP = 256, 64
 TILE = 1024
@@ -28,6 +31,17 @@ def sort_keys(unit: np.ndarray, seed: int) -> np.ndarray:
     return levels @ (_LEVELS ** np.arange(_HASHES - 1, -1, -1, dtype=np.int64))
 
 
+def passes_for(n: int) -> int:
+    """How many passes RECALL takes among ``n`` vectors.
+
+    The share of near pairs that meet in one pass falls as ``n`` grows. It was
+    measured on 5,000 to 400,000 vectors with a mean cosine of 0.5, which is
+    harder than evenly spread ones.
+    """
+    met = 0.442 * (max(n, 20_000) / 20_000) ** -0.212
+    return math.ceil(math.log(1 - RECALL) / math.log(1 - met))
+
+
 def stars(linked: np.ndarray) -> np.ndarray:
     """The smallest index that links connect each row of a small symmetric matrix to."""
     label = np.arange(len(linked))
@@ -113,7 +127,7 @@ def count_links(vectors: DataFrame, least: float) -> DataFrame:
     return met.groupBy(F.struct("component", "x", "y").alias("meeting")).applyInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
-def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE, passes: int = PASSES) -> DataFrame:
+def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float = LEAST_COSINE, passes: int | None = None) -> DataFrame:
     """Link vectors of equal label whose cosine is at least ``least``.
 
     Exact copies are told by a hash of 96 bits and compared as one vector.
@@ -121,7 +135,8 @@ def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float
     ``key`` is a unique long column. Returns ``key``, ``n_links`` (others linked
     directly), ``component_id`` (the smallest key that links lead to) and
     ``kept`` (whether that is the vector's own). No link below ``least`` is ever
-    used; a pair just above it can be missed if every pass sorts it apart.
+    used; a pair just above it can be missed if every pass sorts it apart. By
+    default the largest label decides how many ``passes`` there are.
     Rows whose label or vector is null, or whose vector is empty, zero or not
     finite, link with nothing; an empty table gives no rows.
     """
@@ -129,15 +144,17 @@ def near_groups(rows: DataFrame, key: str, vector: str, label: str, least: float
                         F.concat_ws(":", F.size(vector), F.col(label).cast("string")).alias("space"), F.col(label).isNotNull().alias("named"))
     same = ["code", "check"]
     coded = stored(usable(plain.where("named and id is not null"), "vector").select(
-        "id", F.xxhash64("space", "vector").alias("code"), F.hash("space", "vector").alias("check")), "vector-codes")
-    copies = stored(coded.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies")), "distinct-vectors")
+        "id", F.xxhash64("space", "vector").alias("code"), F.hash("space", "vector").alias("check"), F.xxhash64("space").alias("space")), "vector-codes")
+    copies = stored(coded.groupBy(*same).agg(F.min("id").alias("first"), F.count("*").alias("copies"), F.min("space").alias("space")), "distinct-vectors")
+    if passes is None:
+        passes = passes_for(copies.groupBy("space").count().agg(F.max("count")).first()[0] or 0)
     links = stored(links_found(plain.join(copies.select(F.col("first").alias("id")), "id"), least, passes), "vector-links")
     groups = components(links).withColumnRenamed("node", "first")
     members = copies.join(groups, "first").select(F.col("first").alias("id"), "copies", "component")
     counts = count_links(plain.select("id", "vector").join(members, "id"), least).withColumnRenamed("id", "first")
     known = copies.join(groups, "first", "left").join(counts, "first", "left").select(
         *same, F.coalesce("n", F.col("copies") - 1).alias("n"), F.coalesce("component", "first").alias("component"))
-    found = plain.select("id").join(coded.join(known, same).drop(*same), "id", "left")
+    found = plain.select("id").join(coded.join(known, same).drop(*same, "space"), "id", "left")
     component = F.coalesce("component", "id")
     return found.select(F.col("id").alias(key), F.coalesce("n", F.lit(0)).cast("long").alias("n_links"),
                         component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))

@@ -258,6 +258,22 @@ def test_near_vectors(vectors):
     assert near_vectors.near_groups(frame.where("false"), "vec_id", "embedding", "label").count() == 0
 
 
+def test_passes_find_near_pairs_of_large_labels():
+    draw, n, pairs = np.random.default_rng(2), 100_000, 4000
+    unit = lambda v: v / np.linalg.norm(v, axis=-1, keepdims=True)
+    x = unit(unit(draw.normal(size=64)) + unit(draw.normal(size=(n, 64))))  # a mean cosine of 0.5
+    aside = draw.normal(size=(pairs, 64))
+    aside = unit(aside - (aside * x[:pairs]).sum(1, keepdims=True) * x[:pairs])
+    x[-pairs:] = 0.98 * x[:pairs] + math.sqrt(1 - 0.98**2) * aside
+    found = np.zeros(pairs, bool)
+    for turn in range(near_vectors.passes_for(n)):
+        at = np.argsort(np.argsort(near_vectors.sort_keys(x, turn), kind="stable"))
+        low, high = np.sort([at[:pairs], at[-pairs:]], axis=0)
+        runs = high // near_vectors.RUN - low // near_vectors.RUN
+        found |= (runs == 0) | (runs == 1) & (high % near_vectors.RUN < near_vectors.OVERLAP)
+    assert found.mean() > 0.997  # 12 passes find 0.988
+
+
 def test_copies_of_vectors_link_like_any_others(spark):
     draw = np.random.default_rng(8)
     x = np.repeat(draw.normal(size=(6, 12)), [400, 1, 1, 30, 2, 1], axis=0)
