@@ -39,13 +39,15 @@ def block_count(rows: DataFrame, text: str) -> int:
     return 1 + size // BLOCK_BYTES
 
 
-def total_counts(blocks: DataFrame, parts: int, keys: Keys) -> DataFrame:
+def total_counts(blocks: DataFrame, parts: int, keys: Keys, answer: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> DataFrame:
     """Total counts of the keys of every block.
 
     ``keys`` gives a block's distinct keys in order and their counts. Returns
     ``block``, ``part`` and ``totals``, squeezed; all parts in order match the
     block's keys. Odd keys are also summed up: ``odd_keys`` and ``odd_total``
-    hold, once for each part, how many have a count and their sum.
+    hold, once for each part, how many have a count and their sum. ``answer``
+    can turn the distinct keys of a part and their totals into other numbers to
+    send back; keys with equal upper 32 bits are always in one part.
     """
 
     def send(table: pa.Table) -> pa.Table:
@@ -66,12 +68,13 @@ def total_counts(blocks: DataFrame, parts: int, keys: Keys) -> DataFrame:
         distinct, which = np.unique(np.concatenate(found), return_inverse=True)
         totals = np.bincount(which, counts, len(distinct)).astype(np.uint64)
         odd = (distinct & np.uint64(1)).astype(bool)
+        sent_back = (totals if answer is None else answer(distinct, totals))[which]
         cuts = np.cumsum([len(x) for x in found])[:-1]
         once = np.zeros(len(found), np.int64)
         once[0] = 1
         return pa.table({
             "block": table["block"], "part": table["part"],
-            "totals": pa.array([squeeze(x) for x in np.split(totals[which], cuts)], pa.binary()),
+            "totals": pa.array([squeeze(x) for x in np.split(sent_back, cuts)], pa.binary()),
             "odd_keys": once * int((totals[odd] > 0).sum()), "odd_total": once * int(totals[odd].sum()),
         })
 

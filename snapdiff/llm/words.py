@@ -23,7 +23,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
-_BYTE_BASE, _WORD_BASE, _CHECK_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
+_WORD_BASE, _CHECK_BASE = 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -55,6 +55,23 @@ def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray, base: i
     return mix((sums[end] - sums[start]) * back[start] + (end - start).astype(np.uint64))
 
 
+#: A random number for each byte at each of the first places of a word.
+_PLACES = mix(np.arange(1, (1 << 14) + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(64, 256)
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One hash for each word: the sum of random numbers that stand for its bytes and their places."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    place = np.arange(sizes.sum()) - np.repeat(before, sizes)
+    values = _PLACES[place & 63, data[place + np.repeat(starts, sizes)]]
+    if len(far := np.flatnonzero(place >= 64)):
+        values[far] = mix(values[far] + (place[far] >> 6).astype(np.uint64))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return mix(sums[before + sizes] - sums[before] + sizes.astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of some consecutive texts, in order."""
@@ -99,14 +116,17 @@ def texts(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data[at[0] : at[-1]], at - at[0]
 
 
-def read_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Iterator[Words]:
-    """The words of every text of a column; ``lower`` folds A-Z first."""
+def read_words(column: pa.Array | pa.ChunkedArray, lower: bool = False, space: np.ndarray = _SPACE) -> Iterator[Words]:
+    """The words of every text of a column; ``lower`` folds A-Z first.
+
+    ``space`` marks the byte values that stand between words.
+    """
     data, offsets = texts(column)
     first, n = 0, len(offsets) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + SLICE_BYTES, "right")) - 1)
         part, at = data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
-        inside = ~_SPACE[part]
+        inside = ~space[part]
         begins, finishes = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         finishes[:-1] &= ~inside[1:]
@@ -114,8 +134,8 @@ def read_words(column: pa.Array | pa.ChunkedArray, lower: bool = False) -> Itera
         begins[edges] = inside[edges]
         finishes[edges - 1] = inside[edges - 1]
         starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes) + 1
-        values = (_LOWER[part] if lower else part).astype(np.uint64) + np.uint64(1)
-        yield Words(first, np.searchsorted(starts, at), range_hashes(values, starts, ends, _BYTE_BASE), starts, ends, part, at)
+        hashes = word_hashes(_LOWER[part] if lower else part, starts, ends)
+        yield Words(first, np.searchsorted(starts, at), hashes, starts, ends, part, at)
         first = last
 
 
