@@ -212,7 +212,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     least = met.where("centre <> node").groupBy("node").agg(F.max_by("centre", "rank").alias("centre"))
     links = stored(similar(least.select(F.col("centre").alias("a"), F.col("node").alias("b")), linked, percent), "similar-texts")
     groups = components(links)
-    summaries = linked.select("node", "bits")
+    summaries = linked.select("node", "n", "bits").join(groups, "node", "left").select("node", "n", "bits", F.coalesce("component", "node").alias("group"))
 
     def possible() -> Column:
         """Similar sets differ in few shingles, and in at least as many as their summaries do."""
@@ -221,20 +221,30 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
         return ((100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
                 & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
-    for every in (False, True):
-        labelled = met.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-        mixed = labelled.groupBy("point").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("point")
-        rest = labelled.join(mixed, "point").join(summaries, "node")
-        side = lambda x: rest.select("point", *(F.col(name).alias(f"{name}_{x}") for name in ("node", "n", "group", "leads", "centre", "bits")))
-        left = side("a").where("leads_a") if every else side("a").where("node_a = centre_a")
-        apart = left.join(side("b"), "point").where((F.col("group_a") != F.col("group_b")) & possible())
-        if every:
-            apart = apart.where("n_a <= n_b")
-        pairs = apart.select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct()
-        more = stored(similar(pairs, linked, percent), "similar-texts")
-        if not more.isEmpty():
-            links = links.unionAll(more)
-            groups = components(links)
+    side = lambda rows, x: rows.select(*(F.col(name).alias(f"{name}_{x}") for name in rows.columns))
+    # then with the typical one at every point, each pair once
+    central = met.where("centre <> node").select(F.col("node").alias("node_a"), F.col("centre").alias("node_b")).distinct()
+    central = central.join(side(summaries, "a"), "node_a").join(side(summaries, "b"), "node_b").where((F.col("group_a") != F.col("group_b")) & possible())
+    more = stored(similar(central.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
+    if not more.isEmpty():
+        links = links.unionAll(more)
+        groups = components(links)
+
+    # last, where texts of different groups still meet, with all of those
+    labelled = met.select("point", "node", "n", "leads").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
+    mixed = labelled.groupBy("point").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("point")
+    rest = stored(labelled.join(mixed, "point"), "mixed-points")
+    places = rest.groupBy("node").agg(F.collect_set("point").alias("points"), F.collect_set(F.when(F.col("leads"), F.col("point"))).alias("leading"))
+    rest = rest.join(places.join(summaries.select("node", "bits"), "node"), "node")
+    left = side(rest.where("leads").drop("leads", "points"), "a").withColumnRenamed("point_a", "point")
+    right = side(rest.drop("leads", "leading"), "b").withColumnRenamed("point_b", "point")
+    shorter = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
+    # two texts can meet at many points and are compared for the first of them
+    first = F.array_min(F.array_intersect("leading_a", "points_b")) == F.col("point")
+    pairs = left.join(right, "point").where((F.col("group_a") != F.col("group_b")) & shorter & possible() & first)
+    more = stored(similar(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
+    if not more.isEmpty():
+        groups = components(links.unionAll(more))
 
     sizes = sets.select("node", "n")
     owned = texts.select("key", "node").join(sizes, "node", "left").join(groups, "node", "left").select(
