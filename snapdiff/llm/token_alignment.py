@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from snapdiff.llm.shared_counts import block_count, in_key_order, squeeze, total_counts, unsqueeze
+from snapdiff.llm.shared_counts import block_count, in_key_order, total_counts
 from snapdiff.llm.staging import in_small_batches, stored
 from snapdiff.llm.tokens import VOCABULARY, encoder, tokenizer_dir
 from snapdiff.sources.tables import read_table
@@ -46,6 +46,24 @@ def piece_encoder(model: bytes) -> tuple[object, list[bytes]]:
     return _pieces[key]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Bytes of non-negative integers, in the smallest width that holds them."""
+    raw = values.astype(np.min_scalar_type(values.max(initial=0)).newbyteorder("<")).tobytes()
+    return bytes([len(raw) // max(1, len(values))]) + len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
+
+
+def unpack(data: bytes) -> np.ndarray:
+    raw = pa.decompress(data[9:], int.from_bytes(data[1:9], "little"), codec="zstd", asbytes=True)
+    return np.frombuffer(raw, f"<u{data[0] or 1}").astype(np.int64)
+
+
+def mark(places: np.ndarray, size: int) -> np.ndarray:
+    """A bit for each of ``size`` tokens: whether it ends a group."""
+    bits = np.zeros(size, bool)
+    bits[places] = True
+    return np.packbits(bits)
+
+
 def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Indexes into ``a`` and ``b`` of all ends that both sequences have.
 
@@ -168,12 +186,11 @@ def align(rows: DataFrame, text: str, a_file: str, b_file: str) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not len(batch):
+                continue
             found = align_texts(batch.column("text").fill_null("").to_pylist(), *(file.value for file in files))
-            columns = [[], [], [], []]
-            for each in found:
-                for column, values in zip(columns, each):
-                    column.append(squeeze(values if column is columns[0] or column is columns[1] else np.diff(values, prepend=-1)))
-            yield pa.RecordBatch.from_arrays([batch.column("kept"), *(pa.array(column, pa.binary()) for column in columns)],
+            rows = [tuple(map(pack, (a, b, mark(last_a, len(a)), mark(last_b, len(b))))) for a, b, last_a, last_b in found]
+            yield pa.RecordBatch.from_arrays([batch.column("kept"), *(pa.array(column, pa.binary()) for column in zip(*rows))],
                                              names=["kept", "a", "b", "group_a", "group_b"])
 
     aligned = stored(plain.mapInArrow(encode, f"kept {kept_type}, a binary, b binary, group_a binary, group_b binary")
@@ -181,8 +198,9 @@ def align(rows: DataFrame, text: str, a_file: str, b_file: str) -> DataFrame:
     blocks = aligned.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int"))
 
     def read(row: dict) -> tuple[np.ndarray, ...]:
-        a, b, size_a, size_b = (unsqueeze(row[name]).astype(np.int64) for name in ("a", "b", "group_a", "group_b"))
-        return a, b, np.cumsum(size_a) - 1, np.cumsum(size_b) - 1
+        a, b, ends_a, ends_b = (unpack(row[name]) for name in ("a", "b", "group_a", "group_b"))
+        last = lambda bits, size: np.flatnonzero(np.unpackbits(bits.astype(np.uint8), count=size))
+        return a, b, last(ends_a, len(a)), last(ends_b, len(b))
 
     def links(a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray) -> np.ndarray:
         return (((b[last_b].astype(np.uint64) * _SPREAD) & _LOW) << np.uint64(32)) | a[last_a].astype(np.uint64)
