@@ -32,16 +32,30 @@ def _decimal_digits(dtype: T.DataType) -> tuple[int, int] | None:
     return None
 
 
+def _nullable(dtype: T.DataType) -> T.DataType:
+    """The type with every element, map value and field inside it nullable."""
+    if isinstance(dtype, T.ArrayType):
+        return T.ArrayType(_nullable(dtype.elementType), True)
+    if isinstance(dtype, T.MapType):
+        return T.MapType(_nullable(dtype.keyType), _nullable(dtype.valueType), True)
+    if isinstance(dtype, T.StructType):
+        return T.StructType([T.StructField(f.name, _nullable(f.dataType), True) for f in dtype.fields])
+    return dtype
+
+
 def common_type(name: str, old: T.DataType, new: T.DataType, is_key: bool) -> T.DataType:
     """Type both sides of a column are compared and returned in.
 
-    Equal types stay. Integral types widen to the larger one; an integral or a
+    Equal types stay; nested ones that differ only in what may be NULL inside
+    them become the one that allows it everywhere. Integral types widen to the larger one; an integral or a
     decimal against a decimal widens to a decimal holding both, and is an error
     where that takes more than 38 digits. A floating type against any numeric widens to DOUBLE, except for a
     key column, where it would lose precision and change which rows match.
     """
     if old == new:
         return old
+    if _nullable(old) == _nullable(new):
+        return _nullable(old)
     numeric = (T.NumericType,)
     if isinstance(old, numeric) and isinstance(new, numeric):
         fractional = (T.FloatType, T.DoubleType)

@@ -18,6 +18,7 @@ from snapdiff.sources.catalog import (
     conform_to_spec,
     field_order,
     object_spec,
+    schema_versions,
     valid_on,
 )
 from snapdiff.sources.tables import fresh_path, read_table
@@ -52,6 +53,11 @@ def catalog_current_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_audit(catalog(spark, tables_dir), RUN_DATE)
 
 
+def catalog_schema_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each object's definition, to read archived snapshots by."""
+    return schema_versions(read_table(spark, tables_dir, "field_catalog"))
+
+
 def customer_typed_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The old customer snapshot conformed to its current declared fields and types."""
     spec = object_spec(catalog(spark, tables_dir), SYSTEM, OBJECT, RUN_DATE)
@@ -159,3 +165,24 @@ WITH checked AS (
                 THEN 'segment' END) AS missing
   FROM customer_new)
 SELECT * FROM checked WHERE missing <> ''"""
+
+CATALOG_SCHEMA_VERSIONS_SQL = """
+WITH r AS (
+  SELECT *, coalesce(start_date, DATE '0001-01-01') AS s, coalesce(end_date, DATE '9999-12-31') AS e
+  FROM (SELECT DISTINCT * FROM field_catalog WHERE active_flag)),
+v AS (SELECT * FROM r WHERE s < e),
+d AS (SELECT DISTINCT schema_system_name, object_name, unnest([s, e]) AS a FROM v),
+steps AS (SELECT *, lead(a) OVER (PARTITION BY schema_system_name, object_name ORDER BY a) AS b FROM d),
+defs AS (
+  SELECT schema_system_name, object_name, a, b,
+         string_agg(object_fields || ' ' || object_data_type, ',' ORDER BY object_fields_order, object_fields, object_data_type) AS fields,
+         string_agg(object_fields, ',' ORDER BY object_fields_order, object_fields, object_data_type) FILTER (is_pk) AS key_fields
+  FROM steps JOIN v USING (schema_system_name, object_name) WHERE b IS NOT NULL AND s <= a AND b <= e GROUP BY ALL),
+marked AS (
+  SELECT *, CASE WHEN lag(b) OVER w = a AND lag(fields) OVER w = fields AND lag(key_fields) OVER w IS NOT DISTINCT FROM key_fields
+                 THEN 0 ELSE 1 END AS begins
+  FROM defs WINDOW w AS (PARTITION BY schema_system_name, object_name ORDER BY a)),
+runs AS (SELECT *, sum(begins) OVER (PARTITION BY schema_system_name, object_name ORDER BY a) AS version FROM marked)
+SELECT schema_system_name, object_name, nullif(min(a), DATE '0001-01-01') AS valid_from,
+       nullif(max(b), DATE '9999-12-31') AS valid_to, fields, key_fields
+FROM runs GROUP BY schema_system_name, object_name, version, fields, key_fields"""

@@ -18,16 +18,18 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from snapdiff.functions.compare import keys_equal
 from snapdiff.operators.diff import SnapshotPair, quote
 from snapdiff.operators.quality import mandatory_check
-from snapdiff.sources.catalog import ObjectSpec, conform_to_spec, object_spec
+from snapdiff.sources.catalog import ObjectSpec, conform_to_spec, current_rows, object_spec
 from snapdiff.sources.csv import LOSSLESS, read_delimited, write_delimited
 from snapdiff.sources.tables import parsed_once, path_exists
 
@@ -202,3 +204,35 @@ def snapshot_keys(keys: Sequence[str] | str) -> tuple[str, ...]:
     if isinstance(keys, str):
         keys = [k.strip() for k in keys.split(",")]
     return tuple(keys)
+
+
+def run_catalog_jobs(spark: SparkSession, catalog: DataFrame, run_date: str | dt.date, landing_root: str, output_root: str,
+                     old: str = "old", new: str = "new", at_once: int = 4) -> DataFrame:
+    """Diff every catalog object whose snapshots have landed and report its changes.
+
+    An object's snapshots lie in the folders ``old`` and ``new`` of its catalog
+    path below ``landing_root``; objects without both are passed over. Each one
+    goes through :func:`run_catalog_cdc_job`, with its changelog and quarantine
+    under ``output_root``. Several run at once, so that small objects do not
+    leave the cluster idle.
+
+    Returns ``schema_system_name``, ``object_name``, ``cdc`` and ``rows`` for
+    each kind of change that an object has.
+    """
+    objects = (current_rows(catalog, run_date).where("file_path is not null").groupBy("schema_system_name", "object_name")
+               .agg(F.min("file_path").alias("path")).orderBy("schema_system_name", "object_name").collect())  # one row per object
+
+    def run(entry: Row) -> list[tuple]:
+        system, name, path = entry
+        landed = f"{landing_root.rstrip('/')}/{path.strip('/')}"
+        if not all(path_exists(spark, f"{landed}/{side}") for side in (old, new)):
+            return []
+        target = f"{output_root.rstrip('/')}/{path.strip('/')}"
+        changes = run_catalog_cdc_job(spark, catalog, CatalogJobSpec(
+            system, name, run_date, f"{landed}/{old}", f"{landed}/{new}", f"{target}/changelog", f"{target}/quarantine"))
+        return [(system, name, row["cdc"], row["count"]) for row in changes.groupBy("cdc").count().collect()]
+
+    with ThreadPoolExecutor(at_once) as pool:
+        found = list(pool.map(inheritable_thread_target(run), objects))
+    return spark.createDataFrame([row for rows in found for row in rows],
+                                 "schema_system_name string, object_name string, cdc string, rows bigint")

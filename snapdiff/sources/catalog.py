@@ -18,7 +18,7 @@ import datetime as dt
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -144,6 +144,38 @@ def catalog_audit(catalog: DataFrame, date: str | dt.date) -> DataFrame:
     )
 
 
+def schema_versions(catalog: DataFrame) -> DataFrame:
+    """Every version of each object's definition with the period in which it holds.
+
+    Uses active rows, exact repeats once. ``fields`` lists names and types in
+    column order, ``key_fields`` the key's names; a period lasts as long as both
+    stay the same without a gap. ``valid_from`` and ``valid_to`` (exclusive) are
+    NULL where open. The rows of an object are compared with its own dates only,
+    so the work follows the catalog's size, not that of the data it describes.
+    """
+    obj = ["schema_system_name", "object_name"]
+    day = lambda name, bound: F.coalesce(F.unix_date(name), F.lit(bound))
+    first, last = -(1 << 31), (1 << 31) - 1
+    rows = (catalog.where("active_flag").dropDuplicates()
+            .withColumn("starts", day("start_date", first)).withColumn("ends", day("end_date", last)).where("starts < ends"))
+    dates = rows.select(*obj, F.explode(F.array("starts", "ends")).alias("from")).distinct()
+    steps = dates.withColumn("to", F.lead("from").over(Window.partitionBy(*obj).orderBy("from"))).where("`to` is not null")
+    text = lambda values, show: F.array_join(F.transform(F.array_sort(values), show), ",")
+    column = F.struct("object_fields_order", "object_fields", "object_data_type")
+    name = lambda x: x["object_fields"]
+    defined = (steps.join(rows, obj).where((F.col("starts") <= F.col("from")) & (F.col("to") <= F.col("ends")))
+               .groupBy(*obj, "from", "to").agg(
+                   text(F.collect_list(column), lambda x: F.concat(name(x), F.lit(" "), x["object_data_type"])).alias("fields"),
+                   F.when(F.max(F.col("is_pk")), text(F.collect_list(F.when(F.col("is_pk"), column)), name)).alias("key_fields")))
+    ordered = Window.partitionBy(*obj).orderBy("from")
+    before = lambda name: F.lag(name).over(ordered)
+    goes_on = F.col("from").eqNullSafe(before("to")) & F.col("fields").eqNullSafe(before("fields")) & F.col("key_fields").eqNullSafe(before("key_fields"))
+    numbered = defined.withColumn("begins", (~goes_on).cast("int")).withColumn("version", F.sum("begins").over(ordered))
+    date = lambda value, bound: F.when(value != bound, F.date_from_unix_date(value))
+    return numbered.groupBy(*obj, "version", "fields", "key_fields").agg(F.min("from").alias("from"), F.max("to").alias("to")).select(
+        *obj, date(F.col("from"), first).alias("valid_from"), date(F.col("to"), last).alias("valid_to"), "fields", "key_fields")
+
+
 _SIMPLE_TYPES = {
     "string": T.StringType(),
     "text": T.StringType(),
@@ -278,7 +310,7 @@ def object_spec(
         source_type=first["source_type"],
         delimiter=first["file_delimiter"],
         header=bool(first["is_file_header"]),
-        path=first["file_path"],
+        path=next((r["file_path"] for r in rows if r["file_path"] is not None), None),
     )
 
 

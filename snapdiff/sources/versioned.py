@@ -6,15 +6,14 @@ Each version names a *base* (a full copy of the rows) and, optionally, a
     <root>/v000001-<id>/data/     a base written by version 1
     <root>/v000003-<id>/state/    the state written by version 3
     <root>/_log/                  one small parquet file per committed version
-    <root>/landed/                feed rows that a stream delivered
 
 A version may reuse an earlier version's base and only write a new state,
 which keeps a commit's cost proportional to what changed rather than to the
 table. A version becomes visible only when its log record is written, after
 everything it names is complete, so readers never see a half-written version
 and a writer that stops midway leaves only an unreferenced folder behind. The
-log also records which feed batches each version applied, so a restarted job
-can tell what is already done. One writer per table is
+log also records which feed batches each version applied or withdrew, so a
+restarted job can tell what is already done. One writer per table is
 assumed.
 
 Everything is written through Spark's file committers, so the layout works on
@@ -39,6 +38,7 @@ LOG_SCHEMA = T.StructType(
         T.StructField("state_path", T.StringType(), True),
         T.StructField("batches", T.ArrayType(T.StringType()), True),
         T.StructField("committed_at", T.TimestampType(), False),
+        T.StructField("withdrawn", T.StringType(), True),
     ]
 )
 
@@ -50,7 +50,6 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.log_path = f"{self.root}/_log"
-        self.landing_path = f"{self.root}/landed"
         self._latest = None
 
     def log(self) -> DataFrame:
@@ -96,7 +95,8 @@ class VersionedTable:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, data_path: str | None, state_path: str | None = None, batches: list[str] | None = None) -> int:
+    def commit(self, data_path: str | None, state_path: str | None = None, batches: list[str] | None = None,
+               withdrawn: str | None = None) -> int:
         """Record a new version; ``data_path=None`` keeps the current base."""
         latest = self.latest()
         version = 0 if latest is None else latest["version"] + 1
@@ -104,7 +104,7 @@ class VersionedTable:
             if latest is None:
                 raise ValueError("the first version needs a base")
             data_path = latest["data_path"]
-        row = (version, data_path, state_path, sorted(batches or []), dt.datetime.now(dt.timezone.utc))
+        row = (version, data_path, state_path, sorted(batches or []), dt.datetime.now(dt.timezone.utc), withdrawn)
         record = self.spark.createDataFrame([row], LOG_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(self.log_path)
         self._latest = record.first()

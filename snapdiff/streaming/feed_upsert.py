@@ -1,39 +1,25 @@
 """Keep a table current from a changelog feed read as a stream.
 
-Each micro-batch is appended, as delivered, to the table's landing folder; that
-costs what was delivered and rewrites nothing. Reading the table upserts and
-deletes by the landed rows on top of the last stored version, so a micro-batch
-takes effect as soon as it has landed.
-
-Validity, conflicts and winners are decided over everything landed. The table
-is therefore the one that the batch merge gives for the same rows, however a
-delivery is split into files and micro-batches and in whatever order they come.
-Exact repeated rows count once, so a replayed micro-batch, a repeated delivery
-or a new checkpoint on an existing table changes nothing and loses nothing.
-
-``settle_deliveries`` merges batches that are complete into a stored version,
-which keeps reads from working through the whole history of the feed.
+Every micro-batch upserts and deletes the rows of the keys it touches in the
+stored table, and writes the feed rows of those keys that cannot be applied to
+the quarantine beside it. Validity, conflicts and winners are decided over all
+feed rows of a key that have landed, so the table is the one that the batch
+merge gives for the same rows, however deliveries are split, ordered or
+repeated. Late rows need no watermark: they are weighed like all others.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from snapdiff.operators.feed import (
-    FeedLayout,
-    advance_state,
-    current_rows,
-    invalid_rows,
-    latest_changes,
-    newer_than_state,
-    valid_changes,
-)
-from snapdiff.plans.feed_jobs import LAYOUT, pending_changes, read_current, run_merge_job
-from snapdiff.sources.tables import path_exists
-from snapdiff.sources.versioned import VersionedTable
+from snapdiff.operators.bursts import change_bursts
+from snapdiff.operators.feed import FeedLayout, advance_state, classify, current_rows, invalid_rows, latest_changes, valid_changes
+from snapdiff.plans.feed_jobs import LAYOUT
+from snapdiff.streaming.keyed_store import Derive, KeyedStore
+
+ROWS, QUARANTINE, BURSTS = "rows", "quarantine", "bursts"
 
 
 def read_feed_stream(
@@ -46,43 +32,20 @@ def read_feed_stream(
     return reader.parquet(path)
 
 
-def landed_changes(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame | None:
-    """Landed feed rows that no stored version contains yet; ``None`` before the first delivery."""
-    if not path_exists(table.spark, table.landing_path):
-        return None
-    return pending_changes(table, table.spark.read.parquet(table.landing_path), layout)
-
-
-def read_streamed(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame:
-    """The current rows: the last stored version with all landed changes applied."""
-    changes = landed_changes(table, layout)
-    if changes is None:
-        return read_current(table, layout)
-    state = table.read_state()
-    winners = latest_changes(valid_changes(changes, layout), layout).drop("changes")
-    state = advance_state(state, newer_than_state(winners, state, layout), layout)
-    return current_rows(table.read_base(), state, layout)
+def read_streamed(spark: SparkSession, table_root: str, layout: FeedLayout = LAYOUT) -> DataFrame:
+    """The current rows, as the last micro-batch stored them."""
+    return KeyedStore(spark, table_root, layout.key).read(ROWS)
 
 
-def quarantined_changes(table: VersionedTable, layout: FeedLayout = LAYOUT) -> DataFrame | None:
-    """Landed rows that cannot be applied, with the reason; settled ones lie beside their version."""
-    changes = landed_changes(table, layout)
-    return None if changes is None else invalid_rows(changes, layout)
+def quarantined_changes(spark: SparkSession, table_root: str, layout: FeedLayout = LAYOUT) -> DataFrame:
+    """The landed feed rows that cannot be applied, with the reason."""
+    return KeyedStore(spark, table_root, layout.key).read(QUARANTINE)
 
 
-def settle_deliveries(
-    spark: SparkSession, table_root: str, through: object, layout: FeedLayout = LAYOUT, fold: bool = False
-) -> DataFrame:
-    """Merge the landed batches up to ``through`` into a new stored version.
-
-    Call it for batches that have arrived completely: rows of a settled batch
-    that land later are not read again. Returns the current table.
-    """
-    table = VersionedTable(spark, table_root)
-    changes = landed_changes(table, layout)
-    if changes is not None:
-        run_merge_job(spark, table_root, None, changes.where(F.col(layout.batch) <= F.lit(through)), layout, fold)
-    return read_streamed(VersionedTable(spark, table_root), layout)
+def follow(stream: DataFrame, store: KeyedStore, derive: Derive, checkpoint: str, available_now: bool) -> StreamingQuery:
+    """Start a stream whose micro-batches go into ``store``."""
+    writer = stream.writeStream.foreachBatch(lambda rows, _: store.deliver(rows, derive)).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def start_feed_upsert(
@@ -90,24 +53,35 @@ def start_feed_upsert(
     table_root: str,
     checkpoint: str,
     initial: DataFrame | None = None,
+    layout: FeedLayout = LAYOUT,
     available_now: bool = False,
+    parts: int = 64,
 ) -> StreamingQuery:
-    """Start a stream that lands each micro-batch in the table at ``table_root``.
+    """Start a stream that keeps the table at ``table_root`` current.
 
-    ``initial`` becomes version 0 when the table has no version yet.
+    ``initial`` is stored first when there is no table yet, in ``parts`` parts.
     """
-    table = VersionedTable(feed_stream.sparkSession, table_root)
-    if table.latest() is None:
+    store = KeyedStore(feed_stream.sparkSession, table_root, layout.key)
+    if not store.log:
         if initial is None:
             raise ValueError(f"no table under {table_root} and no initial rows given")
-        table.create(initial)
+        nothing = feed_stream.sparkSession.createDataFrame([], feed_stream.schema)
+        store.create({ROWS: initial, QUARANTINE: invalid_rows(nothing, layout)}, parts)
 
-    def land(rows: DataFrame, epoch_id: int) -> None:
-        rows.write.mode("append").parquet(table.landing_path)
+    def derive(changes: DataFrame, first: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        checked = classify(changes, layout)
+        winners = latest_changes(valid_changes(changes, layout, checked), layout).drop("changes")
+        return {ROWS: current_rows(first[ROWS], advance_state(None, winners, layout), layout),
+                QUARANTINE: invalid_rows(changes, layout, checked)}
 
-    writer = feed_stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return follow(feed_stream, store, derive, checkpoint, available_now)
+
+
+def finished(query: StreamingQuery) -> None:
+    """Wait until a stream has taken everything there is now."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def upsert_until_caught_up(
@@ -116,10 +90,24 @@ def upsert_until_caught_up(
     checkpoint: str,
     initial: DataFrame | None = None,
     layout: FeedLayout = LAYOUT,
+    parts: int = 64,
 ) -> DataFrame:
     """Process everything the stream has now, then return the current table."""
-    query = start_feed_upsert(feed_stream, table_root, checkpoint, initial, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return read_streamed(VersionedTable(feed_stream.sparkSession, table_root), layout)
+    finished(start_feed_upsert(feed_stream, table_root, checkpoint, initial, layout, True, parts))
+    return read_streamed(feed_stream.sparkSession, table_root, layout)
+
+
+def watch_bursts(feed_stream: DataFrame, root: str, checkpoint: str, layout: FeedLayout = LAYOUT,
+                 within: str = "24 hours", parts: int = 64) -> DataFrame:
+    """Take everything the stream has now and return all bursts of changes found so far.
+
+    See :func:`snapdiff.operators.bursts.change_bursts`. A late row can start,
+    extend or join bursts; the bursts of its key are then replaced.
+    """
+    find = lambda changes: change_bursts(changes, layout.key, layout.extracted_at, within)
+    session = feed_stream.sparkSession
+    store = KeyedStore(session, root, layout.key)
+    if not store.log:
+        store.create({BURSTS: find(session.createDataFrame([], feed_stream.schema))}, parts)
+    finished(follow(feed_stream, store, lambda changes, _: {BURSTS: find(changes)}, checkpoint, True))
+    return store.read(BURSTS)

@@ -19,33 +19,27 @@ def frame(spark, data, schema=KV):
     return spark.createDataFrame(data, schema)
 
 
-def test_sample_customer_pair(spark):
-    # Made-up customers: one unchanged, one gone, one changed, two new.
-    old = frame(
-        spark,
-        [(71, "Ida Holm", "3 Quay St"), (72, "Omar Reyes", "9 Mill Rd"), (75, "Noor Aziz", "1 Hill Ln")],
-        "CustomerID int, Name string, Address string",
-    )
-    new = frame(
-        spark,
-        [
-            (71, "Ida Holm", "3 Quay St"),
-            (78, "Lena Voss", "3 Quay St"),
-            (79, "Tom Baker", "5 Elm Way"),
-            (75, "Noor Aziz-Lind", "22 Bay Ct"),
-        ],
-        "CustomerID int, Name string, Address string",
-    )
-    out = diff(old, new, ["CustomerID"])
-    assert out.columns == ["CustomerID", "Name", "Address", "cdc"]
-    assert rows(out) == Counter(
-        [
-            (72, "Omar Reyes", "9 Mill Rd", "D"),
-            (79, "Tom Baker", "5 Elm Way", "I"),
-            (78, "Lena Voss", "3 Quay St", "I"),
-            (75, "Noor Aziz-Lind", "22 Bay Ct", "U"),
-        ]
-    )
+def test_each_kind_of_change(spark):
+    # Made-up stock counts of a warehouse.
+    schema = "shelf string, slot int, item string, pieces int"
+    old = frame(spark, [("A", 1, "bolt", 40), ("A", 2, "nut", 12), ("A", 3, "washer", 7), ("B", 1, "rivet", 0), ("B", 2, None, None)], schema)
+    new = frame(spark, [("B", 2, None, None), ("A", 3, "washer", 9), ("A", 1, "bolt", 40), ("C", 1, "nut", 12), ("B", 1, "screw", 0), ("C", 2, "pin", 3)], schema)
+    out = diff(old, new, ["shelf", "slot"])
+    assert out.columns == ["shelf", "slot", "item", "pieces", "cdc"]
+    assert rows(out) == Counter([("A", 2, "nut", 12, "D"), ("A", 3, "washer", 9, "U"), ("B", 1, "screw", 0, "U"), ("C", 1, "nut", 12, "I"), ("C", 2, "pin", 3, "I")])
+
+
+@pytest.mark.parametrize("kind, value, other", [
+    ("map<string,bigint>", "map('a', 1L)", "map('a', 2L)"),
+    ("array<int>", "array(1, 2)", "array(1)"),
+    ("struct<x:int,y:array<string>>", "named_struct('x', 1, 'y', array('a'))", "named_struct('x', 1, 'y', array('b'))"),
+])
+def test_nested_columns_may_differ_in_what_can_be_null(spark, kind, value, other):
+    """A literal's elements are never NULL by type, a declared column's may be."""
+    old = spark.sql(f"SELECT 1 AS k, {value} AS v UNION ALL SELECT 2, {value}")
+    new = spark.createDataFrame(spark.sql(f"SELECT 1 AS k, {value} AS v UNION ALL SELECT 2, {other}").collect(), f"k int, v {kind}")
+    assert [(row.k, row.cdc) for row in diff(old, new, ["k"]).collect()] == [(2, "U")]
+    assert [(row.k, row.cdc) for row in diff(new, old, ["k"]).collect()] == [(2, "U")]
 
 
 @pytest.mark.parametrize(

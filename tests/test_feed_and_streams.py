@@ -14,7 +14,8 @@ from snapdiff.operators.feed import (
 )
 from snapdiff.plans.feed_jobs import run_merge_job
 from snapdiff.sources.versioned import VersionedTable
-from snapdiff.streaming.feed_upsert import quarantined_changes, read_feed_stream, settle_deliveries, upsert_until_caught_up
+from snapdiff.streaming.feed_upsert import QUARANTINE, quarantined_changes, read_feed_stream, start_feed_upsert, upsert_until_caught_up, watch_bursts
+from snapdiff.streaming.keyed_store import KeyedStore
 from snapdiff.streaming.snapshot_stream import diff_until_caught_up, read_snapshot_stream
 
 LAYOUT = FeedLayout(key="id", code="cdc", batch="batch_id", extracted_at="extracted_at")
@@ -127,10 +128,38 @@ def test_stream_judges_a_delivery_as_a_whole_however_it_is_split(spark, scratch)
         spark.createDataFrame([row], FEED).coalesce(1).write.mode("append").parquet(source)
     stream = read_feed_stream(spark, source, feed.schema, files_per_trigger=1)
     assert bag(upsert_until_caught_up(stream, root, root + "-checkpoint", initial(spark), LAYOUT)) == EXPECTED
-    assert bag(quarantined_changes(VersionedTable(spark, root), LAYOUT)) == bag(invalid_rows(feed, LAYOUT))
-    # Storing complete deliveries, with or without a new base, leaves the table as it is.
-    assert bag(settle_deliveries(spark, root, 1, LAYOUT)) == EXPECTED
-    assert bag(settle_deliveries(spark, root, 3, LAYOUT, fold=True)) == EXPECTED
+    assert bag(quarantined_changes(spark, root, LAYOUT)) == bag(invalid_rows(feed, LAYOUT))
+
+
+def test_every_delivery_leaves_a_current_table(spark, scratch):
+    store = KeyedStore(spark, os.path.join(scratch, "store"), "id")
+    source, seen = os.path.join(scratch, "rows"), []
+    for batch in (1, 2, 3, 2):  # the second one is delivered twice
+        seen += [row for row in feed_rows() if row[3] == batch]
+        spark.createDataFrame([row for row in feed_rows() if row[3] == batch], FEED).coalesce(1).write.mode("append").parquet(source)
+        stream = read_feed_stream(spark, source, spark.createDataFrame([], FEED).schema)
+        start_feed_upsert(stream, store.root, store.root + "-checkpoint", initial(spark), LAYOUT, True, parts=3).awaitTermination()
+        merged = run_merge_job(spark, os.path.join(scratch, f"merged-{len(seen)}"), initial(spark), spark.createDataFrame(seen, FEED), LAYOUT)
+        current = KeyedStore(spark, store.root, "id")
+        # read from the stored files alone
+        live = {(version, part) for part, version in current._live().items()}
+        files = spark.read.parquet(store.root + "/rows")
+        stored = [(row.id, row.v) for row in files.collect() if (row._version, row._part) in live]
+        assert Counter(stored) == bag(merged)
+    assert {row.reason for row in current.read(QUARANTINE).collect()} == {"bad_code", "null_key", "conflict"}
+
+
+def test_bursts_do_not_depend_on_deliveries(spark, scratch):
+    # Made-up changes: exactly a day apart, just under it, repeated, and one that later joins two bursts.
+    rows = [(1, "", "U", 1, t(1)), (1, "", "U", 1, t(2)), (2, "", "U", 1, t(1, 1)), (2, "", "D", 2, t(2)), (2, "", "D", 2, t(2)),
+            (3, "", "U", 1, t(1)), (3, "", "?", 1, t(1, 9)), (3, "", "U", 2, t(3)), (3, "", "U", 2, t(3, 5)), (3, "", "U", 3, t(2, 5)), (None, "", "U", 1, t(1))]
+    expected = Counter([(2, t(1, 1), t(2), 2), (3, t(1), t(3, 5), 5)])
+    for name, order in (("forth", rows), ("back", rows[::-1])):
+        for row in order:
+            spark.createDataFrame([row], FEED).coalesce(1).write.mode("append").parquet(os.path.join(scratch, name))
+        stream = read_feed_stream(spark, os.path.join(scratch, name), spark.createDataFrame([], FEED).schema, files_per_trigger=4)
+        for _ in range(2):  # a restart finds nothing new
+            assert bag(watch_bursts(stream, os.path.join(scratch, name + "-bursts"), os.path.join(scratch, name + "-checkpoint"), LAYOUT, parts=2)) == expected
 
 
 def test_merge_takes_any_batch_column(spark, scratch):

@@ -91,27 +91,24 @@ def test_existing_output_is_refused_and_untouched(spark, scratch):
     assert os.listdir(path) == ["keep.txt"]
 
 
-SAMPLE = "CustomerID int, Name string, Address string"
+READINGS = "sensor int, place string, state string"
 
 
-def stage(spark, scratch, name, data, schema=SAMPLE, **kw):
+def stage(spark, scratch, name, data, schema=READINGS, **kw):
     path = os.path.join(scratch, name)
     write_delimited(spark.createDataFrame(data, schema), path, **kw)
     return path
 
 
 def test_file_to_file_job(spark, scratch):
-    # Made-up customers: one unchanged, one gone, one changed, two new.
-    old = stage(spark, scratch, "full", [(71, "Ida Holm", "3 Quay St"), (72, "Omar Reyes", "9 Mill Rd"),
-                                         (75, "Noor Aziz", "1 Hill Ln")])
-    new = stage(spark, scratch, "new", [(71, "Ida Holm", "3 Quay St"), (78, "Lena Voss", "3 Quay St"),
-                                        (79, "Tom Baker", "5 Elm Way"), (75, "Noor Aziz-Lind", "22 Bay Ct")])
-    schema = T.StructType.fromDDL(SAMPLE)
-    spec = JobSpec(old, new, os.path.join(scratch, "cdc"), ("CustomerID",), schema, schema, single_file=True)
+    # Made-up sensors.
+    old = stage(spark, scratch, "before", [(5, "roof", "on"), (6, "yard, north", "off"), (9, 'cellar "2"', "on"), (12, None, "on")])
+    new = stage(spark, scratch, "after", [(12, "gate", "on"), (5, "roof", "on"), (9, 'cellar "2"', None)])
+    schema = T.StructType.fromDDL(READINGS)
+    spec = JobSpec(old, new, os.path.join(scratch, "cdc"), ("sensor",), schema, schema, single_file=True)
     out = run_cdc_job(spark, spec)
-    assert out.columns == ["CustomerID", "Name", "Address", "cdc"]
-    assert bag(out) == Counter([(72, "Omar Reyes", "9 Mill Rd", "D"), (79, "Tom Baker", "5 Elm Way", "I"),
-                                (78, "Lena Voss", "3 Quay St", "I"), (75, "Noor Aziz-Lind", "22 Bay Ct", "U")])
+    assert out.columns == ["sensor", "place", "state", "cdc"]
+    assert bag(out) == Counter([(6, "yard, north", "off", "D"), (9, 'cellar "2"', None, "U"), (12, "gate", "on", "U")])
     with pytest.raises(FileExistsError):
         run_cdc_job(spark, spec)
 
@@ -119,26 +116,26 @@ def test_file_to_file_job(spark, scratch):
 def test_job_with_no_changes_writes_a_header_only_file(spark, scratch):
     old = stage(spark, scratch, "a", [(1, "x", "y")])
     new = stage(spark, scratch, "b", [(1, "x ", "y")])
-    schema = T.StructType.fromDDL(SAMPLE)
+    schema = T.StructType.fromDDL(READINGS)
     out_path = os.path.join(scratch, "none")
-    out = run_cdc_job(spark, JobSpec(old, new, out_path, ("CustomerID",), schema, schema, single_file=True))
+    out = run_cdc_job(spark, JobSpec(old, new, out_path, ("sensor",), schema, schema, single_file=True))
     assert out.count() == 0
     parts = glob.glob(os.path.join(out_path, "part-*"))
-    assert [open(p).read() for p in parts] == ["CustomerID,Name,Address,cdc\n"]
+    assert [open(p).read() for p in parts] == ["sensor,place,state,cdc\n"]
 
 
 def test_job_infers_types_without_a_schema(spark, scratch):
     old = stage(spark, scratch, "a", [(1, "x", "y"), (2, "p", "q")])
     new = stage(spark, scratch, "b", [(1, "x", "z")])
-    out = run_cdc_job(spark, JobSpec(old, new, os.path.join(scratch, "c"), ("CustomerID",)))
-    assert sorted((r.CustomerID, r.cdc) for r in out.collect()) == [(1, "U"), (2, "D")]
+    out = run_cdc_job(spark, JobSpec(old, new, os.path.join(scratch, "c"), ("sensor",)))
+    assert sorted((r.sensor, r.cdc) for r in out.collect()) == [(1, "U"), (2, "D")]
 
 
 def test_job_with_an_empty_inferred_side(spark, scratch):
     old = stage(spark, scratch, "a", [(1, "x", "y"), (2, "p", "q")])
-    new = stage(spark, scratch, "b", [], SAMPLE)
-    out = run_cdc_job(spark, JobSpec(old, new, os.path.join(scratch, "c"), ("CustomerID",)))
-    assert sorted((r.CustomerID, r.cdc) for r in out.collect()) == [(1, "D"), (2, "D")]
+    new = stage(spark, scratch, "b", [], READINGS)
+    out = run_cdc_job(spark, JobSpec(old, new, os.path.join(scratch, "c"), ("sensor",)))
+    assert sorted((r.sensor, r.cdc) for r in out.collect()) == [(1, "D"), (2, "D")]
 
 
 @pytest.mark.parametrize(

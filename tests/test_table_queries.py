@@ -38,6 +38,9 @@ CASES = [
     (fj.changelog_merge_job, fj.CHANGELOG_MERGE_JOB_SQL, FEED_TABLES),
     (fh.customer_change_history, fh.CUSTOMER_CHANGE_HISTORY_SQL, FEED_TABLES),
     (fh.changelog_compact, fh.CHANGELOG_COMPACT_SQL, FEED_TABLES),
+    (fh.feed_change_events, fh.FEED_CHANGE_EVENTS_SQL, FEED_TABLES),
+    (fh.batch_rollback_job, fh.BATCH_ROLLBACK_JOB_SQL, FEED_TABLES),
+    (cr.catalog_schema_versions, cr.CATALOG_SCHEMA_VERSIONS_SQL, CATALOG_TABLES),
 ]
 
 
