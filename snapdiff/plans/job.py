@@ -233,6 +233,6 @@ def run_catalog_jobs(spark: SparkSession, catalog: DataFrame, run_date: str | dt
         return [(system, name, row["cdc"], row["count"]) for row in changes.groupBy("cdc").count().collect()]
 
     with ThreadPoolExecutor(at_once) as pool:
-        found = list(pool.map(inheritable_thread_target(run), objects))
+        found = list(pool.map(inheritable_thread_target(spark)(run), objects))
     return spark.createDataFrame([row for rows in found for row in rows],
                                  "schema_system_name string, object_name string, cdc string, rows bigint")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from snapdiff.functions.compare import strip_outer
 from snapdiff.operators.audit import approx_distinct_by, change_counts_by, key_audit_both
 from snapdiff.operators.diff import SnapshotPair
-from snapdiff.sources.bucketed import save_bucketed
+from snapdiff.sources.bucketed import bucket_count, save_bucketed
 from snapdiff.sources.catalog import object_spec
 from snapdiff.sources.tables import checkpoint_root, read_table
 
@@ -124,14 +124,15 @@ def collapsed_changelog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SnapshotPair(old, new, KEY, collapse_copies=True).changelog()
 
 
-def bucketed_changelog(spark: SparkSession, tables_dir: str, buckets: int = 8) -> DataFrame:
+def bucketed_changelog(spark: SparkSession, tables_dir: str, buckets: int | None = None) -> DataFrame:
     """Store both snapshots bucketed and sorted by key, then diff the stored tables.
 
     Both tables get the same bucket count, so the joins read matching buckets
-    side by side and no row is shuffled; at scale the bucket count is chosen
-    once, for the snapshot size, and reused by every later diff.
+    side by side and no row is shuffled. Unless given, the count follows the
+    size of the snapshots' files (see ``bucket_count``).
     """
     old, new = snapshots(spark, tables_dir)
+    buckets = buckets or bucket_count(spark, *(f"{tables_dir}/{name}.parquet" for name in ("order_line_full", "order_line_new")))
     root = checkpoint_root(spark)
     run = uuid.uuid4().hex[:12]
     old_t = save_bucketed(old, f"order_line_old_{run}", KEY, buckets, f"{root}/bucketed-{run}/old")

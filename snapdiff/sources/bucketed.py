@@ -12,7 +12,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+#: Stored bytes of a bucket: one task reads it whole, beside its twin in the other snapshot.
+BUCKET_BYTES = 128 << 20
+
+
+def bucket_count(spark: SparkSession, *paths: str, bucket_bytes: int = BUCKET_BYTES) -> int:
+    """Buckets for snapshots whose files lie at ``paths``.
+
+    The largest one gets buckets of about ``bucket_bytes``, and every core of
+    the session has one at least. Decide once and keep the count for all later
+    snapshots of the table.
+    """
+    conf, path_class = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    sizes = [path_class(path).getFileSystem(conf).getContentSummary(path_class(path)).getLength() for path in paths]
+    return max(spark.sparkContext.defaultParallelism, -(-max(sizes) // bucket_bytes))
 
 
 def save_bucketed(
