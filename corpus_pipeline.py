@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, one written table after another.
 
 Every stage takes ``(spark, docs, tables_dir)`` and returns a table; all but the
-last keep the columns of ``documents``.
+last keep the columns of ``documents``. Null and empty texts pass all stages as
+long as the classifier accepts them; of rows that are equal one is kept; texts of
+any length are used whole; an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the smallest document of each group of near copies."""
+    """Keep the smallest document of each group of near copies, and one of equal rows."""
     groups = jaccard.similar_groups(docs, "doc_id", "text")
     kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates()
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,7 +46,7 @@ def balance(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack the mixture into sequences of 1024 tokens."""
-    return packing.pack(docs.select("doc_id", "lang", "source", "text"), "text", "source", os.path.join(tokenizer_dir(), VOCABULARY))
+    return packing.pack(docs.select("doc_id", "lang", "source", "text"), "text", "source", os.path.join(tokenizer_dir(), VOCABULARY), packing.TARGETS)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -43,8 +44,8 @@ _AROUND_NAMES = re.compile(
     r"(?:ad|newsletter|subscri\w+|share|sharing|social|related|recommend\w*)(?:[-_](?:box|banner|bar|block|buttons?|container|form|icons|"
     r"links|list|media|section|signup|slot|unit|wrapper|articles|content|posts|stories))?|pagination|pager)(?:[-_]?\d+)?", re.I)
 _NUMBER = re.compile(r"\d+")
-#: Deeper elements have no path and so no vote.
-_DEEPEST = 60
+#: A page's own container may hold this many times the text of the host's and still count as the same article.
+MOST_AROUND = 1.25
 
 
 @dataclass
@@ -203,7 +204,7 @@ def read_page(html: str) -> Page:
         label = ".".join([tag, *sorted(_NUMBER.sub("#", own.get("class", "")).split())])
         page.parents.append(parent)
         page.tags.append(tag)
-        page.paths.append(f"{page.paths[parent]}>{label}" if len(stack) <= _DEEPEST else "")
+        page.paths.append(blake2b(f"{page.paths[parent]}>{label}".encode(), digest_size=8).hexdigest())  # of one length at any depth
         page.around.append(around)
         page.names.append(telling_name(names, in_article))
         stack.append(len(page.tags) - 1)
@@ -246,12 +247,24 @@ def best_container(page: Page) -> int:
 
 
 def text_in(page: Page, path: str | None) -> str:
-    """The text of all containers with this path and of the page's own best one, in page order."""
-    chosen = {i for i, x in enumerate(page.paths) if x and x == path and not page.around[i]} | {best_container(page)}
-    within = [False] * len(page.tags)
-    for element in range(len(page.tags)):
-        within[element] = element in chosen or element > 0 and within[page.parents[element]]
-    return "\n\n".join(text for element, text, _ in page.blocks if within[element] and not page.around[element])
+    """The text of the containers with this path, or of the page's own best one if it has none.
+
+    A page's own container also stays where it only adds a little around them,
+    such as a title or a lead.
+    """
+    own = best_container(page)
+    voted = {i for i, x in enumerate(page.paths) if x and x == path and not page.around[i]}
+
+    def blocks(chosen: set[int]) -> list[str]:
+        within = [False] * len(page.tags)
+        for element in range(len(page.tags)):
+            within[element] = element in chosen or element > 0 and within[page.parents[element]]
+        return [text for element, text, _ in page.blocks if within[element] and not page.around[element]]
+
+    mine, theirs = blocks({own}), blocks(voted)
+    both = blocks({own} | voted)
+    size = lambda parts: sum(map(len, parts))
+    return "\n\n".join(mine if not theirs or len(both) == len(mine) and size(mine) <= MOST_AROUND * size(theirs) else theirs)
 
 
 def main_text(pages: DataFrame, url: str, html: str) -> DataFrame:
@@ -259,8 +272,9 @@ def main_text(pages: DataFrame, url: str, html: str) -> DataFrame:
 
     Each page names the container that holds its whole article, as a path of
     tags and classes with numbers generalised. The path that most pages of a
-    host name is the host's; its pages are then read again there and in their
-    own container, so the vote can add text but never cuts an article. Menus, headers, footers,
+    host name is the host's. Where a page has it, it decides, so a page whose own
+    choice was a long comment or the whole page is put right; a title or lead
+    around it stays. Other pages keep their own choice. Menus, headers, footers,
     sidebars, notices, adverts, forms and comments are left out, character
     references decoded, and blocks joined by an empty line.
 

@@ -17,7 +17,7 @@ BUCKETS = 1024
 SMOOTHING = 0.7
 LEVELS = ("domain", "lang", "source")
 #: Target shares inside a parent node. Other values divide what is left.
-SHARES = {"domain": {"general": 0.3}, "lang": {"en": 0.5}}
+SHARES = {"domain": {"general": 0.08}, "lang": {"en": 0.5}}
 
 
 def fill_budget(weights: np.ndarray, room: np.ndarray, budget: float) -> np.ndarray:
@@ -79,9 +79,9 @@ def mix(rows: DataFrame, tokens: str, levels: tuple[str, ...], shares: dict[str,
 
     ``levels`` names string columns from the root down, ``tokens`` the size of
     a row, ``shares`` the wanted share of values inside their parent. The
-    budget is the table's own size unless given. Each leaf is read in a seeded
-    order: whole epochs while its budget lasts, then the prefix whose tokens
-    come closest to the rest. A leaf is never read more than ``epochs`` times.
+    budget is the table's own size unless given. Each leaf is read in whole
+    epochs while its budget lasts, then up to the place in the next epoch where
+    the tokens come closest to the rest; every epoch has its own seeded order. A leaf is never read more than ``epochs`` times.
 
     Returns the input's columns and ``epoch``, from 0; a row read in two epochs
     comes twice. Null names are a value of their own, null or negative sizes
@@ -96,23 +96,22 @@ def mix(rows: DataFrame, tokens: str, levels: tuple[str, ...], shares: dict[str,
         "mixing-places")
     leaves = places.groupBy(*levels).agg(F.sum("tokens").alias("tokens"))
     budgets = leaf_budgets(leaves, levels, shares, budget, epochs)
-    same = lambda left, right: [left[level].eqNullSafe(right[level]) for level in levels]
-
-    bucket = F.shiftright(F.col("_place"), 54)  # in the order of _place
-    sized = places.withColumn("bucket", bucket)
+    # each leaf: whole epochs, then a part of the next one, which has an order of its own
+    of = lambda frame, *others: frame.select(*(F.col(level).alias(f"_{level}") for level in levels), *others)
+    match = [F.col(level).eqNullSafe(F.col(f"_{level}")) for level in levels]
+    totals = of(leaves, F.col("tokens").alias("all")).join(budgets, match).drop(*levels)
+    totals = totals.withColumn("whole", F.when(F.col("all") > 0, F.floor(F.col("given") / F.col("all") + 1e-9)).otherwise(1))
+    sized = places.join(totals, match).select(
+        *levels, "_place", "tokens", "whole", (F.col("given") - F.col("whole") * F.col("all")).alias("rest"),
+        F.xxhash64("_place", "whole").alias("order")).withColumn("bucket", F.shiftright("order", 54))
     sums = sized.groupBy(*levels, "bucket").agg(F.sum("tokens").alias("size"))
-    leaf = Window.partitionBy(*levels)
-    before = leaf.orderBy("bucket")
-    sums = sums.withColumn("first", F.sum("size").over(before) - F.col("size")).withColumn("all", F.sum("size").over(leaf))
-    sums = sums.join(budgets, same(sums, budgets)).select(*(sums[level] for level in levels), "bucket", "first", "all", "given")
-    inside = Window.partitionBy(*levels, "bucket").orderBy("_place")
-    at = F.sum("tokens").over(inside) - F.col("tokens") / 2
-    sized = sized.withColumn("at", at)
-    whole = F.when(F.col("all") > 0, F.floor(F.col("given") / F.col("all") + 1e-9)).otherwise(1)
-    rest = F.col("given") - whole * F.col("all")
+    before = Window.partitionBy(*levels).orderBy("bucket")
+    sums = of(sums.withColumn("first", F.sum("size").over(before) - F.col("size")), F.col("bucket").alias("_bucket"), "first")
+    inside = Window.partitionBy(*levels, "bucket").orderBy("order", "_place")
+    sized = sized.withColumn("at", F.sum("tokens").over(inside) - F.col("tokens") / 2)
     chosen = (
-        sized.join(sums, [*same(sized, sums), sized["bucket"] == sums["bucket"]])
-        .select("_place", (whole + F.when(F.col("first") + F.col("at") <= rest, 1).otherwise(0)).cast("int").alias("_times"))
+        sized.join(sums, [*match, F.col("bucket") == F.col("_bucket")])
+        .select("_place", (F.col("whole") + F.when((F.col("rest") > 1e-6) & (F.col("first") + F.col("at") <= F.col("rest")), 1).otherwise(0)).cast("int").alias("_times"))
         .where("_times > 0")
     )
     return (
@@ -123,7 +122,7 @@ def mix(rows: DataFrame, tokens: str, levels: tuple[str, ...], shares: dict[str,
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """The largest general collection is one domain, specialised sources the other."""
+    """The source ``src0`` is the general domain, all others are the specialised one."""
     return docs.withColumn("domain", F.when(F.col("source") == "src0", "general").otherwise("specialised"))
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 import os
 from collections.abc import Iterator
 
@@ -22,6 +21,8 @@ SERVED_TOKENS = 256
 #: Sequences that one task fills.
 RANGE_SEQUENCES = 1024
 BUCKETS = 256
+#: Wanted shares of tokens; a source without one takes part in what is left.
+TARGETS = {"src0": 0.1}
 _PIECES = "sequence_id long, offset long, row long, start long, length long"
 
 
@@ -71,37 +72,34 @@ def proportional_phases(totals: dict, targets: dict, range_tokens: int) -> list[
 def fill_sequences(rows: pd.DataFrame, number: int, length: int, served: int) -> list[tuple]:
     """Deficit round-robin over the queues of one range.
 
-    ``rows``: queue, row, start, length in queue order. In every round a queue
-    earns credit in proportion to its tokens and sends ``served`` tokens as
-    soon as its credit covers them; unused credit stays for later rounds and
-    sequences. Returns sequence, offset, row, start and length of every piece.
+    ``rows``: queue, row, start, length in queue order. A round is worth one
+    sequence: every queue earns its share of ``length`` tokens and sends as many
+    times ``served`` tokens as it has earned. What it has earned and not sent is
+    carried into the next rounds and sequences, so every stretch of sequences
+    holds the wanted proportions. Returns sequence, offset, row, start and
+    length of every piece.
     """
-    queues = [part for _, part in rows.groupby("queue", sort=True, dropna=False)]
-    parts = [list(zip(part["row"].tolist(), part["start"].tolist(), part["length"].tolist())) for part in queues]
-    total = [sum(piece[2] for piece in part) for part in parts]
-    sent, head = [0] * len(parts), [0] * len(parts)
-    due = lambda q: (sent[q] + min(served, total[q] - sent[q])) / total[q]
-    heap = [(due(q), q) for q in range(len(parts)) if total[q]]
-    heapq.heapify(heap)
+    parts = [list(zip(part["row"].tolist(), part["start"].tolist(), part["length"].tolist()))[::-1]
+             for _, part in rows.groupby("queue", sort=True, dropna=False)]
+    left = [sum(piece[2] for piece in part) for part in parts]
+    share = [n * length / sum(left) for n in left]
+    earned = [0.0] * len(parts)
     sequence, offset, out = number, 0, []
-    while heap:
-        _, q = heapq.heappop(heap)
-        owed = min(served, total[q] - sent[q])
-        sent[q] += owed
-        while owed:
-            row, start, left = parts[q][head[q]]
-            n = min(owed, left, length - offset)
-            out.append((sequence, offset, row, start, n))
-            owed -= n
-            offset += n
-            if offset == length:
-                sequence, offset = sequence + 1, 0
-            if n == left:
-                head[q] += 1
-            else:
-                parts[q][head[q]] = (row, start + n, left - n)
-        if sent[q] < total[q]:
-            heapq.heappush(heap, (due(q), q))
+    while any(left):
+        for q, part in enumerate(parts):
+            earned[q] += share[q]
+            while left[q] and earned[q] + 1e-6 >= (owed := min(served, left[q])):
+                earned[q] -= owed
+                left[q] -= owed
+                while owed:
+                    row, start, size = part.pop()
+                    n = min(owed, size, length - offset)
+                    out.append((sequence, offset, row, start, n))
+                    owed, offset = owed - n, offset + n
+                    if offset == length:
+                        sequence, offset = sequence + 1, 0
+                    if n < size:
+                        part.append((row, start + n, size - n))
     return out
 
 
@@ -112,7 +110,8 @@ def pack(rows: DataFrame, text: str, source: str, vocabulary_file: str, targets:
     Every text becomes its token ids and an end id. Each source is a queue of
     tokens; ranges of about a thousand sequences take an equal part of every
     queue, and inside a range a deficit round-robin keeps each sequence near
-    the wanted proportions. Without ``targets`` those are the sources' own
+    the wanted proportions. Ranges are cut at running totals, so a token that
+    rounding keeps from one range goes to the next. Without ``targets`` those are the sources' own
     shares, so all queues end together. With ``targets`` (weight by source;
     sources it does not name form one queue of the remaining weight) a queue
     that runs out leaves its part to the others, and no token is left out.
@@ -196,6 +195,6 @@ def pack(rows: DataFrame, text: str, source: str, vocabulary_file: str, targets:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents packed into sequences of 1024 tokens, one row per piece."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    packed = pack(docs, "text", "source", os.path.join(tokenizer_dir(), VOCABULARY))
+    packed = pack(docs, "text", "source", os.path.join(tokenizer_dir(), VOCABULARY), TARGETS)
     return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")

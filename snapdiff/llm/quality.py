@@ -145,9 +145,10 @@ def quality_scores(rows: DataFrame, key: str, text: str, labels: DataFrame, seed
     def plain(stats: pd.Series) -> pd.Series:
         return pd.Series(raw(np.stack(stats)) if len(stats) else np.zeros(0))
 
-    binned = learnt.select("label", plain("stats").alias("raw")).groupBy(
+    # the few outputs far beyond the labels count at the ends of the curve
+    binned = learnt.select("label", F.greatest(F.lit(-8.0), F.least(F.lit(8.0), plain("stats"))).alias("raw")).groupBy(
         F.round(F.col("raw") * BINS / 4).alias("bin")).agg(F.avg("raw"), F.avg("label"), F.count("*")).orderBy("bin")
-    found = np.array([list(row)[1:] for row in binned.where(F.abs("bin") <= 2 * BINS).collect()], float)
+    found = np.array([list(row)[1:] for row in binned.collect()], float)
     at, level = isotonic(*found.T)
 
     @F.pandas_udf("double")

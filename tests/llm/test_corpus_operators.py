@@ -235,6 +235,34 @@ def test_titles_and_leads_beside_the_body_are_kept(outer):
     assert own_text(f"<body><nav>Menu</nav><h1>Title</h1><article><p>{body}</article>") == "Title\n\n" + body.strip()
 
 
+def test_the_host_corrects_a_page_that_chose_wrongly(spark):
+    # Made-up pages of one site: on the last, a reader's long letter stands in an article of its own.
+    page = '<body><div class="story n{}"><h1>Title</h1><p>{}</p></div><section class="letters">{}</section></body>'
+    story, letter = "A story about tea that is told at some length. ", "<article><p>" + "I have read this and disagree. " * 40 + "</article>"
+    pages = [(i, "http://a.example/x", page.format(i, story * 9, "")) for i in range(5)]
+    pages += [(9, "http://A.example/y", page.format(9, story, letter)), (10, "http://b.example/", page.format(9, story, letter)),
+              (11, "http://a.example/z", "<body><main><p>Another layout</p></main></body>")]
+    found = {r.page_id: r.text for r in article_text.main_text(spark.createDataFrame(pages, "page_id long, url string, html string"), "url", "html").collect()}
+    assert found[9] == "Title\n\n" + story.strip() and found[0] == "Title\n\n" + (story * 9).strip()
+    assert "disagree" in found[10] and found[11] == "Another layout"
+
+
+def test_the_vote_reaches_any_depth(spark):
+    wrap = lambda inner: "<body>" + "<div class=a>" * 90 + inner + "</div>" * 90
+    page = article_text.read_page(wrap("<div class=story><p>" + "Deep text. " * 9 + "</div>"))
+    assert page.paths[page.tags.index("p")] and len(set(page.paths)) == len(page.paths)
+
+
+def test_windows_hold_the_wanted_proportions():
+    import pandas as pd
+
+    rows = pd.DataFrame([("a", i, 0, 90) for i in range(100)] + [("b", 1000 + i, 0, 10) for i in range(100)], columns=["queue", "row", "start", "length"])
+    pieces = pd.DataFrame(packing.fill_sequences(rows, 0, 500, 16), columns=["sequence", "offset", "row", "start", "length"])
+    share = pieces[pieces.row >= 1000].groupby("sequence").length.sum()
+    assert pieces.length.sum() == 10_000 and pieces.groupby("sequence").length.sum().tolist() == [500] * 20
+    assert len(share) == 20 and share.sub(50).abs().max() <= 34
+
+
 @pytest.fixture(scope="module")
 def vectors(spark):
     """Made-up vectors: tight groups, single ones and unusable ones."""
