@@ -222,13 +222,14 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
                 & ((100 + percent) * apart <= (100 - percent) * (F.col("n_a") + F.col("n_b"))))
 
     side = lambda rows, x: rows.select(*(F.col(name).alias(f"{name}_{x}") for name in rows.columns))
+    # groups found so far are stars, which need fewer steps than their links did
+    known = lambda groups: groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
     # then with the typical one at every point, each pair once
     central = met.where("centre <> node").select(F.col("node").alias("node_a"), F.col("centre").alias("node_b")).distinct()
     central = central.join(side(summaries, "a"), "node_a").join(side(summaries, "b"), "node_b").where((F.col("group_a") != F.col("group_b")) & possible())
     more = stored(similar(central.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
     if not more.isEmpty():
-        links = links.unionAll(more)
-        groups = components(links)
+        groups = components(more.unionAll(known(groups)))
 
     # last, where texts of different groups still meet, with all of those
     labelled = met.select("point", "node", "n", "leads").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
@@ -244,7 +245,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     pairs = left.join(right, "point").where((F.col("group_a") != F.col("group_b")) & shorter & possible() & first)
     more = stored(similar(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
     if not more.isEmpty():
-        groups = components(links.unionAll(more))
+        groups = components(more.unionAll(known(groups)))
 
     sizes = sets.select("node", "n")
     owned = texts.select("key", "node").join(sizes, "node", "left").join(groups, "node", "left").select(
