@@ -1,15 +1,13 @@
 """Removing long word sequences that a corpus holds more than once.
 
-The words of a corpus form a de Bruijn graph whose edges are runs of ``EDGE``
-words. Storing every edge would multiply the corpus, so each text keeps an
-edge only where it has the smallest hash among the edges of some window. A
-window and all its copies keep the same edge, at the same place.
-
-The windows that share a kept edge form one stretch of text. Where every copy
-of the edge lies in an equal stretch the path does not branch, and the stretch
-is compacted to one hash: its windows are all repeated, or all unique. Only at
-branching edges are the windows themselves compared, at their coordinates in
-the texts.
+Comparing every window of a corpus would multiply it. So each text is cut into
+stretches: neighbouring windows whose smallest hash of a few words is the same
+one. Copies of a window pick the same place, so they lie in stretches that share
+that hash.
+
+Where all stretches with one hash are equal, their windows are all repeated, or
+all unique, and one hash for each stretch settles them. Only where stretches
+differ are the windows themselves compared, at their places in the texts.
 """
 
 from __future__ import annotations
