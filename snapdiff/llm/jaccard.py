@@ -228,7 +228,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     central = met.where("centre <> node").select(F.col("node").alias("node_a"), F.col("centre").alias("node_b")).distinct()
     central = central.join(side(summaries, "a"), "node_a").join(side(summaries, "b"), "node_b").where((F.col("group_a") != F.col("group_b")) & possible())
     more = stored(similar(central.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
-    if not more.isEmpty():
+    if more.count():
         groups = components(more.unionAll(known(groups)))
 
     # last, where texts of different groups still meet, with all of those
@@ -244,7 +244,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     first = F.array_min(F.array_intersect("leading_a", "points_b")) == F.col("point")
     pairs = left.join(right, "point").where((F.col("group_a") != F.col("group_b")) & shorter & possible() & first)
     more = stored(similar(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
-    if not more.isEmpty():
+    if more.count():
         groups = components(more.unionAll(known(groups)))
 
     sizes = sets.select("node", "n")
