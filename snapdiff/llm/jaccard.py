@@ -28,6 +28,8 @@ SIMILAR_PERCENT = 80
 FREQUENT = 500
 #: Texts with at most SHORT shingles also meet at single frequent shingles.
 SHORT = 20
+#: Texts at one point are compared in tiles of this many against as many.
+TILE = 2048
 #: Bits of the summary that rules out most pairs before their sets are compared.
 BITS = 512
 
@@ -180,6 +182,46 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(enough("shared_a", "n_a", "shared_b", "n_b")).select("a", "b"))
 
 
+def possible_pairs(met: DataFrame, summaries: DataFrame, percent: int) -> DataFrame:
+    """Texts of different groups that meet and, by their sizes and summaries, can be similar; each pair once.
+
+    ``met``: ``point``, ``node``, ``n``, ``leads``, ``group``. ``summaries``:
+    ``node``, ``bits``. A pair that meets at many points is taken at the first of
+    them. Texts of a crowded point are dealt into blocks, and each two blocks
+    are one group of work, so no task holds a whole point.
+    """
+    blocks = met.groupBy("point").agg(F.ceil(F.count("*") / TILE).alias("blocks"))
+    places = met.groupBy("node").agg(F.collect_set("point").alias("points"), F.collect_set(F.when(F.col("leads"), F.col("point"))).alias("leading"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks"))
+    tiles = (met.join(places.join(summaries, "node"), "node").join(blocks, "point").withColumn("own", own)
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("point", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "own", "node", "n", "leads", "group", "bits", "points", "leading"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("n")
+        node, n, group, own, leads = (tile[name].to_numpy() for name in ("node", "n", "group", "own", "leads"))
+        bits = tile["bits"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
+        points, leading = tile["points"], tile["leading"]
+        within, point = tile["x"][0] == tile["y"][0], tile["point"][0].as_py()
+        # a partner is as long or longer, up to the length at which all of the shorter text is just enough
+        firsts, lasts = np.searchsorted(n, n), np.searchsorted(n, 100 * n // percent, "right")
+        left, right = [], []
+        for i in np.flatnonzero(leads):
+            at = slice(firsts[i], lasts[i])
+            apart = np.bitwise_count(bits[at] ^ bits[i]).sum(1, dtype=np.int64)
+            fits = ((group[at] != group[i]) & ((n[at] > n[i]) | (node[at] > node[i])) & (within or own[at] != own[i])
+                    & ((100 + percent) * apart <= (100 - percent) * (n[at] + n[i])))
+            found = firsts[i] + np.flatnonzero(fits)
+            if len(found):
+                before = {p for p in leading[int(i)].as_py() if p < point}
+                found = [j for j in found.tolist() if before.isdisjoint(points[j].as_py())]
+                left += [node[i]] * len(found)
+                right += node[found].tolist() if found else []
+        return pa.table({"a": pa.array(left, pa.int64()), "b": pa.array(right, pa.int64())})
+
+    return tiles.groupBy("point", "x", "y").applyInArrow(compare, "a long, b long")
+
+
 def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT,
                    frequent: int = FREQUENT) -> DataFrame:
     """Group the texts that similar texts connect.
@@ -235,15 +277,7 @@ def similar_groups(rows: DataFrame, key: str, text: str, size: int = SHINGLE_WOR
     labelled = met.select("point", "node", "n", "leads").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
     mixed = labelled.groupBy("point").agg(F.min("group").alias("x"), F.max("group").alias("y")).where("x < y").select("point")
     rest = stored(labelled.join(mixed, "point"), "mixed-points")
-    places = rest.groupBy("node").agg(F.collect_set("point").alias("points"), F.collect_set(F.when(F.col("leads"), F.col("point"))).alias("leading"))
-    rest = rest.join(places.join(summaries.select("node", "bits"), "node"), "node")
-    left = side(rest.where("leads").drop("leads", "points"), "a").withColumnRenamed("point_a", "point")
-    right = side(rest.drop("leads", "leading"), "b").withColumnRenamed("point_b", "point")
-    shorter = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("node_a") < F.col("node_b")))
-    # two texts can meet at many points and are compared for the first of them
-    first = F.array_min(F.array_intersect("leading_a", "points_b")) == F.col("point")
-    pairs = left.join(right, "point").where((F.col("group_a") != F.col("group_b")) & shorter & possible() & first)
-    more = stored(similar(pairs.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")), linked, percent), "similar-texts")
+    more = stored(similar(possible_pairs(rest, summaries.select("node", "bits"), percent), linked, percent), "similar-texts")
     if more.count():
         groups = components(more.unionAll(known(groups)))
 

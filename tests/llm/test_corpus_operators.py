@@ -88,8 +88,9 @@ def test_language_model_scores(docs, empty, texts):
     assert language_model.score_texts(empty, "text", F.lit(True)).count() == 0
 
 
-@pytest.mark.parametrize("frequent", [500, 2])
-def test_similar_texts(docs, empty, texts, frequent):
+@pytest.mark.parametrize("frequent, tile", [(500, 2048), (2, 3)])
+def test_similar_texts(docs, empty, texts, frequent, tile, monkeypatch):
+    monkeypatch.setattr(jaccard, "TILE", tile)
     sets = {i: frozenset(tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))) if (w := words_of(t)) else frozenset() for i, t in texts}
     label = {i: i for i in sets}
     changed = True
