@@ -13,10 +13,11 @@ from snapdiff.llm.staging import stored
 from snapdiff.llm.vectors import matrix, usable
 from snapdiff.sources.tables import read_table
 
+#: Vectors of a shard.
 SHARD = 4096
 DEGREE = 32
 RELAXED = 1.2
-BUILD_BEAM, SEARCH_BEAM = 48, 128
+BUILD_BEAM, SEARCH_BEAM = 48, 64
 QUERIES = 512
 #: Vectors so many times longer than a shard's median are compared with every query instead of joining its graph.
 LONG = 8
@@ -133,57 +134,62 @@ def equally_long(x: np.ndarray) -> np.ndarray:
     return np.column_stack([x, np.sqrt(longest - squares)]) / np.sqrt(longest)
 
 
-def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam: int = SEARCH_BEAM) -> DataFrame:
+def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam: int = SEARCH_BEAM, shard: int = SHARD) -> DataFrame:
     """For every row where ``query`` holds, the ``k`` other rows with the largest inner product.
 
-    Rows are dealt into shards of about SHARD vectors; each shard builds a graph
+    Rows are dealt into shards of about ``shard`` vectors; each shard builds a graph
     of its distinct vectors once, because copies would crowd each other out, and blocks of queries search every shard. An extra component
     makes a shard's vectors equally long, so that the nearest by distance is the
     largest by inner product. The few that are far longer than the rest would
     make all others look alike; every query is compared with them directly.
     Scores come from the original vectors in double precision.
 
-    ``key`` is a unique long column and all vectors have one length. Returns
+    Vectors are only compared with others that have as many components. A search
+    costs about as much in a large shard as in a small one, so large tables gain
+    from larger shards; the graph of each is built by one task.
+
+    ``key`` is a unique long column. Returns
     ``query_id``, ``rank`` from 1, ``key`` and ``score``; ties go to the smaller
     key. Null, empty, zero and non-finite vectors take no part; with fewer than
     ``k`` others all come back.
     """
     vectors = stored(usable(rows.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<float>").alias("vector"),
-                                        F.coalesce(query, F.lit(False)).alias("query")).where("id is not null"), "vector"), "vectors")
+                                        F.coalesce(query, F.lit(False)).alias("query")).where("id is not null"), "vector")
+                     .withColumn("width", F.size("vector")), "vectors")
     about = vectors.agg(F.count("*"), F.sum(F.col("query").cast("long"))).first()
-    shards, blocks = 1 + (about[0] - 1) // SHARD if about[0] else 1, 1 + (about[1] or 0) // QUERIES
+    shards, blocks = 1 + (about[0] - 1) // shard if about[0] else 1, 1 + (about[1] or 0) // QUERIES
 
     def index(table: pa.Table) -> pa.Table:
         x, copies, ids = distinct_vectors(matrix(table["vector"]), table["id"].to_numpy())
         lengths = np.linalg.norm(x, axis=1)
         graph, start = build_graph(equally_long(x[lengths <= LONG * np.median(lengths)]))
-        return pa.table({"shard": table["shard"][:1], "ids": pa.array([ids.tobytes()], pa.binary()), "copies": pa.array([copies.astype(np.int64).tobytes()], pa.binary()),
+        return pa.table({"width": table["width"][:1], "shard": table["shard"][:1], "ids": pa.array([ids.tobytes()], pa.binary()), "copies": pa.array([copies.astype(np.int64).tobytes()], pa.binary()),
                          "points": pa.array([x.tobytes()], pa.binary()), "graph": pa.array([graph.astype(np.int32).tobytes()], pa.binary()),
                          "start": pa.array([start], pa.int32())})
 
     graphs = stored(
-        vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).select("shard", "id", "vector")
-        .groupBy("shard").applyInArrow(index, "shard int, ids binary, copies binary, points binary, graph binary, start int"), "vector-graphs")
+        vectors.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")).select("width", "shard", "id", "vector")
+        .groupBy("width", "shard").applyInArrow(index, "width int, shard int, ids binary, copies binary, points binary, graph binary, start int"), "vector-graphs")
     asked = (vectors.where("query").withColumn("block", F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)))
              .withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))))
 
-    def search(table: pa.Table, shard: pa.Table) -> pa.Table:
-        if not len(table) or not len(shard):
+    def search(table: pa.Table, held: pa.Table) -> pa.Table:
+        if not len(table) or not len(held):
             return pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()), "score": pa.array([], pa.float64())})
-        ids = np.frombuffer(shard["ids"][0].as_py(), np.int64)
-        copies = np.frombuffer(shard["copies"][0].as_py(), np.int64)
+        ids = np.frombuffer(held["ids"][0].as_py(), np.int64)
+        copies = np.frombuffer(held["copies"][0].as_py(), np.int64)
         firsts = np.cumsum(copies) - copies
-        x = np.frombuffer(shard["points"][0].as_py()).reshape(len(copies), -1)
+        x = np.frombuffer(held["points"][0].as_py()).reshape(len(copies), -1)
         lengths = np.linalg.norm(x, axis=1)
         long = lengths > LONG * np.median(lengths)
         short, long = np.flatnonzero(~long), np.flatnonzero(long)
         points = equally_long(x[short])
-        graph = np.frombuffer(shard["graph"][0].as_py(), np.int32).reshape(len(short), -1)
+        graph = np.frombuffer(held["graph"][0].as_py(), np.int32).reshape(len(short), -1)
         q, own, out = matrix(table["vector"]), table["id"].to_numpy(), []
         for first in range(0, len(q), QUERIES):
             part = q[first : first + QUERIES]
             padded = np.column_stack([part, np.zeros(len(part))])
-            nodes, _ = beam_search(points, graph, padded, max(beam, 2 * k), shard["start"][0].as_py())
+            nodes, _ = beam_search(points, graph, padded, max(beam, 2 * k), held["start"][0].as_py())
             row, at = np.nonzero(nodes >= 0)
             node = short[nodes[row, at]]
             if len(long):
@@ -206,7 +212,7 @@ def nearest(rows: DataFrame, key: str, vector: str, query: Column, k: int, beam:
 
     # every block of queries gets the shard's graph
     copies = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))).withColumn("block", F.col("block").cast("long"))
-    met = asked.select("shard", "block", "id", "vector").groupBy("shard", "block").cogroup(copies.groupBy("shard", "block")).applyInArrow(
+    met = asked.select("width", "shard", "block", "id", "vector").groupBy("width", "shard", "block").cogroup(copies.groupBy("width", "shard", "block")).applyInArrow(
         search, "query_id long, id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
     return met.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

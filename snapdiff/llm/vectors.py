@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +17,5 @@ def matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def usable(rows: DataFrame, vector: str) -> DataFrame:
     """Rows whose vector is neither null, empty nor zero and has finite components only."""
-
-    @F.pandas_udf("boolean")
-    def sound(values: pd.Series) -> pd.Series:
-        def one(x) -> bool:
-            x = None if x is None else np.array(x, float)
-            return x is not None and bool(len(x)) and bool(np.isfinite(x).all()) and bool(x.any())
-
-        return values.map(one).astype(bool)
-
-    return rows.where(F.col(vector).isNotNull()).where(sound(vector))
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    return rows.where(F.forall(vector, finite) & F.exists(vector, lambda x: x != 0))

@@ -361,6 +361,15 @@ def test_long_vectors_do_not_blur_the_others(spark, longest):
     assert found.query_id.nunique() == 150 and hits >= 0.98 * 150 * 40
 
 
+def test_vectors_meet_only_others_of_their_length(spark):
+    draw = np.random.default_rng(8)
+    x = {i: draw.normal(size=[4, 7, 9][i % 3] if i else 2).astype(np.float32).astype(float) for i in range(60)}
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in x.items()], "vec_id long, embedding array<float>")
+    found = vector_search.nearest(frame, "vec_id", "embedding", F.lit(True), 3).collect()
+    best = {q: sorted((i for i in x if i != q and len(x[i]) == len(x[q])), key=lambda i: -(x[i] @ x[q]))[:3] for q in x}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == {(q, k, i) for q in x for k, i in enumerate(best[q], 1)}
+
+
 def test_components_of_chains_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (-3, 200)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
