@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,9 +12,12 @@ from snapdiff.functions.compare import any_null, keys_equal, none_null
 from snapdiff.operators.diff import DELETE, INSERT, UPDATE, quote
 
 
-# Repeated keys are broadcast to the semi join only up to this many keys
-# (counted first); beyond it the join shuffles both sides.
-BROADCAST_KEYS_LIMIT = 2_000_000
+def row_digest(rows: DataFrame) -> list[Column]:
+    """Two 64-bit numbers that are the same for equal rows only, NULL counting as a value."""
+    nested = (T.ArrayType, T.MapType, T.StructType)
+    values = [F.to_json(quote(f.name)) if isinstance(f.dataType, nested) else F.col(quote(f.name)) for f in rows.schema]
+    missing = [F.col(quote(name)).isNull() for name in rows.columns]
+    return [F.xxhash64(F.lit(seed), *values, *missing) for seed in (1, 2)]
 
 
 def key_audit(snapshot: DataFrame, keys: Sequence[str], side: str | None = None) -> DataFrame:
@@ -24,33 +27,18 @@ def key_audit(snapshot: DataFrame, keys: Sequence[str], side: str | None = None)
     all of the snapshot's columns (NULL equal to NULL; NULL keys form one
     group per NULL pattern).
 
-    Repeated keys are found from the key columns alone (a narrow scan and a
-    key-only shuffle, combined inside each task first) and counted. Only the
-    rows of those keys and the NULL-key rows are then aggregated over all
-    columns, with exact copies collapsed before the shuffle. While the
-    repeated keys number at most ``BROADCAST_KEYS_LIMIT`` they are broadcast
-    to the semi join, so a snapshot with few repeated keys never shuffles its
-    full rows; beyond the limit the semi join shuffles both sides.
+    Rows are shuffled as their key and a 128-bit digest, exact copies combined
+    inside each task first; wide columns never leave the task that reads them.
     """
-    keys = list(keys)
     kcols = [F.col(quote(k)) for k in keys]
-    keyed = snapshot.where(none_null(kcols))
-    repeated = (
-        keyed.groupBy(*kcols)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select([F.col(quote(k)).alias(f"_k{i}") for i, k in enumerate(keys)])
-    )
-    if repeated.count() <= BROADCAST_KEYS_LIMIT:
-        repeated = F.broadcast(repeated)
-    cond = keys_equal([keyed[quote(k)] for k in keys], [repeated[f"_k{i}"] for i in range(len(keys))])
-    flagged_rows = keyed.join(repeated, cond, "left_semi").unionByName(snapshot.where(any_null(kcols)))
-    copies = flagged_rows.groupBy(*[F.col(quote(c)) for c in snapshot.columns]).agg(
-        F.count(F.lit(1)).alias("_copies")
+    copies = (
+        snapshot.select(*kcols, *[d.alias(f"_d{i}") for i, d in enumerate(row_digest(snapshot))])
+        .groupBy(*kcols, "_d0", "_d1")
+        .agg(F.count(F.lit(1)).alias("_copies"))
     )
     per_key = copies.groupBy(*kcols).agg(
         F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
-    )
+    ).where((F.col("rows") > 1) | any_null(kcols))
     cols = kcols + [F.col("rows"), F.col("distinct_rows")]
     if side is not None:
         cols.insert(0, F.lit(side).alias("side"))

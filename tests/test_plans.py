@@ -78,10 +78,11 @@ def test_hot_store_counts_combine_before_the_shuffle(spark, sf0001, static_plans
     assert "partial_count" in plan
 
 
-def test_key_audit_does_not_shuffle_rows_of_unique_keys(spark, sf0001, static_plans):
+def test_key_audit_shuffles_keys_and_digests_only(spark, sf0001, static_plans):
     plan = physical(order_lines.order_line_key_audit(spark, sf0001))
-    assert plan.count("BroadcastHashJoin") == 2, plan
-    assert "LeftSemi" in plan
+    grouped = [line for line in plan.splitlines() if "Aggregate(" in line or "Exchange hashpartitioning" in line]
+    assert grouped and not any("line_note" in line for line in grouped), plan
+    assert "Join" not in plan and "partial_count" in plan
 
 
 SKEW_SETTINGS = {

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from snapdiff.operators.audit import key_audit
 from snapdiff.plans import customers, order_lines
 
 
@@ -61,3 +62,13 @@ def test_changelog_sink_writes_one_part_file_and_refuses_to_overwrite(spark, sf0
     with pytest.raises(Exception):
         customers.customer_changelog_csv(spark, sf0001, path)
     assert glob.glob(os.path.join(path, "part-*")) == parts
+
+
+def test_key_audit_tells_rows_apart_by_where_their_nulls_are(spark):
+    rows = spark.createDataFrame(
+        [(1, "x", None, [None, 1]), (1, None, "x", [None, 1]), (1, "x", None, [1, None]), (1, "x", None, [None, 1]),
+         (2, "y", "y", None), (None, "z", None, []), (None, "z", None, None)],
+        "id int, a string, b string, `c.d` array<int>",
+    )
+    found = {r.id: (r["rows"], r.distinct_rows) for r in key_audit(rows, ["id"]).collect()}
+    assert found == {1: (4, 3), None: (2, 2)}
