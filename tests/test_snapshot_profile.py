@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pytest
 
+from snapdiff.operators import profile
 from snapdiff.operators.profile import candidate_keys, column_drift, rekeyed_rows
 from snapdiff.plans import snapshot_profile as sp
 from snapdiff.sources.bucketed import bucket_count
@@ -83,6 +84,26 @@ def test_candidate_keys(spark):
     assert sorted(map(tuple, found.collect())) == sorted(expected) and len(expected) > 1
 
 
+def test_large_snapshots_count_only_deciding_column_sets_over_all_rows(spark, monkeypatch):
+    draw = random.Random(3)
+    rows = [(i // 4, i % 4, draw.randrange(2000), draw.randrange(60), draw.choice("abc"), None if i % 700 == 5 else draw.randrange(900)) for i in range(4000)]
+    schema = "a int, b int, c int, d int, e string, f int"
+    old, new = spark.createDataFrame(rows, schema), spark.createDataFrame([(*r[:4], "c", r[5]) if i % 9 == 0 else r for i, r in enumerate(rows)], schema)
+    full, counted = [], profile._counted
+
+    def noted(rows, sets, holed, total, slices):
+        full[-1] += sets if slices == 1 else []
+        return counted(rows, sets, holed, total, slices)
+
+    monkeypatch.setattr(profile, "_counted", noted)
+    found = []
+    for slice_rows in (10_000, 200):
+        full.append([])
+        found.append(sorted(map(tuple, candidate_keys(old, new, slice_rows=slice_rows).collect())))
+    assert found[0] == found[1] and "a,b" in [row[0] for row in found[0]]
+    assert len(full[1]) == len(set(full[1])) < len(full[0])
+
+
 def test_the_order_lines_own_key_is_found(spark, data_root):
     found = {row.key_columns: row for row in sp.order_line_candidate_keys(spark, f"{data_root}/sf0.01").collect()}
     assert found["order_no,line_no"].matched_old > 1000 and "updated_at" in found and len(found) == 12
