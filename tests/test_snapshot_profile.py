@@ -32,6 +32,14 @@ def test_drift_orders_each_type_by_value(spark):
     assert len(empty) in (0, 5)
 
 
+def test_drift_counts_each_column_by_itself(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(profile, "parsed_once", lambda df, _: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or df)
+    rows = spark.createDataFrame([(1, "a", 2.5), (2, "b", None)], "n int, t string, d double")
+    assert {row.shift for row in column_drift(rows, rows).collect()} == {0.0}
+    assert plans[0].count("Aggregate") >= 3 and "Generate" not in plans[0]  # no row is spread into cells of all columns
+
+
 def test_rekeyed_rows(spark):
     draw = random.Random(1)
     row = lambda: [draw.choice([None, "x", "y "]), draw.randrange(4), f"name {draw.randrange(30)}", draw.choice([None, f"mail{draw.randrange(40)}"]),
