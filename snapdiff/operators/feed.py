@@ -54,21 +54,19 @@ def normalised_code(col: Column) -> Column:
     return F.upper(strip_outer(col))
 
 
-def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
-    """The feed with ``_reason`` (NULL when valid) and ``_op`` (the normalised code).
+def conflicting_triples(feed: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The (key, extracted_at, batch) that different rows share, as ``_c_`` columns.
 
     Conflicts are found on the distinct rows: exact copies collapse map-side,
-    then the distinct variants per (key, extracted_at, batch) are counted. Only
-    the few conflicting triples are joined back to the feed.
+    then the distinct variants per triple are counted.
     """
     triple = [layout.key, layout.extracted_at, layout.batch]
-    op = normalised_code(F.col(layout.code))
     candidates = feed.where(F.col(layout.key).isNotNull())
     if layout.conflicts_among == "valid_codes":
-        candidates = candidates.where(op.isin(*VALID_CODES))
+        candidates = candidates.where(normalised_code(F.col(layout.code)).isin(*VALID_CODES))
     elif layout.conflicts_among != "all":
         raise ValueError(f"conflicts_among must be 'all' or 'valid_codes', not {layout.conflicts_among!r}")
-    variants = (
+    return (
         candidates
         .dropDuplicates()
         .groupBy(*triple)
@@ -76,6 +74,17 @@ def classify(feed: DataFrame, layout: FeedLayout) -> DataFrame:
         .where(F.col("_variants") > 1)
         .select(*[F.col(c).alias(f"_c_{c}") for c in triple], F.lit(True).alias("_conflict"))
     )
+
+
+def classify(feed: DataFrame, layout: FeedLayout, conflicts: DataFrame | None = None) -> DataFrame:
+    """The feed with ``_reason`` (NULL when valid) and ``_op`` (the normalised code).
+
+    Only the few conflicting triples are joined to the feed. ``conflicts`` may
+    pass in ``conflicting_triples(feed, layout)`` computed already.
+    """
+    triple = [layout.key, layout.extracted_at, layout.batch]
+    op = normalised_code(F.col(layout.code))
+    variants = conflicting_triples(feed, layout) if conflicts is None else conflicts
     cond = [F.col(c) == F.col(f"_c_{c}") for c in triple]
     joined = feed.join(variants, cond[0] & cond[1] & cond[2], "left")
     reason = (
@@ -97,14 +106,20 @@ def invalid_rows(feed: DataFrame, layout: FeedLayout, classified: DataFrame | No
     )
 
 
+def valid_rows(classified: DataFrame, layout: FeedLayout) -> DataFrame:
+    """The valid rows of a classified feed, repeats included, with the normalised code."""
+    columns = [c for c in classified.columns if c not in ("_reason", "_op")]
+    cols = [F.col("_op").alias(layout.code) if c == layout.code else F.col(quote(c)) for c in columns]
+    return classified.where(F.col("_reason").isNull()).select(cols)
+
+
 def valid_changes(feed: DataFrame, layout: FeedLayout, classified: DataFrame | None = None) -> DataFrame:
     """Distinct valid rows, with the code replaced by its normalised form.
 
     ``classified`` may pass in ``classify(feed, layout)`` computed already.
     """
     checked = classify(feed, layout) if classified is None else classified
-    cols = [F.col("_op").alias(layout.code) if c == layout.code else F.col(quote(c)) for c in feed.columns]
-    return checked.where(F.col("_reason").isNull()).dropDuplicates(feed.columns).select(cols)
+    return valid_rows(checked.where(F.col("_reason").isNull()).dropDuplicates(feed.columns), layout)
 
 
 def _order(layout: FeedLayout) -> Column:
@@ -121,7 +136,8 @@ def latest_changes(valid: DataFrame, layout: FeedLayout) -> DataFrame:
     return (
         valid.groupBy(layout.key)
         .agg(F.max_by(image, _order(layout)).alias("_win"), F.count(F.lit(1)).alias("changes"))
-        .select(*[F.col("_win")[c].alias(c) for c in valid.columns], "changes")
+        # The key comes from the grouping: who needs the keys alone moves no images.
+        .select(*[F.col(quote(c)) if c == layout.key else F.col("_win")[c].alias(c) for c in valid.columns], "changes")
     )
 
 

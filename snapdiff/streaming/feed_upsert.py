@@ -10,12 +10,17 @@ repeated. Late rows need no watermark: they are weighed like all others.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager, nullcontext
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from snapdiff.operators.bursts import change_bursts
-from snapdiff.operators.feed import FeedLayout, advance_state, classify, current_rows, invalid_rows, latest_changes, valid_changes
+from snapdiff.operators.feed import FeedLayout, advance_state, classify, conflicting_triples, current_rows, invalid_rows, latest_changes, valid_rows
 from snapdiff.plans.feed_jobs import LAYOUT
 from snapdiff.streaming.keyed_store import Derive, KeyedStore
 
@@ -42,6 +47,11 @@ def quarantined_changes(spark: SparkSession, table_root: str, layout: FeedLayout
     return KeyedStore(spark, table_root, layout.key).read(QUARANTINE)
 
 
+def no_rows(like: DataFrame) -> DataFrame:
+    """A table without rows that has the columns of ``like``."""
+    return like.sparkSession.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in like.schema])
+
+
 def follow(stream: DataFrame, store: KeyedStore, derive: Derive, checkpoint: str, available_now: bool) -> StreamingQuery:
     """Start a stream whose micro-batches go into ``store``."""
     writer = stream.writeStream.foreachBatch(lambda rows, _: store.deliver(rows, derive)).option("checkpointLocation", checkpoint)
@@ -65,14 +75,23 @@ def start_feed_upsert(
     if not store.log:
         if initial is None:
             raise ValueError(f"no table under {table_root} and no initial rows given")
-        nothing = feed_stream.sparkSession.createDataFrame([], feed_stream.schema)
+        nothing = no_rows(feed_stream)
         store.create({ROWS: initial, QUARANTINE: invalid_rows(nothing, layout)}, parts)
 
-    def derive(changes: DataFrame, first: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        checked = classify(changes, layout)
-        winners = latest_changes(valid_changes(changes, layout, checked), layout).drop("changes")
-        return {ROWS: current_rows(first[ROWS], advance_state(None, winners, layout), layout),
-                QUARANTINE: invalid_rows(changes, layout, checked)}
+    @contextmanager
+    def derive(changes: DataFrame, first: dict[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+        # Counted first: Spark then knows how few they are and need not shuffle the changes to find them.
+        tasks = changes.sparkSession.sparkContext.defaultParallelism
+        conflicts = conflicting_triples(changes, layout).repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            conflicts.count()
+            checked = classify(changes, layout, conflicts)
+            # Repeats of a winner are equal to it, so they need not be dropped before.
+            winners = latest_changes(valid_rows(checked, layout), layout).drop("changes")
+            yield {ROWS: current_rows(first[ROWS], advance_state(None, winners, layout), layout),
+                   QUARANTINE: invalid_rows(changes, layout, checked)}
+        finally:
+            conflicts.unpersist()
 
     return follow(feed_stream, store, derive, checkpoint, available_now)
 
@@ -108,6 +127,6 @@ def watch_bursts(feed_stream: DataFrame, root: str, checkpoint: str, layout: Fee
     session = feed_stream.sparkSession
     store = KeyedStore(session, root, layout.key)
     if not store.log:
-        store.create({BURSTS: find(session.createDataFrame([], feed_stream.schema))}, parts)
-    finished(follow(feed_stream, store, lambda changes, _: {BURSTS: find(changes)}, checkpoint, True))
+        store.create({BURSTS: find(no_rows(feed_stream))}, parts)
+    finished(follow(feed_stream, store, lambda changes, _: nullcontext({BURSTS: find(changes)}), checkpoint, True))
     return store.read(BURSTS)

@@ -1,10 +1,11 @@
 """Tables kept per key, current after every delivery of a stream.
 
-Delivered rows land in parts chosen by the hash of their key. What a delivery
-changes is then worked out again from everything that has landed for the keys it
-touches, and the parts that hold those keys are written anew. Other parts stay
-as they are. So a key's result never depends on how rows were split into
-deliveries or in which order they came, and rows that come twice do no harm.
+Delivered rows land in parts chosen by the hash of their key. The parts that a
+delivery touches are then worked out again from their first rows and everything
+that has landed in them, and are written anew; other parts stay as they are. No
+stored table is searched for the delivery's keys. So a key's result never
+depends on how rows were split into deliveries or in which order they came, and
+rows that come twice do no harm.
 
 Layout under the root folder::
 
@@ -21,8 +22,8 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,8 +33,9 @@ from snapdiff.sources.tables import path_exists
 
 PART, VERSION = "_part", "_version"
 LOG = "number bigint, version string, parts array<int>, schemas map<string, string>"
-#: From the landed rows of some keys and those keys' first rows of each table to their rows in it now.
-Derive = Callable[[DataFrame, dict[str, DataFrame]], dict[str, DataFrame]]
+#: From the landed rows of some keys and those keys' first rows of each table to their rows in it now, for as long as
+#: the context is open.
+Derive = Callable[[DataFrame, dict[str, DataFrame]], AbstractContextManager[dict[str, DataFrame]]]
 
 
 class KeyedStore:
@@ -58,23 +60,17 @@ class KeyedStore:
         return self._read(table, self._live()).drop(PART)
 
     def deliver(self, rows: DataFrame, derive: Derive) -> None:
-        """Take in new rows and bring the keys they touch up to date."""
-        rows = rows.withColumn(PART, self._part()).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            parts = sorted(row[0] for row in rows.select(PART).distinct().collect())
-            if not parts:
-                return
-            rows.write.mode("append").partitionBy(PART).parquet(f"{self.root}/landed")
-            touched = rows.select(F.col(quote(self.key)).alias("_touched")).distinct()
-            landed = self.spark.read.schema(rows.schema).parquet(f"{self.root}/landed").where(F.col(PART).isin(parts))
-            of_them = lambda frame, how="left_semi": frame.join(touched, frame[quote(self.key)].eqNullSafe(touched["_touched"]), how)
-            names = self._schemas()
-            first = {name: of_them(self._read(name, dict.fromkeys(parts, self.log[0]["version"]))).drop(PART) for name in names}
-            live = {part: version for part, version in self._live().items() if part in set(parts)}
-            made = derive(of_them(landed).drop(PART), first)
-            self._write({name: of_them(self._read(name, live), "left_anti").drop(PART).unionByName(made[name]) for name in names}, parts, names)
-        finally:
-            rows.unpersist()
+        """Take in new rows and bring the parts they touch up to date."""
+        rows = rows.withColumn(PART, self._part())
+        parts = sorted(row[0] for row in rows.select(PART).distinct().collect())
+        if not parts:
+            return
+        rows.write.mode("append").partitionBy(PART).parquet(f"{self.root}/landed")
+        landed = self.spark.read.schema(rows.schema).parquet(f"{self.root}/landed").where(F.col(PART).isin(parts))
+        names = self._schemas()
+        first = {name: self._read(name, dict.fromkeys(parts, self.log[0]["version"])).drop(PART) for name in names}
+        with derive(landed.drop(PART), first) as made:
+            self._write({name: made[name] for name in names}, parts, names)
 
     def _part(self) -> Column:
         return F.pmod(F.xxhash64(quote(self.key)), F.lit(len(self.log[0]["parts"]))).cast("int")

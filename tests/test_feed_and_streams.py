@@ -149,6 +149,21 @@ def test_every_delivery_leaves_a_current_table(spark, scratch):
     assert {row.reason for row in current.read(QUARANTINE).collect()} == {"bad_code", "null_key", "conflict"}
 
 
+def test_a_delivery_is_not_matched_with_the_rows_of_the_last_version(spark, scratch, monkeypatch):
+    read, seen = KeyedStore._read, []
+    monkeypatch.setattr(KeyedStore, "_read", lambda store, table, live: seen.append((table, set(live.values()))) or read(store, table, live))
+    source, root = os.path.join(scratch, "rows"), os.path.join(scratch, "store")
+    for batch in (1, 2, 3):
+        spark.createDataFrame([row for row in feed_rows() if row[3] == batch], FEED).coalesce(1).write.mode("append").parquet(source)
+        stream = read_feed_stream(spark, source, spark.createDataFrame([], FEED).schema)
+        start_feed_upsert(stream, root, root + "-checkpoint", initial(spark), LAYOUT, True, parts=2).awaitTermination()
+    store = KeyedStore(spark, root, "id")
+    # each table is read once for a delivery, as it was first
+    assert Counter(table for table, _ in seen) == dict.fromkeys(store._schemas(), 3)
+    assert all(versions == {store.log[0]["version"]} for _, versions in seen)
+    assert bag(store.read("rows")) == EXPECTED
+
+
 def test_bursts_do_not_depend_on_deliveries(spark, scratch):
     # Made-up changes: exactly a day apart, just under it, repeated, and one that later joins two bursts.
     rows = [(1, "", "U", 1, t(1)), (1, "", "U", 1, t(2)), (2, "", "U", 1, t(1, 1)), (2, "", "D", 2, t(2)), (2, "", "D", 2, t(2)),
